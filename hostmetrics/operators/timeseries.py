@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date, datetime, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hostmetrics.functions.times import (
@@ -64,34 +64,69 @@ def filter_date_range(df: DataFrame, start: date | None, end: date | None, ts: s
     return df.where(cond)
 
 
-def gap_points(newer: Column, older: Column, as_of: datetime, cap: int = MAX_POINTS_PER_GAP) -> Column:
-    """Placeholder times (epoch seconds, newest first) strictly between two samples.
+def with_gap_counts(
+    df: DataFrame,
+    newer: Column,
+    older: Column,
+    as_of: datetime,
+    cap: Column | int = MAX_POINTS_PER_GAP,
+) -> DataFrame:
+    """Add the closed-form shape of the placeholders strictly between two samples.
 
     A cursor starts at the newer sample and steps back by the spacing expected
     at the cursor's age (1, 10, 60, 720 or 2880 minutes), stopping before the
-    older sample or after ``cap`` points.  Each tier is one arithmetic
-    ``sequence``: the number of steps taken inside a tier and the number of
-    those still after ``older`` are closed-form, so no loop runs per row.
-    Both arguments are whole-minute epoch seconds.
+    older sample or after ``cap`` points.  Per tier, the number of steps taken
+    and how many of them stay after ``older`` are closed-form, so no loop runs
+    per row.  Adds ``_gc<i>`` (cursor entering tier i) and ``_ge<i>`` (points
+    emitted before tier i); ``_ge<tiers>`` is the total.  Each tier is its own
+    projection over the previous tier's columns, so expressions stay linear.
+    ``newer`` and ``older`` are whole-minute epoch seconds.
     """
     as_of_s = int(utc(as_of).timestamp())
-    cursor = newer
-    emitted = F.lit(0)
-    parts = []
-    for max_age, minutes in AGE_TIERS:
+    cap_col = cap if isinstance(cap, Column) else F.lit(cap)
+    d = df.withColumn("_gc0", newer).withColumn("_go", older).withColumn("_ge0", F.lit(0).cast("long"))
+    d = d.withColumn("_gcap", cap_col.cast("long"))
+    for i, (max_age, minutes) in enumerate(AGE_TIERS):
         step = minutes * 60
+        cursor, emitted = F.col(f"_gc{i}"), F.col(f"_ge{i}")
         if max_age is None:
-            steps = F.lit(cap).cast("long")
+            steps = F.col("_gcap")
         else:
             boundary = F.lit(as_of_s - int(max_age.total_seconds()))
             steps = F.when(cursor >= boundary, F.floor((cursor - boundary) / F.lit(step)) + 1).otherwise(F.lit(0))
-        after_older = F.floor((cursor - older - F.lit(1)) / F.lit(step))
-        take = F.least(steps, F.lit(cap) - emitted, after_older)
-        seq = F.sequence(cursor - F.lit(step), cursor - take * F.lit(step), F.lit(-step))
-        parts.append(F.when(take > 0, seq).otherwise(F.array().cast("array<bigint>")))
-        emitted = emitted + F.greatest(take, F.lit(0))
-        cursor = cursor - steps * F.lit(step)
-    return F.concat(*parts)
+        after_older = F.floor((cursor - F.col("_go") - F.lit(1)) / F.lit(step))
+        d = d.withColumn(f"_gn{i}", steps.cast("long"))
+        take = F.greatest(F.least(F.col(f"_gn{i}"), F.col("_gcap") - emitted, after_older), F.lit(0))
+        d = d.withColumn(f"_ge{i + 1}", emitted + take)
+        d = d.withColumn(f"_gc{i + 1}", cursor - F.col(f"_gn{i}") * F.lit(step))
+    return d.drop(*[f"_gn{i}" for i in range(len(AGE_TIERS))])
+
+
+def gap_point(k: Column) -> Column:
+    """Epoch seconds of placeholder ``k`` (0 = newest) on rows shaped by ``with_gap_counts``."""
+    point = None
+    for i, (_, minutes) in enumerate(AGE_TIERS):
+        step = minutes * 60
+        value = F.col(f"_gc{i}") - (k - F.col(f"_ge{i}") + F.lit(1)) * F.lit(step)
+        inside = k < F.col(f"_ge{i + 1}")
+        point = F.when(inside, value) if point is None else point.when(inside, value)
+    return point
+
+
+def gap_columns() -> list[str]:
+    tiers = len(AGE_TIERS)
+    return ["_go", "_gcap"] + [f"_gc{i}" for i in range(tiers + 1)] + [f"_ge{i}" for i in range(tiers + 1)]
+
+
+def explode_gap_points(shaped: DataFrame, point_col: str = "_point") -> DataFrame:
+    """One row per placeholder of rows shaped by ``with_gap_counts``, time in epoch seconds."""
+    total = F.col(f"_ge{len(AGE_TIERS)}")
+    # The guard lives inside the generator and the filter reads its output:
+    # a filter on the tier columns would be pushed below the tier projections
+    # and re-inline them.
+    indexes = F.when(total > 0, F.sequence(F.lit(0).cast("long"), total - 1))
+    rows = shaped.withColumn("_k", F.explode_outer(indexes)).where(F.col("_k").isNotNull())
+    return rows.withColumn(point_col, gap_point(F.col("_k"))).drop("_k", *gap_columns())
 
 
 def fill_gaps(
@@ -120,15 +155,21 @@ def fill_gaps(
         F.lit(False).alias("is_gap"),
         *values,
     )
+    return real.unionByName(_placeholders(linked, keys, values, null_cols, df, as_of, cap, ts))
+
+
+def _placeholders(linked, keys, values, null_cols, df, as_of, cap, ts="ts"):
+    pairs = linked.where(F.col("_older_" + ts).isNotNull())
     newer_min = seconds(floor_minute(ts))
     older_min = seconds(floor_minute("_older_" + ts))
-    gaps = (
-        linked.where(F.col("_older_" + ts).isNotNull())
-        .select(
+    pairs = pairs.select(*keys, ts, *[v for v in values if v not in null_cols], newer_min.alias("_n"), older_min.alias("_o"))
+    pairs = explode_gap_points(with_gap_counts(pairs, F.col("_n"), F.col("_o"), as_of, cap))
+    return (
+        pairs.select(
             *keys,
             F.col(ts).alias("source_ts"),
             *[F.col(v) for v in values if v not in null_cols],
-            F.explode(gap_points(newer_min, older_min, as_of, cap)).alias("_point"),
+            "_point",
         )
         .select(
             *keys,
@@ -138,4 +179,50 @@ def fill_gaps(
             *[(F.lit(None).cast(df.schema[v].dataType) if v in null_cols else F.col(v)).alias(v) for v in values],
         )
     )
+
+
+def fill_newest_points(
+    df: DataFrame,
+    key: str,
+    null_cols: Sequence[str],
+    as_of: datetime,
+    points: int,
+    ts: str = "ts",
+) -> DataFrame:
+    """The newest ``points`` rows of each filled series, for input already cut to ``points`` rows per key.
+
+    Output rows run newest first: a sample, the placeholders of the gap below
+    it, the next sample, and so on.  Each sample's position follows from a
+    running sum of the closed-form gap sizes above it, so only placeholders
+    that make the cut are ever generated.  The window is plain because each
+    key has at most ``points`` input rows.
+    """
+    values = [c for c in df.columns if c not in (key, ts)]
+    newest_first = Window.partitionBy(key).orderBy(F.col(ts).desc())
+    linked = df.withColumn("_older_" + ts, F.lead(ts).over(newest_first))
+    linked = linked.withColumn("_idx", F.row_number().over(newest_first))
+    newer_min = seconds(floor_minute(ts))
+    older_min = seconds(floor_minute("_older_" + ts))
+    counted = with_gap_counts(linked, newer_min, F.coalesce(older_min, newer_min), as_of, points - 1)
+    counted = counted.withColumn("_gaps", F.col(f"_ge{len(AGE_TIERS)}")).drop(*gap_columns())
+    above = newest_first.rowsBetween(Window.unboundedPreceding, -1)
+    counted = counted.withColumn("_pos", F.col("_idx") + F.coalesce(F.sum("_gaps").over(above), F.lit(0)))
+    kept = counted.where(F.col("_pos") <= points).withColumn("_room", F.lit(points) - F.col("_pos"))
+    real = kept.select(
+        key, floor_minute(ts).alias("ts"), F.col(ts).alias("source_ts"), F.lit(False).alias("is_gap"), *values
+    )
+    pairs = kept.where(F.col("_older_" + ts).isNotNull() & (F.col("_room") > 0))
+    pairs = explode_gap_points(with_gap_counts(pairs, newer_min, older_min, as_of, F.col("_room")))
+    gaps = pairs.select(
+        key,
+        F.col(ts).alias("source_ts"),
+        *[F.col(v) for v in values if v not in null_cols],
+        "_point",
+    ).select(
+        key,
+        from_seconds(F.col("_point")).alias("ts"),
+        "source_ts",
+        F.lit(True).alias("is_gap"),
+        *[(F.lit(None).cast(df.schema[v].dataType) if v in null_cols else F.col(v)).alias(v) for v in values],
+    )
     return real.unionByName(gaps)
