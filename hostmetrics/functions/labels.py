@@ -11,7 +11,7 @@ SIZE_UNITS = ["MB", "GB", "TB", "PB"]
 
 def _fixed2(c: Column) -> Column:
     """Text with exactly two decimals, rounded half up from the exact value."""
-    return F.format_string("%.2f", F.round(c.cast("decimal(38,10)"), 2))
+    return F.round(c.cast("decimal(38,10)"), 2).cast("decimal(38,2)").cast("string")
 
 
 def human_size(mb: Column) -> Column:
