@@ -137,7 +137,7 @@ def accepted_reports(feed: DataFrame) -> DataFrame:
 
 
 def resource_units(feed: DataFrame) -> DataFrame:
-    rows = fd.parse_resource_reports(feed).join(accepted_reports(feed), "seq", "left_semi")
+    rows = fd.resource_rows(feed).where(F.col("reason").isNull()).drop("reason", "is_object", "received_at")
     return rows.withColumn("item", F.lit(0))
 
 

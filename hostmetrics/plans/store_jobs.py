@@ -1,0 +1,177 @@
+"""Jobs that change a table store: ingest a batch of reports, nightly retention, store footprint."""
+
+from __future__ import annotations
+
+from datetime import datetime
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
+
+from hostmetrics.functions.numbers import bytes_to_mb
+from hostmetrics.functions.times import ts_lit
+from hostmetrics.operators import alarms as al
+from hostmetrics.operators import ingest as ing
+from hostmetrics.operators import retention as rt
+from hostmetrics.operators.latest import latest_per_key
+from hostmetrics.plans.retention import RETAINED_TABLES, retention_counts
+from hostmetrics.session import shared_work_dir
+from hostmetrics.sources import feeds as fd
+from hostmetrics.sources.store import TableStore
+from hostmetrics.sources.tables import RESOURCE_MEASURE_NAMES, SCHEMAS
+
+STORED_TABLES = [
+    "accounts", "services", "technologies", "service_technologies", "resource_samples", "size_samples",
+    "status_samples", "alarms", "store_sizes",
+]
+INGESTED_TABLES = ["accounts", "services", "service_technologies", "resource_samples", "size_samples", "status_samples"]
+
+EXTRA_SCHEMAS = {
+    "feed_rejects": StructType([
+        StructField("seq", LongType()), StructField("item", IntegerType()), StructField("route", StringType()),
+        StructField("reason", StringType()),
+    ]),
+    "resource_reports": StructType([
+        StructField("login", StringType()), StructField("server", StringType()), StructField("ts", TimestampType()),
+        *[f for f in SCHEMAS["resource_samples"].fields if f.name in RESOURCE_MEASURE_NAMES],
+        StructField("seq", LongType()),
+    ]),
+    "site_reports": StructType([
+        StructField("login", StringType()), StructField("server", StringType()), StructField("domain", StringType()),
+        *[f for f in SCHEMAS["status_samples"].fields if f.name != "service_id"],
+        StructField("seq", LongType()),
+    ]),
+    "outbox": StructType([StructField("text", StringType())]),
+}
+for _name in RETAINED_TABLES:
+    EXTRA_SCHEMAS[_name + "_expired"] = SCHEMAS[_name]
+
+
+def open_store(spark: SparkSession, root: str) -> TableStore:
+    return TableStore(spark, root, EXTRA_SCHEMAS)
+
+
+def stored_state(store: TableStore, exclude_commit: str | None = None) -> ing.Stored:
+    def r(name: str) -> DataFrame:
+        return store.read(name, exclude_commit)
+
+    return ing.Stored(
+        accounts=r("accounts"), services=r("services"), technologies=r("technologies"),
+        service_technologies=r("service_technologies"), resource_samples=r("resource_samples"),
+        size_samples=r("size_samples"), status_samples=r("status_samples"),
+    )
+
+
+def ingest_batch(store: TableStore, feed: DataFrame, probes: DataFrame, pages: DataFrame, commit: str) -> None:
+    """Apply the four report feeds of one batch to the store.
+
+    State is read without this commit's own rows, and every output is written
+    as this commit, so rerunning a failed batch with the same id gives the
+    same store as running it once.
+    """
+    stored = stored_state(store, exclude_commit=commit)
+    res = ing.ingest_resources(stored, feed)
+    mail = ing.ingest_mailboxes(stored, feed)
+    db = ing.ingest_databases(stored, feed)
+    site = ing.ingest_sites(stored, feed, probes, pages)
+    new_accounts = res["accounts"].join(stored.accounts.select("account_id"), "account_id", "left_anti")
+    new_services = None
+    for part in (res, mail, db, site):
+        fresh = part["services"].join(stored.services.select("service_id"), "service_id", "left_anti")
+        new_services = fresh if new_services is None else new_services.unionByName(fresh)
+    sizes = res["size_samples"].unionByName(mail["size_samples"]).unionByName(db["size_samples"]).unionByName(
+        site["size_samples"]
+    )
+    store.append("accounts", new_accounts, commit)
+    store.append("services", new_services.dropDuplicates(["service_id"]), commit)
+    store.append("resource_samples", res["resource_samples"], commit)
+    store.append("size_samples", sizes, commit)
+    store.append("status_samples", site["status_samples"], commit)
+    store.append("service_technologies", site["service_technologies"], commit)
+    store.append("feed_rejects", fd.feed_rejects(feed), commit)
+    store.append("resource_reports", res["report"], commit)
+    store.append("site_reports", site["report"], commit)
+    alarms = store.read("alarms")
+    actions = al.continue_alarms(alarms, res["resource_samples"])
+    store.replace_once("alarms", al.next_alarm_table(alarms, actions), commit)
+
+
+def rows_added(store: TableStore, commit_prefix: str, tables: list[str] = INGESTED_TABLES) -> DataFrame:
+    """Rows each table gained from commits whose id starts with ``commit_prefix``."""
+    out = None
+    for name in tables:
+        part = store.commits(name).where(F.col("commit").startswith(commit_prefix)).agg(
+            F.count(F.lit(1)).alias("rows_added")
+        ).select(F.lit(name).alias("table_name"), "rows_added")
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+def run_retention(store: TableStore, commit: str) -> DataFrame:
+    """Rewrite the five series tables without expired rows; expired rows go to ``<table>_expired``.
+
+    Returns kept and removed counts.  Marked rows are checkpointed to the
+    shared checkpoint folder, so counts, expired rows and the rewrite come
+    from one evaluation.  A rerun with the same commit id rewrites nothing,
+    and a later run removes nothing new unless newer data arrived.
+    """
+    shared_work_dir(store.spark)
+    services = store.read("services")
+    marked = {}
+    for name in RETAINED_TABLES:
+        table = store.read(name)
+        if name == "resource_samples":
+            m = rt.mark_per_key(table, ["account_id"])
+        elif name in ("size_samples", "status_samples"):
+            m = rt.mark_per_owner(table, services)
+        elif name == "store_sizes":
+            m = rt.mark_global(table)
+        else:
+            m = rt.mark_alarms(table)
+        m = m.checkpoint(eager=True)
+        marked[name] = m
+        if not store.written_by(name, commit):
+            store.append(name + "_expired", rt.expired(m), commit)
+            store.replace(name, rt.kept(m), commit)
+    return retention_counts(marked)
+
+
+def measure_footprint(spark: SparkSession, folder: str, at: datetime | None = None) -> DataFrame:
+    """Total size of the Parquet files under ``folder`` as one store-size sample.
+
+    Lists files with the ``binaryFile`` source and reads only their lengths,
+    never their content; the sum is a distributed aggregate.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.parquet")
+        .load(folder)
+        .select("length")
+    )
+    ts = ts_lit(at) if at is not None else F.date_trunc("second", F.current_timestamp())
+    agg = files.agg(F.sum("length").alias("bytes"), F.count(F.lit(1)).alias("files"))
+    return agg.select(ts.alias("ts"), bytes_to_mb(F.coalesce(F.col("bytes"), F.lit(0))).alias("size_mb"), "files")
+
+
+def record_footprint(store: TableStore, commit: str, at: datetime | None = None) -> DataFrame:
+    """Measure the store's own files and append the sample to ``store_sizes``."""
+    shared_work_dir(store.spark)
+    sample = measure_footprint(store.spark, store.root, at).select("ts", "size_mb").checkpoint(eager=True)
+    store.append("store_sizes", sample, commit)
+    return sample
+
+
+def store_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size in MB of the Parquet tables in a data folder, as a store-size sample stamped now."""
+    return measure_footprint(spark, data_dir)
+
+
+def latest_usage(samples: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Newest sample per natural account, with login as kept."""
+    directory = ing.account_directory(accounts)
+    keyed = samples.join(accounts.select("account_id", F.lower("login").alias("lk"), "server"), "account_id")
+    latest = latest_per_key(keyed.drop("account_id"), ["lk", "server"], ["ts"])
+    return latest.join(directory.select("lk", "server", "login"), ["lk", "server"]).select(
+        "login", "server", "ts", *RESOURCE_MEASURE_NAMES
+    )

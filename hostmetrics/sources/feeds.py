@@ -93,21 +93,30 @@ def report_refusal() -> Column:
     )
 
 
-def parse_resource_reports(feed: DataFrame) -> DataFrame:
-    """One typed usage row per resource report that is a JSON object (replays included)."""
-    env = envelopes(feed.where(F.col("route") == RESOURCE_ROUTE)).where(F.col("is_object"))
+def resource_rows(feed: DataFrame) -> DataFrame:
+    """Typed usage rows of every resource report plus ``reason`` (NULL when accepted).
+
+    One projection over the feed with no join, so it also runs on a stream.
+    """
+    env = envelopes(feed.where(F.col("route") == RESOURCE_ROUTE)).withColumn("reason", report_refusal())
     v = F.col("v")
     measures = [
         round_to_type(json_number(v, f"$.dane.{field}"), places, dtype).alias(col)
         for field, col, places, dtype in RESOURCE_FIELDS
     ]
     return env.select(
-        "seq", "received_at", "nick", "panel",
+        "seq", "received_at", "nick", "panel", "is_object", "reason",
         parse_report_time(json_string(v, "$.dane.data_i_czas")).alias("ts"),
         *measures,
     )
 
 
+def parse_resource_reports(feed: DataFrame) -> DataFrame:
+    """One typed usage row per resource report that is a JSON object (replays included)."""
+    rows = resource_rows(feed).where(F.col("is_object"))
+    return rows.select("seq", "received_at", "nick", "panel", "ts", *[col for _, col, _, _ in RESOURCE_FIELDS])
+
+
 def _elements(feed: DataFrame, route: str) -> DataFrame:
     env = envelopes(feed.where(F.col("route") == route)).where(F.col("is_object"))
     items = F.try_variant_get(F.col("v"), "$.dane", "array<variant>")

@@ -1,0 +1,129 @@
+"""A folder of Parquet tables that jobs append to and rewrite safely.
+
+Layout: ``<root>/<table>/v=<version>/commit=<id>/part-*.parquet``.
+
+* An append writes one ``commit=<id>`` folder with overwrite semantics, so a
+  retried micro-batch or job replaces its own earlier partial output instead
+  of adding to it (exactly-once when ids are stable, e.g. streaming batch ids).
+* A rewrite (retention) writes the kept rows as a new version and then marks
+  it ready; readers use the newest ready version, so the data being read is
+  never overwritten and old versions stay available for inspection.
+
+Paths go through Hadoop's FileSystem, so the root may be any shared file
+system the cluster can reach.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from hostmetrics.sources.tables import SCHEMAS, read_table
+
+READY = "_READY"
+COMMIT = "commit"
+
+
+class TableStore:
+    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, StructType] | None = None):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schemas = dict(SCHEMAS)
+        self.schemas.update(schemas or {})
+
+    # -- file system ------------------------------------------------------------
+    def _path(self, *parts: str):
+        jvm = self.spark.sparkContext._jvm
+        return jvm.org.apache.hadoop.fs.Path("/".join([self.root, *parts]))
+
+    def _fs(self):
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        return self._path().getFileSystem(conf)
+
+    def versions(self, name: str) -> list[int]:
+        fs, base = self._fs(), self._path(name)
+        if not fs.exists(base):
+            return []
+        found = []
+        for status in fs.listStatus(base):
+            leaf = status.getPath().getName()
+            if leaf.startswith("v=") and fs.exists(self._path(name, leaf, READY)):
+                found.append(int(leaf[2:]))
+        return sorted(found)
+
+    def _version_dir(self, name: str, version: int) -> str:
+        return f"{self.root}/{name}/v={version:06d}"
+
+    def _mark_ready(self, name: str, version: int) -> None:
+        self._fs().create(self._path(name, f"v={version:06d}", READY), True).close()
+
+    def _current(self, name: str, create: bool = False) -> int | None:
+        vs = self.versions(name)
+        if vs:
+            return vs[-1]
+        if create:
+            self._fs().mkdirs(self._path(name, "v=000001"))
+            self._mark_ready(name, 1)
+            return 1
+        return None
+
+    # -- tables -----------------------------------------------------------------
+    def exists(self, name: str) -> bool:
+        return bool(self.versions(name))
+
+    def read(self, name: str, exclude_commit: str | None = None) -> DataFrame:
+        """The current version of a table (optionally without one commit's rows)."""
+        schema = self.schemas[name]
+        version = self._current(name)
+        if version is None:
+            return self.spark.createDataFrame([], schema)
+        with_commit = StructType(list(schema.fields) + [StructField(COMMIT, StringType(), True)])
+        path = self._version_dir(name, version)
+        df = self.spark.read.schema(with_commit).option("basePath", path).parquet(path)
+        if exclude_commit is not None:
+            df = df.where(F.col(COMMIT) != exclude_commit)
+        return df.select(*schema.fieldNames())
+
+    def commits(self, name: str) -> DataFrame:
+        """Rows of the current version with the commit that wrote them."""
+        version = self._current(name)
+        schema = self.schemas[name]
+        with_commit = StructType(list(schema.fields) + [StructField(COMMIT, StringType(), True)])
+        if version is None:
+            return self.spark.createDataFrame([], with_commit)
+        path = self._version_dir(name, version)
+        return self.spark.read.schema(with_commit).option("basePath", path).parquet(path)
+
+    def append(self, name: str, df: DataFrame, commit: str) -> None:
+        """Write ``df`` as commit ``commit``; writing the same commit again replaces it."""
+        version = self._current(name, create=True)
+        cols = self.schemas[name].fieldNames()
+        out = f"{self._version_dir(name, version)}/{COMMIT}={commit}"
+        df.select(*cols).write.mode("overwrite").parquet(out)
+
+    def replace(self, name: str, df: DataFrame, commit: str = "rewrite") -> int:
+        """Write ``df`` as a new version of the table and make it current."""
+        version = (self._current(name) or 0) + 1
+        cols = self.schemas[name].fieldNames()
+        df.select(*cols).write.mode("overwrite").parquet(f"{self._version_dir(name, version)}/{COMMIT}={commit}")
+        self._mark_ready(name, version)
+        return version
+
+    def written_by(self, name: str, commit: str) -> bool:
+        """True when the current version of ``name`` was written by a rewrite with this commit id."""
+        version = self._current(name)
+        if version is None:
+            return False
+        return bool(self._fs().exists(self._path(name, f"v={version:06d}", f"{COMMIT}={commit}")))
+
+    def replace_once(self, name: str, df: DataFrame, commit: str) -> None:
+        """``replace`` unless the current version already came from ``commit`` (a retried batch)."""
+        if not self.written_by(name, commit):
+            self.replace(name, df, commit)
+
+    def seed(self, data_dir: str, names: list[str]) -> None:
+        """Copy tables from a data folder as their first version (skipped when present)."""
+        for name in names:
+            if not self.exists(name):
+                self.append(name, read_table(self.spark, data_dir, name), "seed")

@@ -1,0 +1,129 @@
+"""Alarm state over a stream of usage reports.
+
+Per (account, alarm type) a small state (open?, newest sample time taken,
+login) lives in Spark's state store via ``applyInPandasWithState`` and
+survives restarts through the checkpoint.  A breach while closed emits
+'open', a non-breach while open emits 'close'; a sample not newer than the
+newest one taken for its pair is ignored, and state never times out.  The
+starting state of a pair is open when the stored alarms table holds an active
+alarm for it.  Events and one chat message per opening are written per
+micro-batch under the batch id, so replays do not duplicate them.
+"""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from hostmetrics.operators.alarms import breach_conditions, notification_text
+from hostmetrics.operators.ingest import account_directory
+from hostmetrics.session import shared_work_dir
+from hostmetrics.sources import feeds as fd
+from hostmetrics.sources.tables import read_table
+from hostmetrics.streaming.ingest import feed_stream
+
+READING = ["cpu_pct", "ram_mb", "ram_pct", "disk_mb", "disk_pct", "processes", "process_limit"]
+EVENT_SCHEMA = (
+    "lk string, server string, alarm_type string, login string, action string, at timestamp, "
+    "cpu_pct decimal(5,2), ram_mb decimal(10,2), ram_pct decimal(5,2), disk_mb decimal(10,2), "
+    "disk_pct decimal(5,2), processes int, process_limit int"
+)
+STATE_SCHEMA = "open boolean, last_ts timestamp, login string"
+
+
+def step_pair(key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Advance one pair's state machine over the samples of a micro-batch, in time order."""
+    lk, server, alarm_type = key
+    pdf = pd.concat(list(frames), ignore_index=True).sort_values(["ts", "seq"], kind="stable")
+    if state.exists:
+        is_open, last_ts, login = state.get
+    else:
+        is_open, last_ts, login = bool(pdf["start_open"].iloc[0]), None, pdf["login"].iloc[0]
+    out = []
+    for row in pdf.itertuples(index=False):
+        if last_ts is not None and row.ts <= last_ts:
+            continue
+        last_ts = row.ts
+        if row.breach and not is_open:
+            is_open = True
+            out.append((lk, server, alarm_type, login, "open", row.ts, *[getattr(row, c) for c in READING]))
+        elif not row.breach and is_open:
+            is_open = False
+            out.append((lk, server, alarm_type, login, "close", row.ts, *[getattr(row, c) for c in READING]))
+    state.update((is_open, last_ts, login))
+    cols = ["lk", "server", "alarm_type", "login", "action", "at", *READING]
+    yield pd.DataFrame(out, columns=cols)
+
+
+def alarm_events(feed: DataFrame, accounts: DataFrame, samples: DataFrame, alarms: DataFrame) -> DataFrame:
+    """Open/close events from a stream of raw reports (a streaming DataFrame)."""
+    rows = fd.resource_rows(feed).where(F.col("reason").isNull()).select(
+        F.lower("nick").alias("lk"), F.col("panel").alias("server"), "nick", "ts", "seq", *fd_measures()
+    )
+    owners = accounts.select("account_id", F.lower("login").alias("lk"), "server")
+    stored_keys = samples.select("account_id", "ts").join(owners, "account_id").select("lk", "server", "ts")
+    accepted = rows.join(stored_keys, ["lk", "server", "ts"], "left_anti")
+    directory = account_directory(accounts).select("lk", "server", F.col("login").alias("kept"))
+    active = alarms.where(F.col("active")).join(owners, "account_id").select("lk", "server", "alarm_type").distinct()
+    named = accepted.join(directory, ["lk", "server"], "left").withColumn("login", F.coalesce("kept", "nick"))
+    pairs = F.array(*[F.struct(F.lit(n).alias("alarm_type"), F.coalesce(c, F.lit(False)).alias("breach"))
+                      for n, c in breach_conditions()])
+    breaches = named.select("lk", "server", "login", "ts", "seq", *READING, F.inline(pairs))
+    marked = breaches.join(active.withColumn("start_open", F.lit(True)), ["lk", "server", "alarm_type"], "left")
+    marked = marked.withColumn("start_open", F.coalesce("start_open", F.lit(False)))
+    return marked.groupBy("lk", "server", "alarm_type").applyInPandasWithState(
+        step_pair, EVENT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def fd_measures() -> list[str]:
+    return [col for _, col, _, _ in fd.RESOURCE_FIELDS]
+
+
+def run_alarm_stream(spark: SparkSession, data_dir: str) -> str:
+    """Stream the data folder's report feed through the alarm state machine; returns the output folder."""
+    work = f"{shared_work_dir(spark)}/alarms-{uuid.uuid4().hex[:12]}"
+    feed = feed_stream(spark, data_dir, name_filter="feed_reports.parquet")
+    events = alarm_events(
+        feed,
+        read_table(spark, data_dir, "accounts"),
+        read_table(spark, data_dir, "resource_samples"),
+        read_table(spark, data_dir, "alarms"),
+    )
+
+    def each(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        batch.write.mode("overwrite").parquet(f"{work}/events/batch={batch_id}")
+        opened = batch.where(F.col("action") == "open").select(notification_text().alias("text"))
+        opened.write.mode("overwrite").json(f"{work}/outbox/batch={batch_id}")
+        batch.unpersist()
+
+    query = (
+        events.writeStream.foreachBatch(each)
+        .option("checkpointLocation", f"{work}/checkpoint")
+        .trigger(availableNow=True)
+        .start()
+    )
+    query.awaitTermination()
+    return work
+
+
+def _events(spark: SparkSession, work: str) -> DataFrame:
+    return spark.read.schema(EVENT_SCHEMA + ", batch long").parquet(f"{work}/events")
+
+
+def stream_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open and close events of the streamed usage reports, per account and alarm type."""
+    ev = _events(spark, run_alarm_stream(spark, data_dir))
+    return ev.select("login", "server", "alarm_type", "action", "at")
+
+
+def stream_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One chat message per streamed alarm opening, as written to the outbox."""
+    ev = _events(spark, run_alarm_stream(spark, data_dir)).where(F.col("action") == "open")
+    return ev.select("login", "server", "alarm_type", F.col("at").alias("opened_at"), notification_text().alias("text"))
