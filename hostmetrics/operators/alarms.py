@@ -33,21 +33,35 @@ def threshold_breaches(samples: DataFrame, keep: list[str] | None = None) -> Dat
     return samples.select("account_id", "ts", *(keep or []), F.inline(pairs))
 
 
-def transitions(breaches: DataFrame, start_open: Column | None = None) -> DataFrame:
+def transitions(samples: DataFrame, open_pairs: DataFrame | None = None, keep: list[str] | None = None) -> DataFrame:
     """Rows where a pair's state flips: ``action`` 'open' on a breach after a
     non-breach (or at the start), 'close' on the first non-breach after a breach.
 
-    ``start_open`` (a boolean column on ``breaches``) gives the state before
-    a pair's first row; by default every pair starts closed.
+    The previous sample is found once per sample row for all four types (a
+    skew-safe bucketed lag), and only flips are expanded to (account, type)
+    rows.  ``open_pairs`` (``account_id, alarm_type``) lists pairs that start
+    open; every other pair starts closed.
     """
-    start = start_open if start_open is not None else F.lit(False)
-    b = breaches.withColumn("_start", F.coalesce(start, F.lit(False)))
-    linked = with_previous(b, PAIR, ["ts"], ["breach"])
-    before = F.coalesce(F.col("prev_breach"), F.col("_start"))
-    flips = linked.where(F.col("breach") != before)
-    return flips.withColumn("action", F.when(F.col("breach"), F.lit("open")).otherwise(F.lit("close"))).drop(
-        "_start", "prev_breach"
-    )
+    flags = [F.coalesce(cond, F.lit(False)).alias("b_" + name) for name, cond in breach_conditions()]
+    wide = samples.select("account_id", "ts", *(keep or []), *flags)
+    linked = with_previous(wide, ["account_id"], ["ts"], ["b_" + n for n in ALARM_TYPES])
+    if open_pairs is not None:
+        starts = open_pairs.groupBy("account_id").agg(
+            *[F.max(F.col("alarm_type") == n).alias("s_" + n) for n in ALARM_TYPES]
+        )
+        linked = linked.join(starts, "account_id", "left")
+    else:
+        linked = linked.select("*", *[F.lit(False).alias("s_" + n) for n in ALARM_TYPES])
+    pairs = F.array(*[
+        F.struct(
+            F.lit(n).alias("alarm_type"),
+            F.col("b_" + n).alias("breach"),
+            F.coalesce(F.col("prev_b_" + n), F.col("s_" + n), F.lit(False)).alias("_before"),
+        )
+        for n in ALARM_TYPES
+    ])
+    flips = linked.select("account_id", "ts", *(keep or []), F.inline(pairs)).where(F.col("breach") != F.col("_before"))
+    return flips.withColumn("action", F.when(F.col("breach"), F.lit("open")).otherwise(F.lit("close"))).drop("_before")
 
 
 def episodes_from_transitions(events: DataFrame) -> DataFrame:
@@ -67,7 +81,7 @@ def episodes_from_transitions(events: DataFrame) -> DataFrame:
 
 def alarm_episodes(samples: DataFrame) -> DataFrame:
     """Alarm episodes rebuilt from a whole usage history, every pair starting closed."""
-    return episodes_from_transitions(transitions(threshold_breaches(samples)))
+    return episodes_from_transitions(transitions(samples))
 
 
 def notification_text() -> Column:
@@ -109,10 +123,8 @@ def alarm_notifications(episodes: DataFrame, samples: DataFrame, accounts: DataF
 def continue_alarms(alarms: DataFrame, samples: DataFrame) -> DataFrame:
     """Actions from newer samples, each pair starting in its stored state
     (open when it has an active alarm): ``account_id, alarm_type, action, at``."""
-    open_pairs = alarms.where(F.col("active")).select(*PAIR).distinct().withColumn("_open", F.lit(True))
-    b = threshold_breaches(samples).join(open_pairs, PAIR, "left")
-    ev = transitions(b, F.col("_open"))
-    return ev.select(*PAIR, "action", F.col("ts").alias("at"))
+    open_pairs = alarms.where(F.col("active")).select(*PAIR)
+    return transitions(samples, open_pairs).select(*PAIR, "action", F.col("ts").alias("at"))
 
 
 def next_alarm_table(alarms: DataFrame, actions: DataFrame) -> DataFrame:

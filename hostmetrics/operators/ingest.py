@@ -196,9 +196,8 @@ def _keyed(units: DataFrame, kind: str, name: Column, engine: Column | None = No
     ).withColumn("ln", F.lower(name)).withColumn("engine_key", engine_key(e))
 
 
-def _kept_names(units: DataFrame, stored: Stored, accounts: DataFrame) -> DataFrame:
+def _kept_names(services: DataFrame, accounts: DataFrame) -> DataFrame:
     """Login and service name as kept (stored spelling, else the earliest sent) per service key."""
-    services = services_after(stored, accounts, service_units_for(units))
     directory = service_directory(services, accounts).select(*SERVICE_KEY, "service_id", F.col("name").alias("kept_name"))
     logins = account_directory(accounts).select(*ACCOUNT_KEY, F.col("login").alias("kept_login"))
     return directory.join(logins, ACCOUNT_KEY, "inner")
@@ -208,46 +207,49 @@ def service_units_for(keyed_units: DataFrame) -> DataFrame:
     return keyed_units.select("nick", "panel", "kind", F.col("_name").alias("name"), F.col("_engine").alias("db_engine"), "seq", "item")
 
 
-def new_size_rows(keyed_units: DataFrame, stored: Stored, accounts: DataFrame) -> DataFrame:
+def new_size_rows(keyed_units: DataFrame, stored: Stored, names: DataFrame) -> DataFrame:
     """Size samples (and their kept names) for keys not stored, the lowest (seq, item) winning."""
     firsts = first_wins(keyed_units, [*SERVICE_KEY, "ts"], ["seq", "item"])
     fresh = firsts.join(_stored_size_keys(stored), [*SERVICE_KEY, "ts"], "left_anti")
-    return fresh.join(_kept_names(keyed_units, stored, accounts), SERVICE_KEY, "inner")
+    return fresh.join(names, SERVICE_KEY, "inner")
 
 
 # --- the four ingest jobs ----------------------------------------------------
 
 
+def _plain(kind: str, units: DataFrame, name: Column, engine: Column | None = None) -> DataFrame:
+    e = engine if engine is not None else F.lit(None).cast("string")
+    return _keyed(units, kind, name, e).withColumn("_name", name).withColumn("_engine", e)
+
+
 def ingest_resources(stored: Stored, feed: DataFrame) -> dict[str, DataFrame]:
     """Accepted resource reports: new usage rows, server services and their size samples."""
     accounts = accounts_after(stored, feed)
+    directory = account_directory(accounts)
     units = resource_units(feed).withColumn("lk", F.lower("nick")).withColumn("server", F.col("panel"))
     firsts = first_wins(units, [*ACCOUNT_KEY, "ts"], ["seq"])
     owners = stored.accounts.select("account_id", F.lower("login").alias("lk"), "server")
     stored_keys = stored.resource_samples.select("account_id", "ts").join(owners, "account_id", "inner").drop("account_id")
     fresh = firsts.join(stored_keys, [*ACCOUNT_KEY, "ts"], "left_anti")
-    directory = account_directory(accounts)
     added = fresh.join(directory.select(*ACCOUNT_KEY, "account_id", F.col("login").alias("kept_login")), ACCOUNT_KEY, "inner")
     report = added.select(F.col("kept_login").alias("login"), "server", "ts", *RESOURCE_MEASURE_NAMES, "seq")
     samples = added.select("account_id", "ts", *RESOURCE_MEASURE_NAMES)
-    server_units = _keyed(
-        resource_units(feed).where(F.col("disk_mb").isNotNull()), "server", F.col("panel")
-    ).withColumn("_name", F.col("panel")).withColumn("_engine", F.lit(None).cast("string")).withColumn("size_mb", F.col("disk_mb"))
-    sizes = new_size_rows(server_units, stored, accounts).select("service_id", "ts", "size_mb")
-    all_servers = _keyed(resource_units(feed), "server", F.col("panel")).withColumn("_name", F.col("panel")).withColumn(
-        "_engine", F.lit(None).cast("string"))
-    services = services_after(stored, accounts, service_units_for(all_servers))
-    return {"report": report, "resource_samples": samples, "size_samples": sizes, "accounts": accounts, "services": services}
+    servers = _plain("server", units.drop("lk", "server"), F.col("panel"))
+    services = services_after(stored, accounts, service_units_for(servers))
+    names = _kept_names(services, accounts)
+    sized = servers.where(F.col("disk_mb").isNotNull()).withColumn("size_mb", F.col("disk_mb"))
+    sizes = new_size_rows(sized.select(*SERVICE_KEY, "ts", "seq", "item", "size_mb"), stored, names)
+    return {"report": report, "resource_samples": samples, "size_samples": sizes.select("service_id", "ts", "size_mb"),
+            "accounts": accounts, "services": services}
 
 
 def ingest_mailboxes(stored: Stored, feed: DataFrame) -> dict[str, DataFrame]:
     """Accepted mailbox elements: new size samples of mail services."""
     accounts = accounts_after(stored, feed)
-    units = _keyed(mailbox_units(feed), "mail", F.col("mail")).withColumn("_name", F.col("mail")).withColumn(
-        "_engine", F.lit(None).cast("string"))
-    rows = new_size_rows(units, stored, accounts)
-    report = rows.select(F.col("kept_login").alias("login"), "server", F.col("kept_name").alias("name"), "ts", "size_mb", "seq")
+    units = _plain("mail", mailbox_units(feed), F.col("mail"))
     services = services_after(stored, accounts, service_units_for(units))
+    rows = new_size_rows(units.select(*SERVICE_KEY, "ts", "seq", "item", "size_mb"), stored, _kept_names(services, accounts))
+    report = rows.select(F.col("kept_login").alias("login"), "server", F.col("kept_name").alias("name"), "ts", "size_mb", "seq")
     return {"report": report, "size_samples": rows.select("service_id", "ts", "size_mb"), "accounts": accounts,
             "services": services}
 
@@ -255,14 +257,13 @@ def ingest_mailboxes(stored: Stored, feed: DataFrame) -> dict[str, DataFrame]:
 def ingest_databases(stored: Stored, feed: DataFrame) -> dict[str, DataFrame]:
     """Accepted database elements: new size samples of database services (name and engine)."""
     accounts = accounts_after(stored, feed)
-    units = _keyed(database_units(feed), "database", F.col("name"), F.col("engine")).withColumn(
-        "_name", F.col("name")).withColumn("_engine", F.col("engine"))
-    rows = new_size_rows(units, stored, accounts)
+    units = _plain("database", database_units(feed), F.col("name"), F.col("engine"))
+    services = services_after(stored, accounts, service_units_for(units))
+    rows = new_size_rows(units.select(*SERVICE_KEY, "ts", "seq", "item", "size_mb"), stored, _kept_names(services, accounts))
     report = rows.select(
         F.col("kept_login").alias("login"), "server", F.col("kept_name").alias("name"),
         F.when(F.col("engine_key") != NO_ENGINE, F.col("engine_key")).alias("db_engine"), "ts", "size_mb", "seq",
     )
-    services = services_after(stored, accounts, service_units_for(units))
     return {"report": report, "size_samples": rows.select("service_id", "ts", "size_mb"), "accounts": accounts,
             "services": services}
 
@@ -290,19 +291,19 @@ def new_links(pairs: DataFrame, catalog: DataFrame, links: DataFrame) -> DataFra
 def ingest_sites(stored: Stored, feed: DataFrame, probes: DataFrame, pages: DataFrame) -> dict[str, DataFrame]:
     """Accepted site elements: status samples from probes, size samples and new technology links."""
     accounts = accounts_after(stored, feed)
-    units = _keyed(site_units(feed), "www", F.col("domain")).withColumn("_name", F.col("domain")).withColumn(
-        "_engine", F.lit(None).cast("string"))
+    units = _plain("www", site_units(feed), F.col("domain"))
+    services = services_after(stored, accounts, service_units_for(units))
+    names = _kept_names(services, accounts)
     checks = fd.classify_probes(probes, feed).select("seq", "item", "status", "ping_ms", "error")
-    with_checks = units.join(checks, ["seq", "item"], "inner")
+    with_checks = units.select(*SERVICE_KEY, "ts", "seq", "item").join(checks, ["seq", "item"], "inner")
     firsts = first_wins(with_checks, [*SERVICE_KEY, "ts"], ["seq", "item"])
     fresh = firsts.join(_stored_status_keys(stored), [*SERVICE_KEY, "ts"], "left_anti")
-    names = _kept_names(units, stored, accounts)
     statuses = fresh.join(names, SERVICE_KEY, "inner")
     report = statuses.select(
         F.col("kept_login").alias("login"), "server", F.col("kept_name").alias("domain"), "ts", "status", "ping_ms", "error", "seq"
     )
-    sizes = new_size_rows(units.where(F.col("size_mb").isNotNull()), stored, accounts).select("service_id", "ts", "size_mb")
-    services = services_after(stored, accounts, service_units_for(units))
+    sized = units.where(F.col("size_mb").isNotNull()).select(*SERVICE_KEY, "ts", "seq", "item", "size_mb")
+    sizes = new_size_rows(sized, stored, names).select("service_id", "ts", "size_mb")
     links = new_links(site_links(stored, feed, pages, services, accounts), stored.technologies, stored.service_technologies)
     return {
         "report": report,

@@ -17,7 +17,7 @@ from hostmetrics.operators.timeseries import (
     filter_date_range,
     trailing_window,
 )
-from hostmetrics.plans.snapshots import current_disk_limits_frame, current_sizes_frame
+from hostmetrics.plans.snapshots import current_disk_limits_frame
 from hostmetrics.sources.tables import Tables
 
 # The instant reports are evaluated at unless a caller passes another.
@@ -78,44 +78,23 @@ def _known_services(t: Tables) -> DataFrame:
     )
 
 
-def _with_empty_series(points: DataFrame, series: DataFrame, samples: DataFrame, key: str) -> DataFrame:
-    """Add one all-NULL row (is_gap false) for every series without samples.
-
-    Presence is taken from the samples before filling (one distinct key per
-    series), not from the much larger filled output.
-    """
-    empty = series.select(key).join(samples.select(key).distinct(), key, "left_anti")
-    filler = empty.select(
-        key,
-        *[
-            (F.lit(False) if c == "is_gap" else F.lit(None).cast(points.schema[c].dataType)).alias(c)
-            for c in points.columns
-            if c != key
-        ],
-    )
-    return points.unionByName(filler)
-
-
 def service_overview_frame(t: Tables, as_of: datetime = REPORT_AS_OF, points: int = OVERVIEW_POINTS) -> DataFrame:
     services = _known_services(t)
-    sizes = t.size_samples
-    newest = newest_n_per_key(sizes, ["service_id"], "ts", points).drop("rank")
-    newest = newest.join(services.select("service_id"), "service_id", "left_semi")
-    top = fill_newest_points(newest, "service_id", ["size_mb"], as_of, points)
-    series = _with_empty_series(
-        top.select("service_id", "ts", "source_ts", "is_gap", "size_mb"), services, newest, "service_id"
-    )
-    current = current_sizes_frame(sizes).select("service_id", F.col("size_mb").alias("current_size_mb"))
+    sizes = t.size_samples.join(services.select("service_id"), "service_id", "left_semi")
+    newest = newest_n_per_key(sizes, ["service_id"], "ts", points)
+    current = newest.where(F.col("rank") == 1).select("service_id", F.col("size_mb").alias("current_size_mb"))
+    top = fill_newest_points(newest.drop("rank"), "service_id", ["size_mb"], as_of, points)
     limits = current_disk_limits_frame(t.resource_samples).select("account_id", "disk_limit_mb")
     techs = technology_list(t.service_technologies, t.technologies)
+    # A left join from the services keeps one all-NULL row for a service without samples.
     return (
-        series.join(services, "service_id", "inner")
+        services.join(top, "service_id", "left")
         .join(techs, "service_id", "left")
         .join(current, "service_id", "left")
         .join(limits, "account_id", "left")
         .select(
             "account_id", "login", "service_id", "name", "kind", "technologies", "current_size_mb",
-            "disk_limit_mb", "ts", "source_ts", "is_gap", "size_mb",
+            "disk_limit_mb", "ts", "source_ts", F.coalesce("is_gap", F.lit(False)).alias("is_gap"), "size_mb",
         )
     )
 
@@ -130,7 +109,10 @@ def service_history_frame(t: Tables, as_of: datetime = REPORT_AS_OF) -> DataFram
     services = _known_services(t).select("service_id")
     kept = downsample_by_age(t.size_samples, as_of).join(services, "service_id", "left_semi")
     filled = fill_gaps(kept, ["service_id"], ["size_mb"], as_of).select("service_id", "ts", "source_ts", "is_gap", "size_mb")
-    return _with_empty_series(filled, services, kept, "service_id")
+    # A left join from the services keeps one all-NULL row for a service without kept samples.
+    return services.join(filled, "service_id", "left").select(
+        "service_id", "ts", "source_ts", F.coalesce("is_gap", F.lit(False)).alias("is_gap"), "size_mb"
+    )
 
 
 def service_detail_history(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:

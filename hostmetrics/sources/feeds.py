@@ -8,6 +8,8 @@ an object is not.  Nothing here touches stored state.
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -61,22 +63,28 @@ def json_number(v: Column, path: str) -> Column:
 def envelopes(feed: DataFrame) -> DataFrame:
     """Every report with its parsed body: ``v`` (VARIANT or NULL), ``is_object``,
     ``nick``, ``panel`` (strings or NULL) and ``dane_type``."""
-    v = F.try_parse_json(F.col("payload"))
-    parsed = feed.select("seq", "received_at", "route", v.alias("v"))
-    return parsed.select(
-        "seq",
-        "received_at",
-        "route",
-        "v",
-        F.coalesce(F.schema_of_variant("v").startswith("OBJECT"), F.lit(False)).alias("is_object"),
-        json_string(F.col("v"), "$.nick").alias("nick"),
-        json_string(F.col("v"), "$.panel").alias("panel"),
-        json_type(F.col("v"), "$.dane").alias("dane_type"),
+    parsed = feed.select("seq", "received_at", "route", F.try_parse_json(F.col("payload")).alias("v"))
+    return parsed.select("seq", "received_at", "route", "v", *_envelope_columns())
+
+
+@lru_cache(maxsize=None)
+def _envelope_columns() -> tuple[Column, ...]:
+    v = F.col("v")
+    return (
+        F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False)).alias("is_object"),
+        json_string(v, "$.nick").alias("nick"),
+        json_string(v, "$.panel").alias("panel"),
+        json_type(v, "$.dane").alias("dane_type"),
     )
 
 
+@lru_cache(maxsize=None)
 def report_refusal() -> Column:
-    """Why a whole report is refused (NULL when it is accepted), on ``envelopes`` rows."""
+    """Why a whole report is refused (NULL when it is accepted), on ``envelopes`` rows.
+
+    Column expressions are unresolved trees that any DataFrame can use, so the
+    larger ones are built once per process.
+    """
     dane_array = F.coalesce(F.col("dane_type").startswith("ARRAY"), F.lit(False))
     dane_object = F.coalesce(F.col("dane_type").startswith("OBJECT"), F.lit(False))
     resource_time = parse_report_time(json_string(F.col("v"), "$.dane.data_i_czas"))
@@ -98,17 +106,20 @@ def resource_rows(feed: DataFrame) -> DataFrame:
 
     One projection over the feed with no join, so it also runs on a stream.
     """
-    env = envelopes(feed.where(F.col("route") == RESOURCE_ROUTE)).withColumn("reason", report_refusal())
+    env = envelopes(feed.where(F.col("route") == RESOURCE_ROUTE))
+    return env.select(
+        "seq", "received_at", "nick", "panel", "is_object", report_refusal().alias("reason"), *_resource_columns()
+    )
+
+
+@lru_cache(maxsize=None)
+def _resource_columns() -> tuple[Column, ...]:
     v = F.col("v")
     measures = [
         round_to_type(json_number(v, f"$.dane.{field}"), places, dtype).alias(col)
         for field, col, places, dtype in RESOURCE_FIELDS
     ]
-    return env.select(
-        "seq", "received_at", "nick", "panel", "is_object", "reason",
-        parse_report_time(json_string(v, "$.dane.data_i_czas")).alias("ts"),
-        *measures,
-    )
+    return (parse_report_time(json_string(v, "$.dane.data_i_czas")).alias("ts"), *measures)
 
 
 def parse_resource_reports(feed: DataFrame) -> DataFrame:
@@ -178,6 +189,7 @@ def _nonempty(c: Column) -> Column:
     return c.isNotNull() & (c != "")
 
 
+@lru_cache(maxsize=None)
 def mailbox_refusal() -> Column:
     return (
         F.when(~_nonempty(F.col("mail")), F.lit("mail is missing or empty"))
@@ -186,6 +198,7 @@ def mailbox_refusal() -> Column:
     )
 
 
+@lru_cache(maxsize=None)
 def database_refusal() -> Column:
     return (
         F.when(~_nonempty(F.col("name")), F.lit("nazwa is missing or empty"))
@@ -195,6 +208,7 @@ def database_refusal() -> Column:
     )
 
 
+@lru_cache(maxsize=None)
 def site_refusal() -> Column:
     return F.when(~_nonempty(F.col("domain")), F.lit("domena is missing or empty"))
 

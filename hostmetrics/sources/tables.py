@@ -106,13 +106,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 class Tables:
-    """Lazy accessor for the tables of one data folder: ``Tables(spark, d).size_samples``."""
+    """Accessor for the tables of one data folder: ``Tables(spark, d).size_samples``.
+
+    Each table is read once per accessor, so every use within a job shares
+    one scan relation (one file listing, and identical subplans that Spark
+    can reuse).
+    """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self.data_dir = data_dir
+        self._frames: dict[str, DataFrame] = {}
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name not in SCHEMAS:
+        if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)
-        return read_table(self.spark, self.data_dir, name)
+        if name not in self._frames:
+            self._frames[name] = read_table(self.spark, self.data_dir, name)
+        return self._frames[name]
