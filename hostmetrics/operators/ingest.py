@@ -173,20 +173,39 @@ def service_units(feed: DataFrame) -> DataFrame:
 # --- first-wins appends ------------------------------------------------------
 
 
-def _stored_size_keys(stored: Stored) -> DataFrame:
+def time_bounds(units: DataFrame) -> tuple[object, object]:
+    """Oldest and newest ``ts`` of a batch (two scalars brought to the driver)."""
+    row = units.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
+    return row.lo, row.hi
+
+
+def within(df: DataFrame, bounds: tuple[object, object] | None) -> DataFrame:
+    """Stored rows inside a batch's time range; the range reaches the Parquet scan,
+    so row groups outside it are skipped instead of shuffled into the anti-join."""
+    if bounds is None:
+        return df
+    lo, hi = bounds
+    if lo is None:
+        return df.where(F.lit(False))
+    return df.where(F.col("ts").between(F.lit(lo), F.lit(hi)))
+
+
+def _stored_size_keys(stored: Stored, bounds: tuple[object, object] | None = None) -> DataFrame:
     owners = stored.accounts.select("account_id", F.lower("login").alias("lk"), "server")
     svc = stored.services.join(owners, "account_id", "inner").select(
         "service_id", "lk", "server", "kind", F.lower("name").alias("ln"), engine_key(F.col("db_engine")).alias("engine_key")
     )
-    return stored.size_samples.select("service_id", "ts").join(svc, "service_id", "inner").drop("service_id")
+    keys = within(stored.size_samples.select("service_id", "ts"), bounds)
+    return keys.join(svc, "service_id", "inner").drop("service_id")
 
 
-def _stored_status_keys(stored: Stored) -> DataFrame:
+def _stored_status_keys(stored: Stored, bounds: tuple[object, object] | None = None) -> DataFrame:
     owners = stored.accounts.select("account_id", F.lower("login").alias("lk"), "server")
     svc = stored.services.join(owners, "account_id", "inner").select(
         "service_id", "lk", "server", "kind", F.lower("name").alias("ln"), engine_key(F.col("db_engine")).alias("engine_key")
     )
-    return stored.status_samples.select("service_id", "ts").join(svc, "service_id", "inner").drop("service_id")
+    keys = within(stored.status_samples.select("service_id", "ts"), bounds)
+    return keys.join(svc, "service_id", "inner").drop("service_id")
 
 
 def _keyed(units: DataFrame, kind: str, name: Column, engine: Column | None = None) -> DataFrame:
@@ -210,7 +229,7 @@ def service_units_for(keyed_units: DataFrame) -> DataFrame:
 def new_size_rows(keyed_units: DataFrame, stored: Stored, names: DataFrame) -> DataFrame:
     """Size samples (and their kept names) for keys not stored, the lowest (seq, item) winning."""
     firsts = first_wins(keyed_units, [*SERVICE_KEY, "ts"], ["seq", "item"])
-    fresh = firsts.join(_stored_size_keys(stored), [*SERVICE_KEY, "ts"], "left_anti")
+    fresh = firsts.join(_stored_size_keys(stored, time_bounds(keyed_units)), [*SERVICE_KEY, "ts"], "left_anti")
     return fresh.join(names, SERVICE_KEY, "inner")
 
 
@@ -229,7 +248,8 @@ def ingest_resources(stored: Stored, feed: DataFrame) -> dict[str, DataFrame]:
     units = resource_units(feed).withColumn("lk", F.lower("nick")).withColumn("server", F.col("panel"))
     firsts = first_wins(units, [*ACCOUNT_KEY, "ts"], ["seq"])
     owners = stored.accounts.select("account_id", F.lower("login").alias("lk"), "server")
-    stored_keys = stored.resource_samples.select("account_id", "ts").join(owners, "account_id", "inner").drop("account_id")
+    stored_keys = within(stored.resource_samples.select("account_id", "ts"), time_bounds(units))
+    stored_keys = stored_keys.join(owners, "account_id", "inner").drop("account_id")
     fresh = firsts.join(stored_keys, [*ACCOUNT_KEY, "ts"], "left_anti")
     added = fresh.join(directory.select(*ACCOUNT_KEY, "account_id", F.col("login").alias("kept_login")), ACCOUNT_KEY, "inner")
     report = added.select(F.col("kept_login").alias("login"), "server", "ts", *RESOURCE_MEASURE_NAMES, "seq")
@@ -297,7 +317,7 @@ def ingest_sites(stored: Stored, feed: DataFrame, probes: DataFrame, pages: Data
     checks = fd.classify_probes(probes, feed).select("seq", "item", "status", "ping_ms", "error")
     with_checks = units.select(*SERVICE_KEY, "ts", "seq", "item").join(checks, ["seq", "item"], "inner")
     firsts = first_wins(with_checks, [*SERVICE_KEY, "ts"], ["seq", "item"])
-    fresh = firsts.join(_stored_status_keys(stored), [*SERVICE_KEY, "ts"], "left_anti")
+    fresh = firsts.join(_stored_status_keys(stored, time_bounds(with_checks)), [*SERVICE_KEY, "ts"], "left_anti")
     statuses = fresh.join(names, SERVICE_KEY, "inner")
     report = statuses.select(
         F.col("kept_login").alias("login"), "server", F.col("kept_name").alias("domain"), "ts", "status", "ping_ms", "error", "seq"
