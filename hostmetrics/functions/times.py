@@ -122,3 +122,14 @@ def parse_report_time(text: Column) -> Column:
         F.lit("UTC"),
     )
     return F.when(valid, stamp)
+
+
+# Display formats for times: full, date only, and to the minute.
+TS_FORMATS = {"full": "yyyy-MM-dd HH:mm:ss", "date": "yyyy-MM-dd", "minute": "yyyy-MM-dd HH:mm"}
+
+
+def format_ts(c: Column | str, form: str = "full") -> Column:
+    """Text of an instant in UTC ('2026-12-31 23:59:59', '2026-12-31' or '2026-12-31 23:59')."""
+    col = F.col(c) if isinstance(c, str) else c
+    # Shift by the session zone so the rendered wall time is the UTC one.
+    return F.date_format(F.to_utc_timestamp(col, F.current_timezone()), TS_FORMATS[form])

@@ -91,3 +91,20 @@ def nest_sites(sites: DataFrame) -> DataFrame:
         ),
     )
     return agg.select("account_id", "login", "site_count", "last_check", reorder.alias("sites"))
+
+
+def nest_service_history(overview: DataFrame) -> DataFrame:
+    """One row per service of the overview: owner, headline size (its newest point with a
+    size) and its points newest first.
+
+    Points are bounded (the overview keeps at most 200 per service), so each
+    nested row has a fixed upper size; accounts are a grouping key of the
+    output, not one collected row, so a large account never becomes one row.
+    """
+    point = F.struct(F.col("ts"), F.col("source_ts"), F.col("is_gap"), F.col("size_mb"))
+    newest_sized = F.max_by(F.col("size_mb"), F.when(F.col("size_mb").isNotNull(), F.struct("ts", "source_ts")))
+    agg = overview.groupBy("account_id", "login", "service_id", "name", "kind", "technologies").agg(
+        newest_sized.alias("headline_size_mb"),
+        F.sort_array(F.collect_list(F.when(F.col("ts").isNotNull(), point)), asc=False).alias("points"),
+    )
+    return agg.select("account_id", "login", "service_id", "name", "kind", "technologies", "headline_size_mb", "points")

@@ -15,6 +15,7 @@ from hostmetrics.operators.views import (
     RESOURCES,
     encode_status,
     limit_lines,
+    nest_service_history,
     nest_sites,
     paginate,
     utilisation_bands,
@@ -363,3 +364,8 @@ def status_history_page(
         "service_id", "ts", "source_ts", "status", "ping_ms", "value", "label",
         F.col("ping_ms_carried").alias("ping_carried"), "page",
     )
+
+
+def service_history_nested(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    """Service list tree: per service its owner, headline size and its overview points, newest first."""
+    return nest_service_history(service_overview_frame(Tables(spark, data_dir), as_of))

@@ -124,3 +124,23 @@ class Tables:
         if name not in self._frames:
             self._frames[name] = read_table(self.spark, self.data_dir, name)
         return self._frames[name]
+
+
+def write_result(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "overwrite") -> None:
+    """Write a report: Parquet for further processing, JSON rows for an API or a browser."""
+    if fmt not in ("parquet", "json"):
+        raise ValueError("fmt must be 'parquet' or 'json'")
+    df.write.mode(mode).format(fmt).save(path)
+
+
+def select_series(df: DataFrame, columns: list[str] | None = None, **equals: object) -> DataFrame:
+    """Equality filters (``account_id=5, kind="www"``) and an optional projection.
+
+    ``None`` values do not filter, so optional report arguments pass straight through.
+    """
+    from pyspark.sql import functions as F
+
+    for name, value in equals.items():
+        if value is not None:
+            df = df.where(F.col(name) == F.lit(value))
+    return df.select(*columns) if columns else df

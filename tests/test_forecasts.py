@@ -61,3 +61,22 @@ def test_summaries_cover_series(spark, sf001):
     assert r.count() == r.select("account_id").distinct().count()
     hf = fc.history_with_forecast(spark, sf001)
     assert set(x.row_kind for x in hf.select("row_kind").distinct().collect()) <= {"history", "forecast"}
+
+
+def test_latest_anchor(spark):
+    rows = [(1, t("2023-12-01"), 100.0), (1, t("2023-12-02"), 110.0), (1, t("2023-12-03"), None),
+            (1, t("2023-12-04"), 130.0), (1, t("2023-12-05"), 150.0)]
+    df = spark.createDataFrame(rows, "k long, ts timestamp, v double")
+    fit = linear_fit(df, ["k"], "v", t("2023-12-01"))
+    pts = weekly_forecast(fit, ["k"], t("2023-12-01"), "f", anchor="latest").orderBy("ts").collect()
+    assert [(p.ts.day, p.f) for p in pts] == [(12, 230.5), (19, 314.5), (26, 398.5)]
+
+
+def test_select_series_and_write_result(spark, sf001, tmp_path):
+    from hostmetrics.sources.tables import Tables, select_series, write_result
+
+    tb = Tables(spark, sf001)
+    www = select_series(tb.services, ["service_id", "name"], kind="www", account_id=None)
+    assert www.count() == tb.services.where("kind = 'www'").count()
+    write_result(www, str(tmp_path / "out"), "json")
+    assert spark.read.json(str(tmp_path / "out")).count() == www.count()

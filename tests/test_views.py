@@ -99,3 +99,23 @@ def test_boards_and_pages_run(spark, sf001):
         assert df.count() >= 0
     rp = v.resource_history_page(spark, sf001).where("row_kind = 'forecast'")
     assert rp.where(F.col("page").isNotNull() | F.col("disk_carried").isNotNull()).count() == 0
+
+
+def test_nested_service_history(spark, sf001):
+    nested = v.service_history_nested(spark, sf001)
+    flat = v.filter_services(spark, sf001, kind=None, name_part=None)
+    rows = nested.collect()
+    assert len(rows) == flat.select("service_id").distinct().count()
+    for r in rows[:50]:
+        stamps = [(p.ts, p.source_ts) for p in r.points]
+        assert stamps == sorted(stamps, reverse=True) and len(stamps) <= 200
+        sized = [p.size_mb for p in r.points if p.size_mb is not None]
+        assert r.headline_size_mb == (sized[0] if sized else None)
+
+
+def test_format_ts(spark):
+    from hostmetrics.functions.times import format_ts
+
+    df = spark.createDataFrame([(datetime(2026, 12, 31, 23, 59, 7, tzinfo=UTC),)], "ts timestamp")
+    r = df.select(format_ts("ts").alias("a"), format_ts("ts", "date").alias("b"), format_ts("ts", "minute").alias("c")).first()
+    assert (r.a, r.b, r.c) == ("2026-12-31 23:59:07", "2026-12-31", "2026-12-31 23:59")
