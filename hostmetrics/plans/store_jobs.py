@@ -47,8 +47,9 @@ for _name in RETAINED_TABLES:
     EXTRA_SCHEMAS[_name + "_expired"] = SCHEMAS[_name]
 
 
-def open_store(spark: SparkSession, root: str) -> TableStore:
-    return TableStore(spark, root, EXTRA_SCHEMAS)
+def open_store(spark: SparkSession, root: str, base_dir: str | None = None) -> TableStore:
+    """A table store at ``root``, optionally layered over the tables of ``base_dir`` (never copied)."""
+    return TableStore(spark, root, EXTRA_SCHEMAS, base_dir)
 
 
 def stored_state(store: TableStore, exclude_commit: str | None = None) -> ing.Stored:

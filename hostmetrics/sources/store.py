@@ -9,6 +9,11 @@ Layout: ``<root>/<table>/v=<version>/commit=<id>/part-*.parquet``.
   it ready; readers use the newest ready version, so the data being read is
   never overwritten and old versions stay available for inspection.
 
+* A store may sit on a read-only base folder of tables (``base_dir``): a
+  table's first version is then layered on the base table instead of copying
+  it, and reads return base rows plus the store's commits until a rewrite
+  produces a standalone version.
+
 Paths go through Hadoop's FileSystem, so the root may be any shared file
 system the cluster can reach.
 """
@@ -19,16 +24,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from hostmetrics.sources.tables import SCHEMAS, read_table
+from hostmetrics.sources.tables import SCHEMAS, read_table, table_path
 
 READY = "_READY"
+LAYERED = "_LAYERED"
 COMMIT = "commit"
+BASE_COMMIT = "base"
 
 
 class TableStore:
-    def __init__(self, spark: SparkSession, root: str, schemas: dict[str, StructType] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        schemas: dict[str, StructType] | None = None,
+        base_dir: str | None = None,
+    ):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.base_dir = base_dir
         self.schemas = dict(SCHEMAS)
         self.schemas.update(schemas or {})
 
@@ -64,36 +78,50 @@ class TableStore:
             return vs[-1]
         if create:
             self._fs().mkdirs(self._path(name, "v=000001"))
+            if self._has_base(name):
+                self._fs().create(self._path(name, "v=000001", LAYERED), True).close()
             self._mark_ready(name, 1)
             return 1
         return None
 
+    def _has_base(self, name: str) -> bool:
+        if self.base_dir is None or name not in SCHEMAS:
+            return False
+        jvm = self.spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(table_path(self.base_dir, name))
+        return bool(path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).exists(path))
+
+    def _layered(self, name: str, version: int) -> bool:
+        return bool(self._fs().exists(self._path(name, f"v={version:06d}", LAYERED)))
+
+    def _base(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.base_dir, name).withColumn(COMMIT, F.lit(BASE_COMMIT))
+
     # -- tables -----------------------------------------------------------------
     def exists(self, name: str) -> bool:
-        return bool(self.versions(name))
+        return bool(self.versions(name)) or self._has_base(name)
 
     def read(self, name: str, exclude_commit: str | None = None) -> DataFrame:
         """The current version of a table (optionally without one commit's rows)."""
-        schema = self.schemas[name]
-        version = self._current(name)
-        if version is None:
-            return self.spark.createDataFrame([], schema)
-        with_commit = StructType(list(schema.fields) + [StructField(COMMIT, StringType(), True)])
-        path = self._version_dir(name, version)
-        df = self.spark.read.schema(with_commit).option("basePath", path).parquet(path)
+        df = self.commits(name)
         if exclude_commit is not None:
             df = df.where(F.col(COMMIT) != exclude_commit)
-        return df.select(*schema.fieldNames())
+        return df.select(*self.schemas[name].fieldNames())
 
     def commits(self, name: str) -> DataFrame:
-        """Rows of the current version with the commit that wrote them."""
+        """Rows of the current version with the commit that wrote them ('base' for base rows)."""
         version = self._current(name)
         schema = self.schemas[name]
         with_commit = StructType(list(schema.fields) + [StructField(COMMIT, StringType(), True)])
         if version is None:
+            if self._has_base(name):
+                return self._base(name)
             return self.spark.createDataFrame([], with_commit)
         path = self._version_dir(name, version)
-        return self.spark.read.schema(with_commit).option("basePath", path).parquet(path)
+        df = self.spark.read.schema(with_commit).option("basePath", path).parquet(path)
+        if self._layered(name, version):
+            df = self._base(name).unionByName(df)
+        return df
 
     def append(self, name: str, df: DataFrame, commit: str) -> None:
         """Write ``df`` as commit ``commit``; writing the same commit again replaces it."""

@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 
 from hostmetrics.operators.latest import latest_per_key
 from hostmetrics.plans.store_jobs import (
-    STORED_TABLES,
     ingest_batch,
     latest_usage,
     open_store,
@@ -124,10 +123,9 @@ def _workspace(spark: SparkSession) -> str:
 
 
 def run_feed_stream(spark: SparkSession, data_dir: str) -> TableStore:
-    """Seed a fresh store from ``data_dir``, stream its report feed through it and wait."""
+    """Stream the report feed of ``data_dir`` into a fresh store layered over its tables, and wait."""
     work = _workspace(spark)
-    store = open_store(spark, f"{work}/store")
-    store.seed(data_dir, STORED_TABLES)
+    store = open_store(spark, f"{work}/store", base_dir=data_dir)
     query = ingest_stream(spark, data_dir, store, data_dir, f"{work}/checkpoint", name_filter="feed_reports.parquet")
     query.awaitTermination()
     return store

@@ -20,8 +20,7 @@ def test_stream_equals_batch_across_restarts(spark, data_root):
     bounds = feed.agg(F.min("seq"), F.max("seq")).first()
     cut = (bounds[0] + bounds[1]) // 2
     feed.where(F.col("seq") <= cut).coalesce(1).write.parquet(landing)
-    store = open_store(spark, os.path.join(work, "store"))
-    store.seed(d, STORED_TABLES)
+    store = open_store(spark, os.path.join(work, "store"), base_dir=d)
     q = si.ingest_stream(spark, landing, store, d, os.path.join(work, "cp"))
     q.awaitTermination()
     feed.where(F.col("seq") > cut).coalesce(1).write.mode("append").parquet(landing)
