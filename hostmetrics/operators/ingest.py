@@ -226,10 +226,13 @@ def service_units_for(keyed_units: DataFrame) -> DataFrame:
     return keyed_units.select("nick", "panel", "kind", F.col("_name").alias("name"), F.col("_engine").alias("db_engine"), "seq", "item")
 
 
-def new_size_rows(keyed_units: DataFrame, stored: Stored, names: DataFrame) -> DataFrame:
+def new_size_rows(
+    keyed_units: DataFrame, stored: Stored, names: DataFrame, bounds: tuple[object, object] | None = None
+) -> DataFrame:
     """Size samples (and their kept names) for keys not stored, the lowest (seq, item) winning."""
     firsts = first_wins(keyed_units, [*SERVICE_KEY, "ts"], ["seq", "item"])
-    fresh = firsts.join(_stored_size_keys(stored, time_bounds(keyed_units)), [*SERVICE_KEY, "ts"], "left_anti")
+    bounds = bounds if bounds is not None else time_bounds(keyed_units)
+    fresh = firsts.join(_stored_size_keys(stored, bounds), [*SERVICE_KEY, "ts"], "left_anti")
     return fresh.join(names, SERVICE_KEY, "inner")
 
 
@@ -248,7 +251,8 @@ def ingest_resources(stored: Stored, feed: DataFrame) -> dict[str, DataFrame]:
     units = resource_units(feed).withColumn("lk", F.lower("nick")).withColumn("server", F.col("panel"))
     firsts = first_wins(units, [*ACCOUNT_KEY, "ts"], ["seq"])
     owners = stored.accounts.select("account_id", F.lower("login").alias("lk"), "server")
-    stored_keys = within(stored.resource_samples.select("account_id", "ts"), time_bounds(units))
+    bounds = time_bounds(units)
+    stored_keys = within(stored.resource_samples.select("account_id", "ts"), bounds)
     stored_keys = stored_keys.join(owners, "account_id", "inner").drop("account_id")
     fresh = firsts.join(stored_keys, [*ACCOUNT_KEY, "ts"], "left_anti")
     added = fresh.join(directory.select(*ACCOUNT_KEY, "account_id", F.col("login").alias("kept_login")), ACCOUNT_KEY, "inner")
@@ -258,7 +262,7 @@ def ingest_resources(stored: Stored, feed: DataFrame) -> dict[str, DataFrame]:
     services = services_after(stored, accounts, service_units_for(servers))
     names = _kept_names(services, accounts)
     sized = servers.where(F.col("disk_mb").isNotNull()).withColumn("size_mb", F.col("disk_mb"))
-    sizes = new_size_rows(sized.select(*SERVICE_KEY, "ts", "seq", "item", "size_mb"), stored, names)
+    sizes = new_size_rows(sized.select(*SERVICE_KEY, "ts", "seq", "item", "size_mb"), stored, names, bounds)
     return {"report": report, "resource_samples": samples, "size_samples": sizes.select("service_id", "ts", "size_mb"),
             "accounts": accounts, "services": services}
 
@@ -317,13 +321,14 @@ def ingest_sites(stored: Stored, feed: DataFrame, probes: DataFrame, pages: Data
     checks = fd.classify_probes(probes, feed).select("seq", "item", "status", "ping_ms", "error")
     with_checks = units.select(*SERVICE_KEY, "ts", "seq", "item").join(checks, ["seq", "item"], "inner")
     firsts = first_wins(with_checks, [*SERVICE_KEY, "ts"], ["seq", "item"])
-    fresh = firsts.join(_stored_status_keys(stored, time_bounds(with_checks)), [*SERVICE_KEY, "ts"], "left_anti")
+    bounds = time_bounds(units)
+    fresh = firsts.join(_stored_status_keys(stored, bounds), [*SERVICE_KEY, "ts"], "left_anti")
     statuses = fresh.join(names, SERVICE_KEY, "inner")
     report = statuses.select(
         F.col("kept_login").alias("login"), "server", F.col("kept_name").alias("domain"), "ts", "status", "ping_ms", "error", "seq"
     )
     sized = units.where(F.col("size_mb").isNotNull()).select(*SERVICE_KEY, "ts", "seq", "item", "size_mb")
-    sizes = new_size_rows(sized, stored, names).select("service_id", "ts", "size_mb")
+    sizes = new_size_rows(sized, stored, names, bounds).select("service_id", "ts", "size_mb")
     links = new_links(site_links(stored, feed, pages, services, accounts), stored.technologies, stored.service_technologies)
     return {
         "report": report,

@@ -129,6 +129,25 @@ def explode_gap_points(shaped: DataFrame, point_col: str = "_point") -> DataFram
     return rows.withColumn(point_col, gap_point(F.col("_k"))).drop("_k", *gap_columns())
 
 
+def _expand(shaped: DataFrame, keys: Sequence[str], values: Sequence[str], null_cols: Sequence[str], schema, ts: str) -> DataFrame:
+    """Each shaped sample row becomes itself (index -1) followed by its placeholders.
+
+    One generator emits both, so the shuffles and windows feeding it run once
+    instead of once per union branch.  ``explode_outer`` over an array that is
+    never empty avoids an inferred filter that would re-inline the tier
+    projections.
+    """
+    total = F.col(f"_ge{len(AGE_TIERS)}")
+    rows = shaped.withColumn("_k", F.explode_outer(F.sequence(F.lit(-1).cast("long"), total - 1)))
+    is_gap = F.col("_k") >= 0
+    point = F.when(is_gap, from_seconds(gap_point(F.col("_k")))).otherwise(floor_minute(ts))
+    out = [
+        (F.when(is_gap, F.lit(None).cast(schema[v].dataType)).otherwise(F.col(v)) if v in null_cols else F.col(v)).alias(v)
+        for v in values
+    ]
+    return rows.select(*keys, point.alias("ts"), F.col(ts).alias("source_ts"), is_gap.alias("is_gap"), *out)
+
+
 def fill_gaps(
     df: DataFrame,
     keys: Sequence[str],
@@ -148,37 +167,10 @@ def fill_gaps(
     keys = list(keys)
     values = [c for c in df.columns if c not in keys and c != ts]
     linked = with_previous(df, keys, [ts], [ts], prefix="_older_")
-    real = linked.select(
-        *keys,
-        floor_minute(ts).alias("ts"),
-        F.col(ts).alias("source_ts"),
-        F.lit(False).alias("is_gap"),
-        *values,
-    )
-    return real.unionByName(_placeholders(linked, keys, values, null_cols, df, as_of, cap, ts))
-
-
-def _placeholders(linked, keys, values, null_cols, df, as_of, cap, ts="ts"):
-    pairs = linked.where(F.col("_older_" + ts).isNotNull())
     newer_min = seconds(floor_minute(ts))
-    older_min = seconds(floor_minute("_older_" + ts))
-    pairs = pairs.select(*keys, ts, *[v for v in values if v not in null_cols], newer_min.alias("_n"), older_min.alias("_o"))
-    pairs = explode_gap_points(with_gap_counts(pairs, F.col("_n"), F.col("_o"), as_of, cap))
-    return (
-        pairs.select(
-            *keys,
-            F.col(ts).alias("source_ts"),
-            *[F.col(v) for v in values if v not in null_cols],
-            "_point",
-        )
-        .select(
-            *keys,
-            from_seconds(F.col("_point")).alias("ts"),
-            "source_ts",
-            F.lit(True).alias("is_gap"),
-            *[(F.lit(None).cast(df.schema[v].dataType) if v in null_cols else F.col(v)).alias(v) for v in values],
-        )
-    )
+    older_min = F.coalesce(seconds(floor_minute("_older_" + ts)), newer_min)
+    shaped = with_gap_counts(linked, newer_min, older_min, as_of, cap)
+    return _expand(shaped, keys, values, null_cols, df.schema, ts)
 
 
 def fill_newest_points(
@@ -202,27 +194,11 @@ def fill_newest_points(
     linked = df.withColumn("_older_" + ts, F.lead(ts).over(newest_first))
     linked = linked.withColumn("_idx", F.row_number().over(newest_first))
     newer_min = seconds(floor_minute(ts))
-    older_min = seconds(floor_minute("_older_" + ts))
-    counted = with_gap_counts(linked, newer_min, F.coalesce(older_min, newer_min), as_of, points - 1)
+    older_min = F.coalesce(seconds(floor_minute("_older_" + ts)), newer_min)
+    counted = with_gap_counts(linked, newer_min, older_min, as_of, points - 1)
     counted = counted.withColumn("_gaps", F.col(f"_ge{len(AGE_TIERS)}")).drop(*gap_columns())
     above = newest_first.rowsBetween(Window.unboundedPreceding, -1)
     counted = counted.withColumn("_pos", F.col("_idx") + F.coalesce(F.sum("_gaps").over(above), F.lit(0)))
     kept = counted.where(F.col("_pos") <= points).withColumn("_room", F.lit(points) - F.col("_pos"))
-    real = kept.select(
-        key, floor_minute(ts).alias("ts"), F.col(ts).alias("source_ts"), F.lit(False).alias("is_gap"), *values
-    )
-    pairs = kept.where(F.col("_older_" + ts).isNotNull() & (F.col("_room") > 0))
-    pairs = explode_gap_points(with_gap_counts(pairs, newer_min, older_min, as_of, F.col("_room")))
-    gaps = pairs.select(
-        key,
-        F.col(ts).alias("source_ts"),
-        *[F.col(v) for v in values if v not in null_cols],
-        "_point",
-    ).select(
-        key,
-        from_seconds(F.col("_point")).alias("ts"),
-        "source_ts",
-        F.lit(True).alias("is_gap"),
-        *[(F.lit(None).cast(df.schema[v].dataType) if v in null_cols else F.col(v)).alias(v) for v in values],
-    )
-    return real.unionByName(gaps)
+    shaped = with_gap_counts(kept, newer_min, older_min, as_of, F.col("_room"))
+    return _expand(shaped, [key], values, null_cols, df.schema, ts)
