@@ -117,6 +117,8 @@ def alarm_notifications(episodes: DataFrame, samples: DataFrame, accounts: DataF
     j = episodes.join(opening, ["account_id", "opened_at"], "inner").join(
         accounts.select("account_id", "login", "server"), "account_id", "inner"
     )
+    # Copies of the opening sample would repeat the message; dedupe the small joined result.
+    j = j.dropDuplicates(["account_id", "alarm_type", "opened_at"])
     return j.select("account_id", "alarm_type", "opened_at", notification_text().alias("text"))
 
 

@@ -66,3 +66,12 @@ def test_matches_sql(spark, data_root, folder, job, sql):
 def test_notifications_one_per_opening(spark, sf001):
     n = pa.alarm_notifications(spark, sf001)
     assert n.count() == n.select("account_id", "alarm_type", "opened_at").distinct().count()
+
+
+def test_copied_sample_gives_one_message(spark):
+    rows = [sample(0, "95"), sample(0, "95"), sample(1, "10")]
+    df = spark.createDataFrame(rows, SCHEMA)
+    acc = spark.createDataFrame([(1, "abc", "h01.panelhost.example")], "account_id long, login string, server string")
+    eps = al.alarm_episodes(df).where("alarm_type = 'cpu'").collect()
+    assert len(eps) == 1 and eps[0].closed_at is not None
+    assert al.alarm_notifications(al.alarm_episodes(df), df, acc).count() == 1
