@@ -84,21 +84,21 @@ def with_gap_counts(
     """
     as_of_s = int(utc(as_of).timestamp())
     cap_col = cap if isinstance(cap, Column) else F.lit(cap)
-    d = df.withColumn("_gc0", newer).withColumn("_go", older).withColumn("_ge0", F.lit(0).cast("long"))
-    d = d.withColumn("_gcap", cap_col.cast("long"))
+    d = df.withColumns(
+        {"_gc0": newer, "_go": older, "_ge0": F.lit(0).cast("long"), "_gcap": cap_col.cast("long")}
+    )
+    # Plain SQL text per column keeps plan building to one call per projection.
     for i, (max_age, minutes) in enumerate(AGE_TIERS):
         step = minutes * 60
-        cursor, emitted = F.col(f"_gc{i}"), F.col(f"_ge{i}")
+        c, e = f"_gc{i}", f"_ge{i}"
         if max_age is None:
-            steps = F.col("_gcap")
+            steps = "_gcap"
         else:
-            boundary = F.lit(as_of_s - int(max_age.total_seconds()))
-            steps = F.when(cursor >= boundary, F.floor((cursor - boundary) / F.lit(step)) + 1).otherwise(F.lit(0))
-        after_older = F.floor((cursor - F.col("_go") - F.lit(1)) / F.lit(step))
-        d = d.withColumn(f"_gn{i}", steps.cast("long"))
-        take = F.greatest(F.least(F.col(f"_gn{i}"), F.col("_gcap") - emitted, after_older), F.lit(0))
-        d = d.withColumn(f"_ge{i + 1}", emitted + take)
-        d = d.withColumn(f"_gc{i + 1}", cursor - F.col(f"_gn{i}") * F.lit(step))
+            b = as_of_s - int(max_age.total_seconds())
+            steps = f"CASE WHEN {c} >= {b} THEN FLOOR(({c} - {b}) / {step}D) + 1 ELSE 0 END"
+        d = d.withColumn(f"_gn{i}", F.expr(f"CAST({steps} AS BIGINT)"))
+        take = f"GREATEST(LEAST(_gn{i}, _gcap - {e}, FLOOR(({c} - _go - 1) / {step}D)), 0)"
+        d = d.withColumns({f"_ge{i + 1}": F.expr(f"{e} + {take}"), f"_gc{i + 1}": F.expr(f"{c} - _gn{i} * {step}")})
     return d.drop(*[f"_gn{i}" for i in range(len(AGE_TIERS))])
 
 
@@ -113,6 +113,15 @@ def gap_point(k: Column) -> Column:
     return point
 
 
+def _gap_point_of_k() -> Column:
+    """``gap_point(col("_k"))`` as one SQL expression (one call to build)."""
+    branches = " ".join(
+        f"WHEN _k < _ge{i + 1} THEN _gc{i} - (_k - _ge{i} + 1) * {minutes * 60}"
+        for i, (_, minutes) in enumerate(AGE_TIERS)
+    )
+    return F.expr(f"CASE {branches} END")
+
+
 def gap_columns() -> list[str]:
     tiers = len(AGE_TIERS)
     return ["_go", "_gcap"] + [f"_gc{i}" for i in range(tiers + 1)] + [f"_ge{i}" for i in range(tiers + 1)]
@@ -126,7 +135,7 @@ def explode_gap_points(shaped: DataFrame, point_col: str = "_point") -> DataFram
     # and re-inline them.
     indexes = F.when(total > 0, F.sequence(F.lit(0).cast("long"), total - 1))
     rows = shaped.withColumn("_k", F.explode_outer(indexes)).where(F.col("_k").isNotNull())
-    return rows.withColumn(point_col, gap_point(F.col("_k"))).drop("_k", *gap_columns())
+    return rows.withColumn(point_col, _gap_point_of_k()).drop("_k", *gap_columns())
 
 
 def _expand(shaped: DataFrame, keys: Sequence[str], values: Sequence[str], null_cols: Sequence[str], schema, ts: str) -> DataFrame:
@@ -140,7 +149,7 @@ def _expand(shaped: DataFrame, keys: Sequence[str], values: Sequence[str], null_
     total = F.col(f"_ge{len(AGE_TIERS)}")
     rows = shaped.withColumn("_k", F.explode_outer(F.sequence(F.lit(-1).cast("long"), total - 1)))
     is_gap = F.col("_k") >= 0
-    point = F.when(is_gap, from_seconds(gap_point(F.col("_k")))).otherwise(floor_minute(ts))
+    point = F.when(is_gap, from_seconds(_gap_point_of_k())).otherwise(floor_minute(ts))
     out = [
         (F.when(is_gap, F.lit(None).cast(schema[v].dataType)).otherwise(F.col(v)) if v in null_cols else F.col(v)).alias(v)
         for v in values
