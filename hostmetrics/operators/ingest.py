@@ -179,6 +179,17 @@ def time_bounds(units: DataFrame) -> tuple[object, object]:
     return row.lo, row.hi
 
 
+def feed_time_bounds(feed: DataFrame) -> tuple[object, object]:
+    """Oldest and newest sample time any accepted unit of the feed carries (one aggregate)."""
+    times = (
+        resource_units(feed).select("ts")
+        .unionByName(mailbox_units(feed).select("ts"))
+        .unionByName(database_units(feed).select("ts"))
+        .unionByName(site_units(feed).select("ts"))
+    )
+    return time_bounds(times)
+
+
 def within(df: DataFrame, bounds: tuple[object, object] | None) -> DataFrame:
     """Stored rows inside a batch's time range; the range reaches the Parquet scan,
     so row groups outside it are skipped instead of shuffled into the anti-join."""
@@ -244,14 +255,17 @@ def _plain(kind: str, units: DataFrame, name: Column, engine: Column | None = No
     return _keyed(units, kind, name, e).withColumn("_name", name).withColumn("_engine", e)
 
 
-def ingest_resources(stored: Stored, feed: DataFrame) -> dict[str, DataFrame]:
-    """Accepted resource reports: new usage rows, server services and their size samples."""
+def ingest_resources(stored: Stored, feed: DataFrame, bounds: tuple[object, object] | None = None) -> dict[str, DataFrame]:
+    """Accepted resource reports: new usage rows, server services and their size samples.
+
+    ``bounds`` (from ``feed_time_bounds``) saves computing the batch's time range again.
+    """
     accounts = accounts_after(stored, feed)
     directory = account_directory(accounts)
     units = resource_units(feed).withColumn("lk", F.lower("nick")).withColumn("server", F.col("panel"))
     firsts = first_wins(units, [*ACCOUNT_KEY, "ts"], ["seq"])
     owners = stored.accounts.select("account_id", F.lower("login").alias("lk"), "server")
-    bounds = time_bounds(units)
+    bounds = bounds if bounds is not None else time_bounds(units)
     stored_keys = within(stored.resource_samples.select("account_id", "ts"), bounds)
     stored_keys = stored_keys.join(owners, "account_id", "inner").drop("account_id")
     fresh = firsts.join(stored_keys, [*ACCOUNT_KEY, "ts"], "left_anti")
@@ -267,23 +281,27 @@ def ingest_resources(stored: Stored, feed: DataFrame) -> dict[str, DataFrame]:
             "accounts": accounts, "services": services}
 
 
-def ingest_mailboxes(stored: Stored, feed: DataFrame) -> dict[str, DataFrame]:
+def ingest_mailboxes(stored: Stored, feed: DataFrame, bounds: tuple[object, object] | None = None) -> dict[str, DataFrame]:
     """Accepted mailbox elements: new size samples of mail services."""
     accounts = accounts_after(stored, feed)
     units = _plain("mail", mailbox_units(feed), F.col("mail"))
     services = services_after(stored, accounts, service_units_for(units))
-    rows = new_size_rows(units.select(*SERVICE_KEY, "ts", "seq", "item", "size_mb"), stored, _kept_names(services, accounts))
+    rows = new_size_rows(
+        units.select(*SERVICE_KEY, "ts", "seq", "item", "size_mb"), stored, _kept_names(services, accounts), bounds
+    )
     report = rows.select(F.col("kept_login").alias("login"), "server", F.col("kept_name").alias("name"), "ts", "size_mb", "seq")
     return {"report": report, "size_samples": rows.select("service_id", "ts", "size_mb"), "accounts": accounts,
             "services": services}
 
 
-def ingest_databases(stored: Stored, feed: DataFrame) -> dict[str, DataFrame]:
+def ingest_databases(stored: Stored, feed: DataFrame, bounds: tuple[object, object] | None = None) -> dict[str, DataFrame]:
     """Accepted database elements: new size samples of database services (name and engine)."""
     accounts = accounts_after(stored, feed)
     units = _plain("database", database_units(feed), F.col("name"), F.col("engine"))
     services = services_after(stored, accounts, service_units_for(units))
-    rows = new_size_rows(units.select(*SERVICE_KEY, "ts", "seq", "item", "size_mb"), stored, _kept_names(services, accounts))
+    rows = new_size_rows(
+        units.select(*SERVICE_KEY, "ts", "seq", "item", "size_mb"), stored, _kept_names(services, accounts), bounds
+    )
     report = rows.select(
         F.col("kept_login").alias("login"), "server", F.col("kept_name").alias("name"),
         F.when(F.col("engine_key") != NO_ENGINE, F.col("engine_key")).alias("db_engine"), "ts", "size_mb", "seq",
@@ -312,7 +330,9 @@ def new_links(pairs: DataFrame, catalog: DataFrame, links: DataFrame) -> DataFra
     return pairs.join(catalog, "technology", "left_semi").join(links, ["service_id", "technology"], "left_anti")
 
 
-def ingest_sites(stored: Stored, feed: DataFrame, probes: DataFrame, pages: DataFrame) -> dict[str, DataFrame]:
+def ingest_sites(
+    stored: Stored, feed: DataFrame, probes: DataFrame, pages: DataFrame, bounds: tuple[object, object] | None = None
+) -> dict[str, DataFrame]:
     """Accepted site elements: status samples from probes, size samples and new technology links."""
     accounts = accounts_after(stored, feed)
     units = _plain("www", site_units(feed), F.col("domain"))
@@ -321,7 +341,7 @@ def ingest_sites(stored: Stored, feed: DataFrame, probes: DataFrame, pages: Data
     checks = fd.classify_probes(probes, feed).select("seq", "item", "status", "ping_ms", "error")
     with_checks = units.select(*SERVICE_KEY, "ts", "seq", "item").join(checks, ["seq", "item"], "inner")
     firsts = first_wins(with_checks, [*SERVICE_KEY, "ts"], ["seq", "item"])
-    bounds = time_bounds(units)
+    bounds = bounds if bounds is not None else time_bounds(units)
     fresh = firsts.join(_stored_status_keys(stored, bounds), [*SERVICE_KEY, "ts"], "left_anti")
     statuses = fresh.join(names, SERVICE_KEY, "inner")
     report = statuses.select(

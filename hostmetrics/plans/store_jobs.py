@@ -17,7 +17,7 @@ from hostmetrics.operators.latest import latest_per_key
 from hostmetrics.plans.retention import RETAINED_TABLES, retention_counts
 from hostmetrics.session import shared_work_dir
 from hostmetrics.sources import feeds as fd
-from hostmetrics.sources.store import TableStore
+from hostmetrics.sources.store import DAY_PARTITIONED, TableStore
 from hostmetrics.sources.tables import RESOURCE_MEASURE_NAMES, SCHEMAS
 
 STORED_TABLES = [
@@ -52,9 +52,14 @@ def open_store(spark: SparkSession, root: str, base_dir: str | None = None) -> T
     return TableStore(spark, root, EXTRA_SCHEMAS, base_dir)
 
 
-def stored_state(store: TableStore, exclude_commit: str | None = None) -> ing.Stored:
+def stored_state(
+    store: TableStore, exclude_commit: str | None = None, ts_range: tuple[object, object] | None = None
+) -> ing.Stored:
+    """Stored tables for ingestion; sample tables limited to ``ts_range`` (pruned by day) when given."""
+
     def r(name: str) -> DataFrame:
-        return store.read(name, exclude_commit)
+        rng = ts_range if name in DAY_PARTITIONED else None
+        return store.read(name, exclude_commit, rng)
 
     return ing.Stored(
         accounts=r("accounts"), services=r("services"), technologies=r("technologies"),
@@ -70,11 +75,12 @@ def ingest_batch(store: TableStore, feed: DataFrame, probes: DataFrame, pages: D
     as this commit, so rerunning a failed batch with the same id gives the
     same store as running it once.
     """
-    stored = stored_state(store, exclude_commit=commit)
-    res = ing.ingest_resources(stored, feed)
-    mail = ing.ingest_mailboxes(stored, feed)
-    db = ing.ingest_databases(stored, feed)
-    site = ing.ingest_sites(stored, feed, probes, pages)
+    bounds = ing.feed_time_bounds(feed)
+    stored = stored_state(store, exclude_commit=commit, ts_range=bounds)
+    res = ing.ingest_resources(stored, feed, bounds)
+    mail = ing.ingest_mailboxes(stored, feed, bounds)
+    db = ing.ingest_databases(stored, feed, bounds)
+    site = ing.ingest_sites(stored, feed, probes, pages, bounds)
     new_accounts = res["accounts"].join(stored.accounts.select("account_id"), "account_id", "left_anti")
     new_services = None
     for part in (res, mail, db, site):
@@ -93,6 +99,8 @@ def ingest_batch(store: TableStore, feed: DataFrame, probes: DataFrame, pages: D
     store.append("resource_reports", res["report"], commit)
     store.append("site_reports", site["report"], commit)
     alarms = store.read("alarms")
+    # Alarm state continues from every stored sample's outcome, so it reads the alarms
+    # table, not the day-limited samples.
     actions = al.continue_alarms(alarms, res["resource_samples"])
     store.replace_once("alarms", al.next_alarm_table(alarms, actions), commit)
 

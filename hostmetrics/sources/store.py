@@ -9,6 +9,8 @@ Layout: ``<root>/<table>/v=<version>/commit=<id>/part-*.parquet``.
   it ready; readers use the newest ready version, so the data being read is
   never overwritten and old versions stay available for inspection.
 
+* Sample tables are partitioned by UTC day (``day=YYYY-MM-DD`` inside each
+  commit), so a read restricted to a time range prunes whole days.
 * A store may sit on a read-only base folder of tables (``base_dir``): a
   table's first version is then layered on the base table instead of copying
   it, and reads return base rows plus the store's commits until a rewrite
@@ -22,14 +24,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
+from hostmetrics.functions.times import utc, utc_date
 from hostmetrics.sources.tables import SCHEMAS, read_table, table_path
 
 READY = "_READY"
 LAYERED = "_LAYERED"
 COMMIT = "commit"
 BASE_COMMIT = "base"
+DAY = "day"
+# Tables written with a day partition (their time column is ``ts``).
+DAY_PARTITIONED = {"resource_samples", "size_samples", "status_samples"}
 
 
 class TableStore:
@@ -95,30 +101,57 @@ class TableStore:
         return bool(self._fs().exists(self._path(name, f"v={version:06d}", LAYERED)))
 
     def _base(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.base_dir, name).withColumn(COMMIT, F.lit(BASE_COMMIT))
+        base = read_table(self.spark, self.base_dir, name).withColumn(COMMIT, F.lit(BASE_COMMIT))
+        return base.withColumn(DAY, utc_date("ts")) if name in DAY_PARTITIONED else base
+
+    def _stored_schema(self, name: str) -> StructType:
+        fields = list(self.schemas[name].fields) + [StructField(COMMIT, StringType(), True)]
+        if name in DAY_PARTITIONED:
+            fields.append(StructField(DAY, DateType(), True))
+        return StructType(fields)
+
+    def _write(self, name: str, df: DataFrame, path: str) -> None:
+        out = df.select(*self.schemas[name].fieldNames())
+        if name in DAY_PARTITIONED:
+            out.withColumn(DAY, utc_date("ts")).write.mode("overwrite").partitionBy(DAY).parquet(path)
+        else:
+            out.write.mode("overwrite").parquet(path)
 
     # -- tables -----------------------------------------------------------------
     def exists(self, name: str) -> bool:
         return bool(self.versions(name)) or self._has_base(name)
 
-    def read(self, name: str, exclude_commit: str | None = None) -> DataFrame:
-        """The current version of a table (optionally without one commit's rows)."""
+    def read(
+        self, name: str, exclude_commit: str | None = None, ts_range: tuple[object, object] | None = None
+    ) -> DataFrame:
+        """The current version of a table (optionally without one commit's rows).
+
+        ``ts_range`` (inclusive instants) keeps rows in that range; on
+        day-partitioned tables it also prunes whole days before any file is read.
+        """
         df = self.commits(name)
         if exclude_commit is not None:
             df = df.where(F.col(COMMIT) != exclude_commit)
+        if ts_range is not None:
+            lo, hi = ts_range
+            if lo is None:
+                df = df.where(F.lit(False))
+            else:
+                if name in DAY_PARTITIONED:
+                    df = df.where(F.col(DAY).between(F.lit(utc(lo).date()), F.lit(utc(hi).date())))
+                df = df.where(F.col("ts").between(F.lit(lo), F.lit(hi)))
         return df.select(*self.schemas[name].fieldNames())
 
     def commits(self, name: str) -> DataFrame:
         """Rows of the current version with the commit that wrote them ('base' for base rows)."""
         version = self._current(name)
-        schema = self.schemas[name]
-        with_commit = StructType(list(schema.fields) + [StructField(COMMIT, StringType(), True)])
+        stored = self._stored_schema(name)
         if version is None:
             if self._has_base(name):
                 return self._base(name)
-            return self.spark.createDataFrame([], with_commit)
+            return self.spark.createDataFrame([], stored)
         path = self._version_dir(name, version)
-        df = self.spark.read.schema(with_commit).option("basePath", path).parquet(path)
+        df = self.spark.read.schema(stored).option("basePath", path).parquet(path)
         if self._layered(name, version):
             df = self._base(name).unionByName(df)
         return df
@@ -126,15 +159,12 @@ class TableStore:
     def append(self, name: str, df: DataFrame, commit: str) -> None:
         """Write ``df`` as commit ``commit``; writing the same commit again replaces it."""
         version = self._current(name, create=True)
-        cols = self.schemas[name].fieldNames()
-        out = f"{self._version_dir(name, version)}/{COMMIT}={commit}"
-        df.select(*cols).write.mode("overwrite").parquet(out)
+        self._write(name, df, f"{self._version_dir(name, version)}/{COMMIT}={commit}")
 
     def replace(self, name: str, df: DataFrame, commit: str = "rewrite") -> int:
         """Write ``df`` as a new version of the table and make it current."""
         version = (self._current(name) or 0) + 1
-        cols = self.schemas[name].fieldNames()
-        df.select(*cols).write.mode("overwrite").parquet(f"{self._version_dir(name, version)}/{COMMIT}={commit}")
+        self._write(name, df, f"{self._version_dir(name, version)}/{COMMIT}={commit}")
         self._mark_ready(name, version)
         return version
 

@@ -63,3 +63,20 @@ def test_latest_usage_stream_matches_batch(spark, data_root):
     owners = accounts.select("account_id", F.lower("login").alias("lk"), "server")
     want = every.join(owners, "account_id").groupBy("lk", "server").agg(F.max("ts").alias("ts"))
     assert sorted(streamed.collect()) == sorted(want.collect())
+
+
+def test_store_prunes_days(spark, data_root):
+    """Sample tables are written per day and a time-range read only lists matching days."""
+    from datetime import datetime, timezone
+
+    d = f"{data_root}/sf0.001"
+    work = tempfile.mkdtemp(prefix="hm-test-")
+    store = open_store(spark, os.path.join(work, "store"))
+    store.seed(d, ["size_samples"])
+    assert any(name.startswith("day=") for name in os.listdir(os.path.join(work, "store", "size_samples", "v=000001", "commit=seed")))
+    lo, hi = datetime(2026, 12, 30, tzinfo=timezone.utc), datetime(2026, 12, 31, 12, tzinfo=timezone.utc)
+    part = store.read("size_samples", ts_range=(lo, hi))
+    plan = part._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(day" in plan
+    want = read_table(spark, d, "size_samples").where(F.col("ts").between(lo, hi)).count()
+    assert part.count() == want
