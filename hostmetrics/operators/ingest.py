@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostmetrics.operators.fingerprint import detect_html_technologies, detect_header_technologies
+from hostmetrics.functions.times import utc_date
 from hostmetrics.sources import feeds as fd
 from hostmetrics.sources.tables import RESOURCE_MEASURE_NAMES
 
@@ -181,13 +182,25 @@ def time_bounds(units: DataFrame) -> tuple[object, object]:
 
 def feed_time_bounds(feed: DataFrame) -> tuple[object, object]:
     """Oldest and newest sample time any accepted unit of the feed carries (one aggregate)."""
+    lo, hi, _ = feed_time_span(feed)
+    return lo, hi
+
+
+def feed_time_span(feed: DataFrame) -> tuple[object, object, list]:
+    """Oldest and newest sample time of the feed's accepted units, and their distinct UTC days.
+
+    One aggregate; the day list is bounded by the calendar span of the batch.
+    """
     times = (
         resource_units(feed).select("ts")
         .unionByName(mailbox_units(feed).select("ts"))
         .unionByName(database_units(feed).select("ts"))
         .unionByName(site_units(feed).select("ts"))
     )
-    return time_bounds(times)
+    row = times.agg(
+        F.min("ts").alias("lo"), F.max("ts").alias("hi"), F.collect_set(utc_date("ts")).alias("days")
+    ).first()
+    return row.lo, row.hi, sorted(row.days or [])
 
 
 def within(df: DataFrame, bounds: tuple[object, object] | None) -> DataFrame:

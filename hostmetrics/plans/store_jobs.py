@@ -53,13 +53,17 @@ def open_store(spark: SparkSession, root: str, base_dir: str | None = None) -> T
 
 
 def stored_state(
-    store: TableStore, exclude_commit: str | None = None, ts_range: tuple[object, object] | None = None
+    store: TableStore,
+    exclude_commit: str | None = None,
+    ts_range: tuple[object, object] | None = None,
+    days: list | None = None,
 ) -> ing.Stored:
-    """Stored tables for ingestion; sample tables limited to ``ts_range`` (pruned by day) when given."""
+    """Stored tables for ingestion; sample tables limited to ``ts_range`` and ``days`` (pruned by day) when given."""
 
     def r(name: str) -> DataFrame:
-        rng = ts_range if name in DAY_PARTITIONED else None
-        return store.read(name, exclude_commit, rng)
+        if name in DAY_PARTITIONED:
+            return store.read(name, exclude_commit, ts_range, days)
+        return store.read(name, exclude_commit)
 
     return ing.Stored(
         accounts=r("accounts"), services=r("services"), technologies=r("technologies"),
@@ -75,8 +79,9 @@ def ingest_batch(store: TableStore, feed: DataFrame, probes: DataFrame, pages: D
     as this commit, so rerunning a failed batch with the same id gives the
     same store as running it once.
     """
-    bounds = ing.feed_time_bounds(feed)
-    stored = stored_state(store, exclude_commit=commit, ts_range=bounds)
+    lo, hi, days = ing.feed_time_span(feed)
+    bounds = (lo, hi)
+    stored = stored_state(store, exclude_commit=commit, ts_range=bounds, days=days)
     res = ing.ingest_resources(stored, feed, bounds)
     mail = ing.ingest_mailboxes(stored, feed, bounds)
     db = ing.ingest_databases(stored, feed, bounds)

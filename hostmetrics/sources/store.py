@@ -122,12 +122,17 @@ class TableStore:
         return bool(self.versions(name)) or self._has_base(name)
 
     def read(
-        self, name: str, exclude_commit: str | None = None, ts_range: tuple[object, object] | None = None
+        self,
+        name: str,
+        exclude_commit: str | None = None,
+        ts_range: tuple[object, object] | None = None,
+        days: list | None = None,
     ) -> DataFrame:
         """The current version of a table (optionally without one commit's rows).
 
         ``ts_range`` (inclusive instants) keeps rows in that range; on
-        day-partitioned tables it also prunes whole days before any file is read.
+        day-partitioned tables it also prunes whole days before any file is
+        read, and ``days`` narrows that to the listed UTC dates.
         """
         df = self.commits(name)
         if exclude_commit is not None:
@@ -140,6 +145,8 @@ class TableStore:
                 if name in DAY_PARTITIONED:
                     df = df.where(F.col(DAY).between(F.lit(utc(lo).date()), F.lit(utc(hi).date())))
                 df = df.where(F.col("ts").between(F.lit(lo), F.lit(hi)))
+        if days is not None and name in DAY_PARTITIONED:
+            df = df.where(F.col(DAY).isin(list(days)))
         return df.select(*self.schemas[name].fieldNames())
 
     def commits(self, name: str) -> DataFrame:

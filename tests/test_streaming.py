@@ -80,3 +80,6 @@ def test_store_prunes_days(spark, data_root):
     assert "PartitionFilters: [isnotnull(day" in plan
     want = read_table(spark, d, "size_samples").where(F.col("ts").between(lo, hi)).count()
     assert part.count() == want
+    one_day = store.read("size_samples", ts_range=(lo, hi), days=[lo.date()])
+    assert one_day.count() == read_table(spark, d, "size_samples").where(
+        F.col("ts").between(lo, datetime(2026, 12, 30, 23, 59, 59, tzinfo=timezone.utc))).count()
