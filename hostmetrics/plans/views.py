@@ -252,6 +252,23 @@ def compact_number_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+COMPACT_NUMBER_LABELS_SQL = """
+WITH u AS (
+  SELECT r.* FROM resource_samples r
+  JOIN (SELECT account_id, max(ts) AS ts FROM resource_samples GROUP BY account_id) m
+    ON r.account_id = m.account_id AND r.ts = m.ts
+  WHERE r.account_id IN (SELECT account_id FROM accounts))
+SELECT account_id,
+  regexp_replace(CAST(CAST(round(CAST(cpu_pct AS DECIMAL(38,10)), 2) AS DECIMAL(38,2)) AS VARCHAR), '\\.00$', '') AS cpu_label,
+  regexp_replace(CAST(CAST(round(CAST(ram_pct AS DECIMAL(38,10)), 2) AS DECIMAL(38,2)) AS VARCHAR), '\\.00$', '') AS ram_label,
+  regexp_replace(CAST(CAST(round(CAST(disk_pct AS DECIMAL(38,10)), 2) AS DECIMAL(38,2)) AS VARCHAR), '\\.00$', '') AS disk_label,
+  regexp_replace(CAST(CAST(round(CAST(CASE WHEN process_limit <> 0
+      THEN CAST(processes AS DOUBLE) / CAST(process_limit AS DOUBLE) * 100.0 END AS DECIMAL(38,10)), 2)
+      AS DECIMAL(38,2)) AS VARCHAR), '\\.00$', '') AS processes_label
+FROM u
+"""
+
+
 def dashboard_usage_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Home dashboard: per account and resource, display labels and traffic-light band."""
     u = _usage(Tables(spark, data_dir))

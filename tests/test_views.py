@@ -119,3 +119,9 @@ def test_format_ts(spark):
     df = spark.createDataFrame([(datetime(2026, 12, 31, 23, 59, 7, tzinfo=UTC),)], "ts timestamp")
     r = df.select(format_ts("ts").alias("a"), format_ts("ts", "date").alias("b"), format_ts("ts", "minute").alias("c")).first()
     assert (r.a, r.b, r.c) == ("2026-12-31 23:59:07", "2026-12-31", "2026-12-31 23:59")
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_compact_labels_match_sql(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    assert_same(v.compact_number_labels(spark, d), d, v.COMPACT_NUMBER_LABELS_SQL)
