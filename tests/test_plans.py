@@ -25,3 +25,17 @@ def test_plan_is_jvm_only_and_partitioned(spark, sf001, job):
     for i, line in enumerate(lines):
         if "Exchange SinglePartition" in line:
             assert "Aggregate" in lines[i + 1], lines[i + 1]
+
+
+@pytest.mark.parametrize("job", [history.status_history, alarms.alarm_episodes, feeds.ingest_resource_reports,
+                                 views.resource_history_page], ids=lambda j: j.__name__)
+def test_results_do_not_depend_on_partitioning(spark, sf001, job):
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.shuffle.partitions", "1")
+        one = sorted(map(tuple, job(spark, sf001).collect()), key=repr)
+        spark.conf.set("spark.sql.shuffle.partitions", "13")
+        many = sorted(map(tuple, job(spark, sf001).collect()), key=repr)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert one == many
