@@ -101,13 +101,19 @@ def ingest_batch(store: TableStore, feed: DataFrame, probes: DataFrame, pages: D
     store.append("status_samples", site["status_samples"], commit)
     store.append("service_technologies", site["service_technologies"], commit)
     store.append("feed_rejects", fd.feed_rejects(feed), commit)
+    shared_work_dir(store.spark)
     store.append("resource_reports", res["report"], commit)
     store.append("site_reports", site["report"], commit)
     alarms = store.read("alarms")
     # Alarm state continues from every stored sample's outcome, so it reads the alarms
     # table, not the day-limited samples.
-    actions = al.continue_alarms(alarms, res["resource_samples"])
+    actions = al.continue_alarms(alarms, res["resource_samples"]).checkpoint(eager=True)
     store.replace_once("alarms", al.next_alarm_table(alarms, actions), commit)
+    openings = actions.where(F.col("action") == "open").select(
+        "account_id", "alarm_type", F.col("at").alias("opened_at"), F.lit(None).cast("timestamp").alias("closed_at")
+    )
+    messages = al.alarm_notifications(openings, res["resource_samples"], res["accounts"])
+    store.append("outbox", messages.select("text"), commit)
 
 
 def rows_added(store: TableStore, commit_prefix: str, tables: list[str] = INGESTED_TABLES) -> DataFrame:

@@ -83,3 +83,27 @@ def test_store_prunes_days(spark, data_root):
     one_day = store.read("size_samples", ts_range=(lo, hi), days=[lo.date()])
     assert one_day.count() == read_table(spark, d, "size_samples").where(
         F.col("ts").between(lo, datetime(2026, 12, 30, 23, 59, 59, tzinfo=timezone.utc))).count()
+
+
+def test_ingest_writes_alarm_state_and_messages(spark):
+    """A made-up breaching report opens an alarm, writes one message, and a replay adds none."""
+    from datetime import datetime, timezone
+
+    work = tempfile.mkdtemp(prefix="hm-test-")
+    store = open_store(spark, os.path.join(work, "store"))
+    store.append("accounts", spark.createDataFrame([], "account_id long, login string, server string"), "seed")
+    body = ('{"nick":"abc","panel":"h01.panelhost.example","dane":{"data_i_czas":"2026-12-31 10:00:00",'
+            '"zuzycie_cpu_procent":95.5,"zuzycie_ramu_mb":100,"limit_ramu_mb":200,"zuzycie_ramu_procent":50,'
+            '"zuzycie_dysku_mb":1,"limit_dysku_mb":10,"zuzycie_dysku_procent":10,"zuzycie_procesow":1,'
+            '"limit_procesow":50}}')
+    feed = spark.createDataFrame([(1, datetime(2026, 12, 31, 10, 0, 5, tzinfo=timezone.utc), "/api/zasoby/post", body)],
+                                 "seq long, received_at timestamp, route string, payload string")
+    probes = spark.createDataFrame([], "seq long, item int, domain string, alive boolean, time_ms double, output string")
+    pages = spark.createDataFrame([], "seq long, item int, domain string, http_status int, server string, x_powered_by string, html string")
+    ingest_batch(store, feed, probes, pages, "b1")
+    alarms = store.read("alarms").collect()
+    assert [(a.alarm_type, a.active) for a in alarms] == [("cpu", True)]
+    texts = [r.text for r in store.read("outbox").collect()]
+    assert texts == ["Wysokie użycie CPU\nSerwer: h01.panelhost.example\nLogin: abc\nCPU: 95.50%"]
+    ingest_batch(store, feed, probes, pages, "b2")
+    assert store.read("outbox").count() == 1 and store.read("alarms").count() == 1
