@@ -7,10 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostmetrics.llm import byte_bpe, packing, personal_data, quality, simhash, token_files
+from hostmetrics.llm import byte_bpe, embedding_dedup, licenses, main_text, packing, personal_data, quality, simhash, token_files, url_filter
 from hostmetrics.llm.packed_ids import with_list_crc32
 from hostmetrics.llm.tables import new_folder, read
 
+#: Sites whose pages are allowed or blocked: verdict, host, beginning of the path.
+URL_RULES = [
+    ("allow", "org", "/"),
+    ("block", "example.org", "/es/"),
+    ("block", "example.org", "/en/1"),
+    ("allow", "com", "/fr/"),
+    ("block", "com", "/de/"),
+]
+
 
 def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
@@ -62,3 +71,24 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures, score and verdict of the quality rules for every document."""
     docs = read(spark, data_dir, "documents")
     return quality.assess(docs, quality.fit(docs, read(spark, data_dir, "labels")))
+
+
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Near-duplicate group of every embedding: equal label and cosine of at least 0.98."""
+    return embedding_dedup.near_duplicates(read(spark, data_dir, "embeddings"), similarity=0.98)
+
+
+def license_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licences that each document states or contains."""
+    return licenses.scan_licenses(read(spark, data_dir, "documents"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Host, path, deciding rule and verdict for the URL of every page."""
+    rules = spark.createDataFrame(URL_RULES, "verdict string, host string, path string")
+    return url_filter.judge_urls(read(spark, data_dir, "pages"), rules)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page."""
+    return main_text.extract_main_text(read(spark, data_dir, "pages"))
