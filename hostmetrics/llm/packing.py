@@ -24,6 +24,8 @@ from hostmetrics.llm.wordcache import word_encoder
 
 #: Pieces that one lane packs in one step.
 LANE_PIECES = 4096
+#: Pieces up to which their places go to every executor; more are joined by shuffling.
+BROADCAST_ROWS = 500_000
 
 
 def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, max_tokens: int) -> DataFrame:
@@ -82,11 +84,9 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
 def pack(pieces: DataFrame, max_tokens: int, lane_pieces: int = LANE_PIECES) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces with a ``length`` from 1 to ``max_tokens``.
 
-    All other columns are kept, so pass narrow rows.  Within a sequence the pieces lie from offset 0 on without
-    gaps.  An empty table gives an empty result.
+    All other columns are kept; only the lengths are dealt over the lanes.  Within a sequence the pieces lie from
+    offset 0 on without gaps.  An empty table gives an empty result.
     """
-    columns = pieces.columns
-    schema = pieces.schema.add("sequence_id", "long").add("offset", "long").add("settled", "boolean")
 
     def lane_packer(step: int, last: bool):
         def pack_lane(table: pa.Table) -> pa.Table:
@@ -94,23 +94,25 @@ def pack(pieces: DataFrame, max_tokens: int, lane_pieces: int = LANE_PIECES) ->
             sequence, offset, gaps = best_fit(table.column("length").to_numpy(), max_tokens)
             settled = np.ones(len(sequence), bool) if last else (2 * gaps <= max_tokens)[sequence]
             number = (step << 56) + (lane << 24) + sequence
-            return table.select(columns).append_column("sequence_id", pa.array(number)).append_column("offset", pa.array(offset)).append_column("settled", pa.array(settled))
+            added = {"sequence_id": number, "offset": offset, "settled": settled}
+            return pa.table({"row": table.column("row"), "length": table.column("length"), **added})
 
         return pack_lane
 
-    left, done, step = saved(pieces), [], 0
-    lanes = max(1, math.ceil(left.count() / lane_pieces))
+    stored = saved(pieces.withColumn("row", F.monotonically_increasing_id()))
+    left, places, step = stored.select("row", "length"), None, 0
+    total = left.count()
+    lanes = max(1, math.ceil(total / lane_pieces))
     while True:
-        dealt = left.withColumn("lane", F.pmod(F.xxhash64(*[c for c in columns if c != "ids"], F.lit(step)), F.lit(lanes)))
-        packed_step = saved(dealt.groupBy("lane").applyInArrow(lane_packer(step, lanes == 1), schema))
-        done.append(packed_step.where("settled"))
+        dealt = left.withColumn("lane", F.pmod(F.xxhash64("row", F.lit(step)), F.lit(lanes)))
+        schema = "row long, length long, sequence_id long, offset long, settled boolean"
+        placed = saved(dealt.groupBy("lane").applyInArrow(lane_packer(step, lanes == 1), schema))
+        settled = placed.where("settled").select("row", "sequence_id", "offset")
+        places = places.unionAll(settled) if places else settled
         if lanes == 1:
             break
-        left, lanes, step = packed_step.where("not settled").select(*columns), math.ceil(lanes / 256), step + 1
-    result = done[0]
-    for more in done[1:]:
-        result = result.unionAll(more)
-    return result.drop("settled")
+        left, lanes, step = placed.where("not settled").select("row", "length"), math.ceil(lanes / 256), step + 1
+    return stored.join(F.broadcast(places) if total <= BROADCAST_ROWS else places, "row").drop("row")
 
 
 def build_sequences(packed_pieces: DataFrame) -> DataFrame:

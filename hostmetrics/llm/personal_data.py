@@ -134,7 +134,7 @@ def pattern_links(docs: DataFrame) -> DataFrame:
     """``pattern``, ``value`` (a hash), ``seed`` and ``n``, the places where the value stands behind the pattern."""
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole)):
             found: Counter[tuple[str, int, bool]] = Counter()
             for text in batch.column("text").to_pylist():
                 if not text or not re.search("[0-9@]", text):
@@ -162,7 +162,7 @@ def count_occurrences(docs: DataFrame, patterns: list[str]) -> DataFrame:
             searcher.add_word(pattern, number)
         searcher.make_automaton()
         found: Counter[int] = Counter()
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole)):
             for text in batch.column("text").to_pylist():
                 if text:
                     found.update(number for _, number in searcher.iter(text.lower()))

@@ -109,7 +109,7 @@ def fit(docs: DataFrame, labels: DataFrame) -> QualityModel:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         raw, target = np.zeros(1 << BUCKET_BITS, np.int64), np.zeros(1 << BUCKET_BITS, np.int64)
-        for batch in batches:
+        for batch in (part for whole in batches for part in text_slices(whole)):
             for text, held_out in zip(batch.column("text").to_pylist(), batch.column("held_out").to_pylist()):
                 found = np.bincount(gram_buckets(word_hashes((text or "").encode())[1]), minlength=len(raw))
                 raw += found

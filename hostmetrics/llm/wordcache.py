@@ -3,7 +3,8 @@
 A tokenizer of this kind first cuts a text into pieces and then encodes every
 piece on its own.  No piece ever spans the point between a non-space and a
 following white-space character, so the text may be cut there beforehand: the
-words then repeat across the corpus, and only new ones go through the tokenizer.
+words then repeat across the corpus, and only new ones go through the tokenizer.  Nor does a piece span the point
+between a letter and a punctuation sign, so a word with such an ending takes the ids of the word and of the ending.
 """
 
 from __future__ import annotations
@@ -19,6 +20,9 @@ from hostmetrics.llm.batches import take_ranges
 
 #: White space outside ASCII blank, tab, line feed, form feed and return (and the mark used for cutting).
 ODD_SPACE = "[\\x00\\x0b\\x1c-\\x1f\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]"
+ENDINGS = ".,;:!?"
+#: Anything but single blanks and line feeds between words.
+WIDE_SPACE = "[\\t\\f\\r]|[ \\n][ \\n]|[ \\n]$"
 WORD_END = "([^ \\t\\n\\f\\r])([ \\t\\n\\f\\r])"
 
 
@@ -31,6 +35,8 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        normalizer = self.tokenizer.normalizer
+        self.ignores_case = normalizer is not None and normalizer.normalize_str("A") == "a"
         self.max_words = max_words
         self._forget()
 
@@ -46,18 +52,33 @@ class WordEncoder:
         lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
         return np.fromiter((i for e in encoded for i in e), np.uint32, int(lengths.sum())), lengths
 
+    def _remember(self, words: list[str], ids: np.ndarray, lengths: np.ndarray) -> None:
+        self.index.update(zip(words, range(len(self.index), len(self.index) + len(words))))
+        self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
+        self.lengths = np.concatenate([self.lengths, lengths])
+        self.ids = np.concatenate([self.ids, ids])
+
     def _known(self, words: list[str]) -> np.ndarray:
-        """Positions of the words in the memory, after encoding those that are new."""
+        """Positions of distinct words in the memory, after encoding those that are new."""
         if len(self.index) > self.max_words:
             self._forget()
         index = self.index
-        new = [w for w in words if w not in index]
-        if new:
-            ids, lengths = self._direct(new)
-            index.update(zip(new, range(len(index), len(index) + len(new))))
-            self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(lengths) - lengths])
-            self.lengths = np.concatenate([self.lengths, lengths])
-            self.ids = np.concatenate([self.ids, ids])
+        composed, parts, single = [], [], {}
+        for word in words:
+            if word not in index:
+                stem = word.rstrip(ENDINGS)
+                if len(stem) < len(word) and stem[-1:].isalpha():
+                    composed.append(word)
+                    parts += (stem, word[len(stem) :])
+                else:
+                    single[word] = None
+        single.update((part, None) for part in parts if part not in index)
+        if single:
+            self._remember(list(single), *self._direct(list(single)))
+        if composed:
+            at = np.fromiter(map(index.__getitem__, parts), np.int64, len(parts))
+            lengths = self.lengths[at]
+            self._remember(composed, take_ranges(self.ids, self.starts[at], lengths), lengths.reshape(-1, 2).sum(1))
         return np.fromiter(map(index.__getitem__, words), np.int64, len(words))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -65,7 +86,13 @@ class WordEncoder:
         texts = pc.fill_null(texts.cast(pa.large_string()), "")
         odd = pc.match_substring_regex(texts, ODD_SPACE)
         plain = pc.if_else(odd, "", texts)
-        words = pc.split_pattern(pc.replace_substring_regex(plain, WORD_END, "\\1\x00\\2"), "\x00")
+        if self.ignores_case:
+            plain = pc.ascii_lower(plain)  # fewer distinct words
+        if pc.any(pc.match_substring_regex(plain, WIDE_SPACE)).as_py():
+            marked = pc.replace_substring_regex(plain, WORD_END, "\\1\x00\\2")
+        else:
+            marked = pc.replace_substring(pc.replace_substring(plain, " ", "\x00 "), "\n", "\x00\n")
+        words = pc.split_pattern(marked, "\x00")
         offsets = words.offsets.to_numpy()
         coded = words.flatten().dictionary_encode()
         at = self._known(coded.dictionary.to_pylist())[coded.indices.to_numpy()]
@@ -77,6 +104,8 @@ class WordEncoder:
             own, own_counts = self._direct(texts.take(pa.array(rows)).to_pylist())
             ids = np.insert(ids, np.repeat((np.cumsum(counts) - counts)[rows], own_counts), own)
             counts[rows] = own_counts
+        del words, coded, at
+        pa.default_memory_pool().release_unused()
         return ids, counts
 
 
