@@ -97,15 +97,19 @@ def fractional_days(later: Column, earlier: Column) -> Column:
     return micros.cast("double") / F.lit(DAY * 1_000_000.0)
 
 
+#: Days from the first to the last date that a timestamp can show.
+MAX_DAYS = 3_652_058
+
+
 def plus_days(c: Column, days: Column) -> Column:
     """Add a whole number of days; NULL when the result leaves year 1..9999."""
-    s = seconds(c) + days.cast("long") * DAY
+    s = seconds(c) + F.when(days.between(-MAX_DAYS, MAX_DAYS), days.cast("long") * DAY)
     return F.when((s >= -62135596800) & (s <= 253402300799), from_seconds(s))
 
 
 # Text times in reports: "yyyy-MM-dd HH:mm:ss" or ISO-8601 with an optional
-# fraction and a trailing Z.  Both are read as UTC; the fraction is dropped.
-REPORT_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[ T](\d{2}):(\d{2}):(\d{2})(\.\d+)?Z?$"
+# fraction and a trailing Z, which only the form with T has.  Both are read as UTC; the fraction is dropped.
+REPORT_TIME_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})(?:T| (?!.*Z))(\d{2}):(\d{2}):([0-5]\d)(\.\d+)?Z?\z"
 
 
 def parse_report_time(text: Column) -> Column:

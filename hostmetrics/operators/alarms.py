@@ -16,7 +16,7 @@ PAIR = ["account_id", "alarm_type"]
 def breach_conditions() -> list[tuple[str, Column]]:
     """(type, condition) per alarm type.  Percentages breach at 90.00; processes
     at 90% of a positive limit.  A NULL operand is no breach."""
-    procs = (F.col("process_limit") > 0) & (F.col("processes") * F.lit(10) >= F.col("process_limit") * F.lit(9))
+    procs = (F.col("process_limit") > 0) & (F.col("processes").cast("long") * 10 >= F.col("process_limit").cast("long") * 9)
     return [
         ("cpu", F.col("cpu_pct") >= F.lit(90)),
         ("ram", F.col("ram_pct") >= F.lit(90)),

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -176,14 +177,13 @@ def service_units(feed: DataFrame) -> DataFrame:
 
 def time_bounds(units: DataFrame) -> tuple[object, object]:
     """Oldest and newest ``ts`` of a batch (two scalars brought to the driver)."""
-    row = units.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")).first()
-    return row.lo, row.hi
+    row = units.agg(F.unix_micros(F.min("ts")).alias("lo"), F.unix_micros(F.max("ts")).alias("hi")).first()
+    return _instant(row.lo), _instant(row.hi)
 
 
-def feed_time_bounds(feed: DataFrame) -> tuple[object, object]:
-    """Oldest and newest sample time any accepted unit of the feed carries (one aggregate)."""
-    lo, hi, _ = feed_time_span(feed)
-    return lo, hi
+def _instant(micros: int | None) -> datetime | None:
+    """An aware time, which means the same whatever time zone the driver's machine has."""
+    return None if micros is None else datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=micros)
 
 
 def feed_time_span(feed: DataFrame) -> tuple[object, object, list]:
@@ -198,9 +198,9 @@ def feed_time_span(feed: DataFrame) -> tuple[object, object, list]:
         .unionByName(site_units(feed).select("ts"))
     )
     row = times.agg(
-        F.min("ts").alias("lo"), F.max("ts").alias("hi"), F.collect_set(utc_date("ts")).alias("days")
+        F.unix_micros(F.min("ts")).alias("lo"), F.unix_micros(F.max("ts")).alias("hi"), F.collect_set(utc_date("ts")).alias("days")
     ).first()
-    return row.lo, row.hi, sorted(row.days or [])
+    return _instant(row.lo), _instant(row.hi), sorted(row.days or [])
 
 
 def within(df: DataFrame, bounds: tuple[object, object] | None) -> DataFrame:
@@ -271,7 +271,7 @@ def _plain(kind: str, units: DataFrame, name: Column, engine: Column | None = No
 def ingest_resources(stored: Stored, feed: DataFrame, bounds: tuple[object, object] | None = None) -> dict[str, DataFrame]:
     """Accepted resource reports: new usage rows, server services and their size samples.
 
-    ``bounds`` (from ``feed_time_bounds``) saves computing the batch's time range again.
+    ``bounds`` (from ``feed_time_span``) saves computing the batch's time range again.
     """
     accounts = accounts_after(stored, feed)
     directory = account_directory(accounts)
@@ -374,5 +374,6 @@ def ingest_sites(
 
 
 def append_new_resource_samples(stored: Stored, feed: DataFrame) -> DataFrame:
-    """The whole resource table after appending the batch: stored rows plus first-wins new keys."""
-    return stored.resource_samples.unionByName(ingest_resources(stored, feed)["resource_samples"])
+    """The whole resource table after appending the batch: stored rows plus first-wins new keys of stored accounts."""
+    new = ingest_resources(stored, feed)["resource_samples"].join(stored.accounts.select("account_id"), "account_id", "left_semi")
+    return stored.resource_samples.unionByName(new.select(stored.resource_samples.columns))

@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostmetrics.functions.times import DAY, fractional_days, seconds, ts_lit, utc
+from hostmetrics.functions.times import fractional_days, plus_days, ts_lit, utc
 from hostmetrics.operators.dimensions import technology_list
 from hostmetrics.operators.latest import latest_per_key
 from hostmetrics.operators.timeseries import downsample_by_age
@@ -173,6 +173,6 @@ def store_report(
     full_at = (
         F.when(F.col("growth_per_day") <= 0, F.lit(None).cast("timestamp"))
         .when(F.col("size_mb") >= limit, F.col("ts"))
-        .when(days <= 3_000_000, F.timestamp_seconds(seconds("ts") + days * F.lit(DAY)))
+        .otherwise(plus_days(F.col("ts"), days))
     )
     return agg.select("size_mb", "ts", "growth_per_day", full_at.alias("full_at"))

@@ -104,16 +104,23 @@ def ingest_batch(store: TableStore, feed: DataFrame, probes: DataFrame, pages: D
     shared_work_dir(store.spark)
     store.append("resource_reports", res["report"], commit)
     store.append("site_reports", site["report"], commit)
+    if store.written_by("alarms", commit):
+        return  # a retry: the outbox was written before the alarms
     alarms = store.read("alarms")
     # Alarm state continues from every stored sample's outcome, so it reads the alarms
     # table, not the day-limited samples.
-    actions = al.continue_alarms(alarms, res["resource_samples"]).checkpoint(eager=True)
-    store.replace_once("alarms", al.next_alarm_table(alarms, actions), commit)
+    # Samples older than an account's last opening or closing came late and change nothing.
+    last_event = F.max(F.greatest("opened_at", "closed_at")).alias("last_event")
+    known = alarms.groupBy("account_id").agg(last_event)
+    late = F.coalesce(F.col("ts") < F.col("last_event"), F.lit(False))
+    in_order = res["resource_samples"].join(known, "account_id", "left").where(~late).drop("last_event")
+    actions = al.continue_alarms(alarms, in_order).checkpoint(eager=True)
     openings = actions.where(F.col("action") == "open").select(
         "account_id", "alarm_type", F.col("at").alias("opened_at"), F.lit(None).cast("timestamp").alias("closed_at")
     )
     messages = al.alarm_notifications(openings, res["resource_samples"], res["accounts"])
     store.append("outbox", messages.select("text"), commit)
+    store.replace("alarms", al.next_alarm_table(alarms, actions), commit)
 
 
 def rows_added(store: TableStore, commit_prefix: str, tables: list[str] = INGESTED_TABLES) -> DataFrame:

@@ -24,8 +24,8 @@ from hostmetrics.operators.alarms import breach_conditions, notification_text
 from hostmetrics.operators.ingest import account_directory
 from hostmetrics.session import shared_work_dir
 from hostmetrics.sources import feeds as fd
-from hostmetrics.sources.tables import read_table
-from hostmetrics.streaming.ingest import feed_stream
+from hostmetrics.sources.tables import read_table, stream_source
+from hostmetrics.streaming.ingest import FILES_PER_BATCH, feed_stream
 
 READING = ["cpu_pct", "ram_mb", "ram_pct", "disk_mb", "disk_pct", "processes", "process_limit"]
 EVENT_SCHEMA = (
@@ -88,7 +88,7 @@ def fd_measures() -> list[str]:
 def run_alarm_stream(spark: SparkSession, data_dir: str) -> str:
     """Stream the data folder's report feed through the alarm state machine; returns the output folder."""
     work = f"{shared_work_dir(spark)}/alarms-{uuid.uuid4().hex[:12]}"
-    feed = feed_stream(spark, data_dir, name_filter="feed_reports.parquet")
+    feed = feed_stream(spark, *stream_source(spark, data_dir, "feed_reports"), FILES_PER_BATCH)
     events = alarm_events(
         feed,
         read_table(spark, data_dir, "accounts"),

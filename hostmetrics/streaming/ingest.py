@@ -26,8 +26,10 @@ from hostmetrics.plans.store_jobs import (
 )
 from hostmetrics.session import shared_work_dir
 from hostmetrics.sources.store import TableStore
-from hostmetrics.sources.tables import RESOURCE_MEASURE_NAMES, SCHEMAS, read_table
+from hostmetrics.sources.tables import RESOURCE_MEASURE_NAMES, SCHEMAS, read_table, stream_source
 
+# Files of a stored feed table taken into one micro-batch: each batch reads the stored keys once.
+FILES_PER_BATCH = 1000
 STREAM_PREFIX = "stream-"
 LATEST_USAGE_SCHEMA = "login string, server string, ts timestamp, " + ", ".join(
     f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["resource_samples"].fields if f.name in RESOURCE_MEASURE_NAMES
@@ -126,7 +128,10 @@ def run_feed_stream(spark: SparkSession, data_dir: str) -> TableStore:
     """Stream the report feed of ``data_dir`` into a fresh store layered over its tables, and wait."""
     work = _workspace(spark)
     store = open_store(spark, f"{work}/store", base_dir=data_dir)
-    query = ingest_stream(spark, data_dir, store, data_dir, f"{work}/checkpoint", name_filter="feed_reports.parquet")
+    landing, name_filter = stream_source(spark, data_dir, "feed_reports")
+    query = ingest_stream(
+        spark, landing, store, data_dir, f"{work}/checkpoint", name_filter=name_filter, files_per_batch=FILES_PER_BATCH
+    )
     query.awaitTermination()
     return store
 

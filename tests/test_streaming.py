@@ -34,6 +34,10 @@ def test_stream_equals_batch_across_restarts(spark, data_root):
     once = {r.table_name: r.rows_added for r in rows_added(batch_store, "once").collect()}
     assert streamed == once
     assert once["resource_samples"] > 0
+    # A retried batch leaves its alarms and messages as they are.
+    messages, alarms = batch_store.read("outbox").count(), batch_store.read("alarms").count()
+    ingest_batch(batch_store, feed, read_table(spark, d, "probes"), read_table(spark, d, "fetched_pages"), "once")
+    assert (batch_store.read("outbox").count(), batch_store.read("alarms").count()) == (messages, alarms)
     # A replay of the whole feed adds nothing.
     ingest_batch(batch_store, feed, read_table(spark, d, "probes"), read_table(spark, d, "fetched_pages"), "again")
     again = {r.table_name: r.rows_added for r in rows_added(batch_store, "again").collect()}
