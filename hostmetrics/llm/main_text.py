@@ -46,6 +46,8 @@ SHORT_CHARS = 70
 LINK_SHARE = 0.3
 STOP_WORD_SHARE = 0.2
 SPACE = re.compile(r"\s+")
+#: A tag that the end of a page cuts off.
+CUT_TAG = re.compile(r"<[/!?a-zA-Z][^<>]*\Z")
 
 
 class _Blocks(HTMLParser):
@@ -154,7 +156,7 @@ def second_pass(labels: list[bool | None]) -> list[bool]:
 def extract_text(html: str | None) -> str:
     """Main text of a page, blocks joined by an empty line; pages with an article are judged within it."""
     parser = _Blocks()
-    parser.feed(html or "")
+    parser.feed(CUT_TAG.sub("", html or ""))
     parser.close()
     parser.end_block()
     blocks = parser.blocks
