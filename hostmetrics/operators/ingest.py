@@ -324,14 +324,18 @@ def ingest_databases(stored: Stored, feed: DataFrame, bounds: tuple[object, obje
 
 
 def site_links(stored: Stored, feed: DataFrame, pages: DataFrame, services: DataFrame, accounts: DataFrame) -> DataFrame:
-    """(service_id, technology) pairs detected on pages of known sites, before any catalog filter."""
+    """(service_id, technology) pairs detected on pages of known sites, before any catalog filter.
+
+    A site stored under several ids gets its links for each of them.
+    """
     env = fd.envelopes(feed.where(F.col("route") == fd.SITE_ROUTE)).where(
         F.col("nick").isNotNull() & F.col("panel").isNotNull()
     )
     owners = env.select("seq", F.lower("nick").alias("lk"), F.col("panel").alias("server"))
     found = detect_html_technologies(pages).unionByName(detect_header_technologies(pages))
     domains = pages.dropDuplicates(["seq", "item"]).select("seq", "item", F.lower("domain").alias("ln"))
-    sites = service_directory(services.where(F.col("kind") == "www"), accounts).select("lk", "server", "ln", "service_id")
+    keys = accounts.select("account_id", F.lower("login").alias("lk"), "server")
+    sites = services.where(F.col("kind") == "www").join(keys, "account_id").select("lk", "server", F.lower("name").alias("ln"), "service_id")
     return (
         found.join(domains, ["seq", "item"]).join(owners, "seq").join(sites, ["lk", "server", "ln"])
         .select("service_id", "technology").distinct()
@@ -373,7 +377,12 @@ def ingest_sites(
     }
 
 
+def new_resource_samples(stored: Stored, feed: DataFrame) -> DataFrame:
+    """The first sample of the batch for every account and time that is not stored yet, for stored accounts."""
+    return ingest_resources(stored, feed)["resource_samples"].join(stored.accounts.select("account_id"), "account_id", "left_semi")
+
+
 def append_new_resource_samples(stored: Stored, feed: DataFrame) -> DataFrame:
-    """The whole resource table after appending the batch: stored rows plus first-wins new keys of stored accounts."""
-    new = ingest_resources(stored, feed)["resource_samples"].join(stored.accounts.select("account_id"), "account_id", "left_semi")
+    """The whole resource table after appending the batch."""
+    new = new_resource_samples(stored, feed)
     return stored.resource_samples.unionByName(new.select(stored.resource_samples.columns))

@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from hostmetrics.functions.times import (
     AGE_TIERS,
+    DAY,
     floor_minute,
     from_seconds,
     hour_of_day,
     minus_calendar_years,
+    minus_months,
     minute_of_hour,
     seconds,
     ts_lit,
@@ -33,7 +35,16 @@ def age_tier_keep(ts: Column, as_of: datetime) -> Column:
     ignored; future rows are kept."""
     as_of = utc(as_of)
     d1, d7, d30 = (ts_lit(as_of - timedelta(days=n)) for n in (1, 7, 30))
-    y1 = ts_lit(minus_calendar_years(as_of, 1))
+    return _keep_by_tier(ts, d1, d7, d30, ts_lit(minus_calendar_years(as_of, 1)))
+
+
+def age_tier_keep_at(ts: Column, as_of: Column) -> Column:
+    """``age_tier_keep`` with the reference time in a column (whole seconds)."""
+    d1, d7, d30 = (from_seconds(seconds(as_of) - n * DAY) for n in (1, 7, 30))
+    return _keep_by_tier(ts, d1, d7, d30, minus_months(as_of, 12))
+
+
+def _keep_by_tier(ts: Column, d1: Column, d7: Column, d30: Column, y1: Column) -> Column:
     minute, hour = minute_of_hour(ts), hour_of_day(ts)
     return (
         (ts >= d1)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from hostmetrics.functions.times import fractional_days, plus_days, ts_lit, utc
 from hostmetrics.operators.dimensions import technology_list
 from hostmetrics.operators.latest import latest_per_key
-from hostmetrics.operators.timeseries import downsample_by_age
+from hostmetrics.operators.timeseries import age_tier_keep_at, downsample_by_age
 from hostmetrics.operators.trend import full_date, linear_fit, weekly_forecast, window_growth
 from hostmetrics.plans.history import REPORT_AS_OF, service_history_frame
 from hostmetrics.plans.snapshots import current_disk_limits_frame, current_sizes_frame
@@ -113,9 +113,8 @@ def resource_forecast(spark: SparkSession, data_dir: str, as_of: datetime = REPO
     return weekly_forecast(fit, ["account_id"], as_of, "disk_forecast_mb")
 
 
-def resource_summary(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
-    """Per account: 30-day disk growth, current disk limit and the day the disk fills."""
-    t = Tables(spark, data_dir)
+def resource_summary_frame(t: Tables, as_of: datetime) -> DataFrame:
+    """Growth, limit and full date per account, with ``disk_mb``, the usage that the prediction starts from."""
     kept = downsample_by_age(t.resource_samples, as_of).select("account_id", "ts", "disk_mb")
     growth = window_growth(kept, ["account_id"], "disk_mb", as_of).select("account_id", "growth_per_day")
     newest_kept = latest_per_key(kept, ["account_id"], ["ts"], ["ts", "disk_mb"])
@@ -126,6 +125,38 @@ def resource_summary(spark: SparkSession, data_dir: str, as_of: datetime = REPOR
         "growth_per_day",
         "disk_limit_mb",
         full_date(F.col("ts"), F.col("disk_mb"), F.col("disk_limit_mb"), F.col("growth_per_day")).alias("full_at"),
+        "disk_mb",
+    )
+
+
+def resource_summary(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    """Per account: 30-day disk growth, current disk limit and the day the disk fills."""
+    return resource_summary_frame(Tables(spark, data_dir), as_of).drop("disk_mb")
+
+
+def forecast_backtest(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+    """Size predicted 30 days ahead beside the size measured, for every service and each of the last 12 months.
+
+    Each cutoff is the first of a month.  The line is fitted on the thinned history before it and compared with the
+    earliest sample of the week that begins 30 days after it.  One scan serves all cutoffs.
+    """
+    as_of = utc(as_of)
+    months = [as_of.year * 12 + as_of.month - 1 - n for n in range(1, 13)]
+    cutoffs = F.array(*(ts_lit(datetime(m // 12, m % 12 + 1, 1)) for m in months))
+    rows = Tables(spark, data_dir).size_samples.withColumn("cutoff", F.explode(cutoffs))
+    days = fractional_days(F.col("ts"), F.col("cutoff"))
+    known = (days < 0) & age_tier_keep_at(F.col("ts"), F.col("cutoff"))
+    rows = rows.select("service_id", "cutoff", "ts", "size_mb", days.alias("days"), known.alias("known"))
+    rows = rows.where(F.col("known") | ((F.col("days") >= 30) & (F.col("days") < 37)))
+    x, y = F.when(F.col("known"), F.col("days")), F.col("size_mb").cast("double")
+    later = F.when(~F.col("known"), F.col("ts"))
+    fits = rows.groupBy("service_id", "cutoff").agg(
+        F.regr_count(y, x).alias("points"), F.regr_slope(y, x).alias("slope"), F.regr_intercept(y, x).alias("intercept"),
+        F.min(later).alias("actual_ts"), F.min_by("size_mb", later).alias("actual_mb"),
+    )
+    predicted = F.col("intercept") + F.col("slope") * fractional_days(F.col("actual_ts"), F.col("cutoff"))
+    return fits.where("slope is not null and actual_ts is not null").select(
+        "service_id", "cutoff", "points", "actual_ts", "actual_mb", predicted.alias("predicted_mb")
     )
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -52,6 +53,11 @@ def open_store(spark: SparkSession, root: str, base_dir: str | None = None) -> T
     return TableStore(spark, root, EXTRA_SCHEMAS, base_dir)
 
 
+def work_store(spark: SparkSession, data_dir: str) -> TableStore:
+    """A new store in the shared work folder, layered over the tables of a data folder."""
+    return open_store(spark, f"{shared_work_dir(spark)}/store-{uuid.uuid4().hex}", base_dir=data_dir)
+
+
 def stored_state(
     store: TableStore,
     exclude_commit: str | None = None,
@@ -105,7 +111,7 @@ def ingest_batch(store: TableStore, feed: DataFrame, probes: DataFrame, pages: D
     store.append("resource_reports", res["report"], commit)
     store.append("site_reports", site["report"], commit)
     if store.written_by("alarms", commit):
-        return  # a retry: the outbox was written before the alarms
+        return
     alarms = store.read("alarms")
     # Alarm state continues from every stored sample's outcome, so it reads the alarms
     # table, not the day-limited samples.
@@ -115,12 +121,22 @@ def ingest_batch(store: TableStore, feed: DataFrame, probes: DataFrame, pages: D
     late = F.coalesce(F.col("ts") < F.col("last_event"), F.lit(False))
     in_order = res["resource_samples"].join(known, "account_id", "left").where(~late).drop("last_event")
     actions = al.continue_alarms(alarms, in_order).checkpoint(eager=True)
+    apply_alarm_actions(store, actions, res["resource_samples"], res["accounts"], commit)
+
+
+def apply_alarm_actions(store: TableStore, actions: DataFrame, samples: DataFrame, accounts: DataFrame, commit: str) -> None:
+    """Write one outbox message per opening, then the alarms table with all openings and closings.
+
+    A retry with the same commit changes nothing: the outbox was written before the alarms.
+    """
+    if store.written_by("alarms", commit):
+        return
     openings = actions.where(F.col("action") == "open").select(
         "account_id", "alarm_type", F.col("at").alias("opened_at"), F.lit(None).cast("timestamp").alias("closed_at")
     )
-    messages = al.alarm_notifications(openings, res["resource_samples"], res["accounts"])
+    messages = al.alarm_notifications(openings, samples, accounts)
     store.append("outbox", messages.select("text"), commit)
-    store.replace("alarms", al.next_alarm_table(alarms, actions), commit)
+    store.replace("alarms", al.next_alarm_table(store.read("alarms"), actions), commit)
 
 
 def rows_added(store: TableStore, commit_prefix: str, tables: list[str] = INGESTED_TABLES) -> DataFrame:
@@ -142,25 +158,26 @@ def run_retention(store: TableStore, commit: str) -> DataFrame:
     from one evaluation.  A rerun with the same commit id rewrites nothing,
     and a later run removes nothing new unless newer data arrived.
     """
+    return retention_counts({name: retain_table(store, name, commit) for name in RETAINED_TABLES})
+
+
+def retain_table(store: TableStore, name: str, commit: str) -> DataFrame:
+    """Rewrite one series table without its expired rows; returns all its rows with ``keep``."""
     shared_work_dir(store.spark)
-    services = store.read("services")
-    marked = {}
-    for name in RETAINED_TABLES:
-        table = store.read(name)
-        if name == "resource_samples":
-            m = rt.mark_per_key(table, ["account_id"])
-        elif name in ("size_samples", "status_samples"):
-            m = rt.mark_per_owner(table, services)
-        elif name == "store_sizes":
-            m = rt.mark_global(table)
-        else:
-            m = rt.mark_alarms(table)
-        m = m.checkpoint(eager=True)
-        marked[name] = m
-        if not store.written_by(name, commit):
-            store.append(name + "_expired", rt.expired(m), commit)
-            store.replace(name, rt.kept(m), commit)
-    return retention_counts(marked)
+    table = store.read(name)
+    if name == "resource_samples":
+        marked = rt.mark_per_key(table, ["account_id"])
+    elif name in ("size_samples", "status_samples"):
+        marked = rt.mark_per_owner(table, store.read("services"))
+    elif name == "store_sizes":
+        marked = rt.mark_global(table)
+    else:
+        marked = rt.mark_alarms(table)
+    marked = marked.checkpoint(eager=True)
+    if not store.written_by(name, commit):
+        store.append(name + "_expired", rt.expired(marked), commit)
+        store.replace(name, rt.kept(marked), commit)
+    return marked
 
 
 def measure_footprint(spark: SparkSession, folder: str, at: datetime | None = None) -> DataFrame:

@@ -166,11 +166,17 @@ class TableStore:
     def append(self, name: str, df: DataFrame, commit: str) -> None:
         """Write ``df`` as commit ``commit``; writing the same commit again replaces it."""
         version = self._current(name, create=True)
+        if name in DAY_PARTITIONED:
+            df = df.withColumn(DAY, utc_date("ts")).hint("rebalance", F.col(DAY))  # few files a day; a large day goes to several tasks
         self._write(name, df, f"{self._version_dir(name, version)}/{COMMIT}={commit}")
 
     def replace(self, name: str, df: DataFrame, commit: str = "rewrite") -> int:
         """Write ``df`` as a new version of the table and make it current."""
         version = (self._current(name) or 0) + 1
+        if name in DAY_PARTITIONED:
+            # ranges of time: few files a day, a large day over several tasks
+            tasks = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+            df = df.repartitionByRange(tasks, "ts", *(c for c in df.columns if c.endswith("_id")))
         self._write(name, df, f"{self._version_dir(name, version)}/{COMMIT}={commit}")
         self._mark_ready(name, version)
         return version
