@@ -1,8 +1,8 @@
 """Feed jobs: parse, validate and ingest the four report feeds, and fingerprint site technologies.
 
 The ``ingest_*`` jobs return the rows they add without writing anything;
-``hostmetrics.plans.store_jobs`` runs the same computations against a
-versioned table store and appends the results.
+``hostmetrics.plans.stored`` and ``store_jobs`` run the same computations against
+a versioned table store and append the results.
 """
 
 from __future__ import annotations
