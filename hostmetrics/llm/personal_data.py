@@ -39,6 +39,8 @@ KEY = re.compile(r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,}+|[0-9A-F]{32,}+)(?![0-9A-Za-
 VALUE = re.compile(r"[0-9A-Za-z][0-9A-Za-z_./+-]*[0-9A-Za-z]")
 #: One or two words with what separates them, right before a value.
 BEFORE = re.compile(r"(?:(\w{2,20}\W{1,4}))?(\w{2,20}\W{1,4})\Z")
+#: A pattern that may begin within a word: of longer words only the last 20 signs are in it.
+CUT_WORD = re.compile(r"\w{20}")
 
 LEAST_SEEDS = 3
 LEAST_CERTAINTY = 0.6
@@ -151,7 +153,7 @@ def pattern_links(docs: DataFrame) -> DataFrame:
 
 
 def count_occurrences(docs: DataFrame, patterns: list[str]) -> DataFrame:
-    """``pattern`` and ``places``: how often each pattern occurs in all texts, whatever follows it."""
+    """``pattern`` and ``places``: how often each pattern occurs in all texts as whole words, whatever follows it."""
     shared = docs.sparkSession.sparkContext.broadcast(patterns)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -159,13 +161,17 @@ def count_occurrences(docs: DataFrame, patterns: list[str]) -> DataFrame:
 
         searcher = ahocorasick.Automaton()
         for number, pattern in enumerate(shared.value):
-            searcher.add_word(pattern, number)
+            searcher.add_word(pattern, (number, len(pattern), bool(CUT_WORD.match(pattern))))
         searcher.make_automaton()
         found: Counter[int] = Counter()
         for batch in (part for whole in batches for part in text_slices(whole)):
             for text in batch.column("text").to_pylist():
                 if text:
-                    found.update(number for _, number in searcher.iter(text.lower()))
+                    lower = text.lower()
+                    for end, (number, length, cut) in searcher.iter(lower):
+                        before = lower[end - length] if end >= length else " "
+                        if cut or not (before.isalnum() or before == "_"):
+                            found[number] += 1
         names = pa.array([shared.value[number] for number in found], pa.string())
         yield pa.RecordBatch.from_arrays([names, pa.array(list(found.values()), pa.int64())], ["pattern", "places"])
 

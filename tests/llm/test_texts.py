@@ -52,6 +52,17 @@ def test_patterns_find_unseen_identifiers(spark):
     assert personal_data.learn_patterns(docs.limit(0)) == frozenset()
 
 
+def test_patterns_are_counted_as_whole_words(spark):
+    seeds = [f"member id: {i}{i}@mail.example" for i in range(1, 6)]
+    long = [f"Krankenversicherungsnummer: {i}{i}@mail.example" for i in range(1, 6)]
+    texts = [*seeds, *long, "Jo said: no. They paid: yes. " * 9, "New id: KX-20419-7", "Krankenversicherungsnummer: KX-20419-8"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    patterns = personal_data.learn_patterns(docs)
+    assert "id: " in patterns
+    spans = {r.doc_id: [s.kind for s in r.spans] for r in personal_data.find_personal_data(docs, patterns).collect()}
+    assert spans[10] == [] and spans[11] == spans[12] == ["identifier"]
+
+
 def test_quality_measures_and_held_out_accuracy(spark):
     rng = random.Random(4)
     good = [" ".join(rng.choice("the of and in river stone house green walks over".split()) + rng.choice("abcd") for _ in range(200)) for _ in range(240)]
