@@ -6,7 +6,8 @@ have no form of their own, but stand behind telling words ("member no: ", 'token
 1. every identifier-like value (and every value of a fixed form) is linked with the words in front of it, its
    patterns; values of a fixed form and long hexadecimal keys are the seeds, of certainty 1;
 2. a pattern is as certain as its values, averaged over all places where the pattern occurs in the corpus,
-   whatever follows there; a value is as certain as its best pattern; this is repeated;
+   whatever follows there; a value is as certain as its best pattern; this is repeated, and patterns join as soon as
+   enough of their values are certain;
 3. patterns that end up certain enough mark all identifier-like values behind them.
 """
 
@@ -15,6 +16,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import count
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -42,8 +44,10 @@ BEFORE = re.compile(r"(?:(\w{2,20}\W{1,4}))?(\w{2,20}\W{1,4})\Z")
 #: A pattern that may begin within a word: of longer words only the last 20 signs are in it.
 CUT_WORD = re.compile(r"\w{20}")
 
+#: Certain values that a pattern needs to take part.
 LEAST_SEEDS = 3
 LEAST_CERTAINTY = 0.6
+#: Rounds at least; more follow while patterns join.
 ROUNDS = 3
 #: Patterns that are counted and applied at most: the ones with the most seeds.
 MAX_PATTERNS = 50_000
@@ -156,7 +160,7 @@ def count_occurrences(docs: DataFrame, patterns: list[str]) -> DataFrame:
     """``pattern`` and ``places``: how often each pattern occurs in all texts as whole words, whatever follows it."""
     shared = docs.sparkSession.sparkContext.broadcast(patterns)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import ahocorasick
 
         searcher = ahocorasick.Automaton()
@@ -175,28 +179,34 @@ def count_occurrences(docs: DataFrame, patterns: list[str]) -> DataFrame:
         names = pa.array([shared.value[number] for number in found], pa.string())
         yield pa.RecordBatch.from_arrays([names, pa.array(list(found.values()), pa.int64())], ["pattern", "places"])
 
-    return docs.select("text").mapInArrow(count, "pattern string, places long").groupBy("pattern").agg(F.sum("places").alias("places"))
+    return docs.select("text").mapInArrow(count_batches, "pattern string, places long").groupBy("pattern").agg(F.sum("places").alias("places"))
 
 
 def learn_patterns(docs: DataFrame) -> frozenset[str]:
-    """Patterns that announce an identifier, learnt from all documents; empty if none is certain enough."""
+    """Patterns that announce an identifier, learnt from all documents; empty if none is certain enough.
+
+    A pattern takes part from the round on in which enough of its values are certain; rounds go on while any joins.
+    """
     links = saved(pattern_links(docs))
-    seeds = F.sum(F.col("seed").cast("int"))
-    likely = links.groupBy("pattern").agg(seeds.alias("seeds")).where(F.col("seeds") >= LEAST_SEEDS)
-    names = [r["pattern"] for r in likely.orderBy(F.desc("seeds"), "pattern").limit(MAX_PATTERNS).collect()]
-    if not names:
-        return frozenset()
-    places = saved(count_occurrences(docs, names))
-    graph = saved(links.join(F.broadcast(places), "pattern"))
-    values = graph.withColumn("certainty", F.col("seed").cast("double"))
-    for _ in range(ROUNDS):
-        certain = F.sum(F.col("n") * F.col("certainty")) / F.greatest(F.first("places"), F.sum("n"))
-        patterns = values.groupBy("pattern").agg(certain.alias("of_pattern"))
-        best = graph.join(F.broadcast(patterns), "pattern").groupBy("value").agg(F.max("of_pattern").alias("best"))
-        values = saved(graph.join(best, "value").withColumn("certainty", F.when(F.col("seed"), 1.0).otherwise(F.col("best"))))
-    certain = F.sum(F.col("n") * F.col("certainty")) / F.greatest(F.first("places"), F.sum("n"))
-    chosen = values.groupBy("pattern").agg(certain.alias("certainty")).where(F.col("certainty") >= LEAST_CERTAINTY)
-    return frozenset(r["pattern"] for r in chosen.collect())
+    able = links.groupBy("pattern").count().where(F.col("count") >= LEAST_SEEDS).select("pattern")
+    links = saved(links.join(able, "pattern", "left_semi"))
+    values = links.withColumn("certainty", F.col("seed").cast("double"))
+    places = docs.sparkSession.createDataFrame([], "pattern string, places long")
+    for number in count():
+        certain = values.where(F.col("certainty") >= LEAST_CERTAINTY).groupBy("pattern").agg(F.count("*").alias("certain"))
+        likely = certain.where(F.col("certain") >= LEAST_SEEDS).join(places, "pattern", "left_anti")
+        names = [r["pattern"] for r in likely.orderBy(F.desc("certain"), "pattern").limit(MAX_PATTERNS).collect()]
+        if names:
+            places = saved(places.union(count_occurrences(docs, names)))
+        elif number == 0:
+            return frozenset()
+        certainty = F.sum(F.col("n") * F.col("certainty")) / F.greatest(F.first("places"), F.sum("n"))
+        patterns = values.join(F.broadcast(places), "pattern").groupBy("pattern").agg(certainty.alias("of_pattern"))
+        if number >= ROUNDS and not names:
+            return frozenset(r["pattern"] for r in patterns.where(F.col("of_pattern") >= LEAST_CERTAINTY).collect())
+        best = links.join(F.broadcast(patterns), "pattern").groupBy("value").agg(F.max("of_pattern").alias("best"))
+        known = F.when(F.col("seed"), 1.0).otherwise(F.coalesce("best", F.lit(0.0)))
+        values = saved(links.join(best, "value", "left").select(*links.columns, known.alias("certainty")))
 
 
 def find_personal_data(docs: DataFrame, patterns: frozenset[str]) -> DataFrame:

@@ -63,6 +63,16 @@ def test_patterns_are_counted_as_whole_words(spark):
     assert spans[10] == [] and spans[11] == spans[12] == ["identifier"]
 
 
+def test_patterns_without_fixed_forms_are_learnt_from_values_found(spark):
+    seeds = [f"member no: {i}{i}@mail.example" for i in range(1, 30)]
+    shared = [f"{front} KX-2041{i}-7" for i in range(4) for front in ("member no:", "passport code:")]
+    more = [f"{front} QW-7733{i}-5" for i in range(4) for front in ("passport code:", "badge sign:")]
+    docs = spark.createDataFrame(list(enumerate([*seeds, *shared, *more, "badge sign: ZZ-90817-1"])), "doc_id long, text string")
+    patterns = personal_data.learn_patterns(docs)
+    assert {"no: ", "code: ", "sign: "} <= patterns
+    assert all(r.spans for r in personal_data.find_personal_data(docs, patterns).collect())
+
+
 def test_quality_measures_and_held_out_accuracy(spark):
     rng = random.Random(4)
     good = [" ".join(rng.choice("the of and in river stone house green walks over".split()) + rng.choice("abcd") for _ in range(200)) for _ in range(240)]
