@@ -15,12 +15,13 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterator, Set
 from itertools import count
 from typing import NamedTuple
 
 import pyarrow as pa
 import xxhash
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,8 +50,10 @@ LEAST_SEEDS = 3
 LEAST_CERTAINTY = 0.6
 #: Rounds at least; more follow while patterns join.
 ROUNDS = 3
-#: Patterns that are counted and applied at most: the ones with the most seeds.
-MAX_PATTERNS = 50_000
+#: Patterns that a task holds at once, about; more are counted and applied in several passes.
+BATCH_PATTERNS = 50_000
+#: Spans found in earlier passes.
+EARLIER = "__earlier_spans"
 
 
 class Span(NamedTuple):
@@ -59,6 +62,35 @@ class Span(NamedTuple):
     end: int
 
 
+SPAN = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
+SPANS = "array<struct<kind: string, start: int, end: int>>"
+
+
+class PatternTable(Set):
+    """A set of patterns that stays in a table with the column ``pattern``."""
+
+    def __init__(self, table: DataFrame) -> None:
+        self.table = saved(table.select("pattern"))
+        self.size = self.table.count()
+
+    def __contains__(self, pattern: object) -> bool:
+        return not self.table.where(F.col("pattern") == F.lit(pattern)).isEmpty()
+
+    def __iter__(self) -> Iterator[str]:
+        return (pattern for batch in self.batches() for pattern in batch)
+
+    def __len__(self) -> int:
+        return self.size
+
+    def batches(self) -> Iterator[frozenset[str]]:
+        """All patterns, dealt by hash into sets of about ``BATCH_PATTERNS``."""
+        parts = -(-self.size // BATCH_PATTERNS)
+        for part in range(parts):
+            rows = self.table.where(F.pmod(F.xxhash64("pattern"), F.lit(parts)) == part).collect()
+            if rows:
+                yield frozenset(r["pattern"] for r in rows)
+
+
 def passes_luhn(digits: str) -> bool:
     doubled = (2 * int(d) for d in digits[-2::-2])
     return (sum(map(int, digits[-1::-2])) + sum(d - 9 * (d > 9) for d in doubled)) % 10 == 0
@@ -156,9 +188,9 @@ def pattern_links(docs: DataFrame) -> DataFrame:
     return links.groupBy("pattern", "value").agg(F.max("seed").alias("seed"), F.sum("n").alias("n"))
 
 
-def count_occurrences(docs: DataFrame, patterns: list[str]) -> DataFrame:
+def count_occurrences(docs: DataFrame, patterns: frozenset[str]) -> DataFrame:
     """``pattern`` and ``places``: how often each pattern occurs in all texts as whole words, whatever follows it."""
-    shared = docs.sparkSession.sparkContext.broadcast(patterns)
+    shared = docs.sparkSession.sparkContext.broadcast(sorted(patterns))
 
     def count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         import ahocorasick
@@ -182,54 +214,82 @@ def count_occurrences(docs: DataFrame, patterns: list[str]) -> DataFrame:
     return docs.select("text").mapInArrow(count_batches, "pattern string, places long").groupBy("pattern").agg(F.sum("places").alias("places"))
 
 
-def learn_patterns(docs: DataFrame) -> frozenset[str]:
+def small(table: DataFrame) -> DataFrame:
+    """The table, to be sent to every executor in joins if it is no larger than a batch of patterns."""
+    return F.broadcast(table) if table.count() <= BATCH_PATTERNS else table
+
+
+def learn_patterns(docs: DataFrame) -> Set[str]:
     """Patterns that announce an identifier, learnt from all documents; empty if none is certain enough.
 
     A pattern takes part from the round on in which enough of its values are certain; rounds go on while any joins.
     """
     links = saved(pattern_links(docs))
-    able = links.groupBy("pattern").count().where(F.col("count") >= LEAST_SEEDS).select("pattern")
-    links = saved(links.join(able, "pattern", "left_semi"))
+    able = saved(links.groupBy("pattern").count().where(F.col("count") >= LEAST_SEEDS).select("pattern"))
+    links = saved(links.join(small(able), "pattern", "left_semi"))
     values = links.withColumn("certainty", F.col("seed").cast("double"))
     places = docs.sparkSession.createDataFrame([], "pattern string, places long")
     for number in count():
         certain = values.where(F.col("certainty") >= LEAST_CERTAINTY).groupBy("pattern").agg(F.count("*").alias("certain"))
-        likely = certain.where(F.col("certain") >= LEAST_SEEDS).join(places, "pattern", "left_anti")
-        names = [r["pattern"] for r in likely.orderBy(F.desc("certain"), "pattern").limit(MAX_PATTERNS).collect()]
-        if names:
+        joining = PatternTable(certain.where(F.col("certain") >= LEAST_SEEDS).join(places, "pattern", "left_anti"))
+        for names in joining.batches():
             places = saved(places.union(count_occurrences(docs, names)))
-        elif number == 0:
-            return frozenset()
+        if number == 0 and not joining:
+            return joining
         certainty = F.sum(F.col("n") * F.col("certainty")) / F.greatest(F.first("places"), F.sum("n"))
-        patterns = values.join(F.broadcast(places), "pattern").groupBy("pattern").agg(certainty.alias("of_pattern"))
-        if number >= ROUNDS and not names:
-            return frozenset(r["pattern"] for r in patterns.where(F.col("of_pattern") >= LEAST_CERTAINTY).collect())
-        best = links.join(F.broadcast(patterns), "pattern").groupBy("value").agg(F.max("of_pattern").alias("best"))
+        patterns = saved(values.join(small(places), "pattern").groupBy("pattern").agg(certainty.alias("of_pattern")))
+        if number >= ROUNDS and not joining:
+            return PatternTable(patterns.where(F.col("of_pattern") >= LEAST_CERTAINTY))
+        best = links.join(small(patterns), "pattern").groupBy("value").agg(F.max("of_pattern").alias("best"))
         known = F.when(F.col("seed"), 1.0).otherwise(F.coalesce("best", F.lit(0.0)))
         values = saved(links.join(best, "value", "left").select(*links.columns, known.alias("certainty")))
 
 
-def find_personal_data(docs: DataFrame, patterns: frozenset[str]) -> DataFrame:
+def spans_of(part: pa.RecordBatch, patterns: frozenset[str]) -> list[list[Span]]:
+    """The spans of every text, with those of earlier passes."""
+    found = [find_spans(text, patterns) for text in part.column("text").to_pylist()]
+    if EARLIER not in part.schema.names:
+        return found
+    earlier = ([Span(**s) for s in spans] for spans in part.column(EARLIER).to_pylist())
+    return [sorted({*a, *b}, key=lambda s: (s.start, KINDS.index(s.kind))) for a, b in zip(found, earlier)]
+
+
+def before_last_pass(docs: DataFrame, patterns: Set[str]) -> tuple[DataFrame, Broadcast[frozenset[str]]]:
+    """The patterns of the last pass, and the documents with the spans of all passes before it, if there are any."""
+    share = docs.sparkSession.sparkContext.broadcast
+    batches = patterns.batches() if isinstance(patterns, PatternTable) else iter([frozenset(patterns)])
+    shared = share(next(batches, frozenset()))
+    for following in batches:
+
+        def apply(batches: Iterator[pa.RecordBatch], shared: Broadcast[frozenset[str]] = shared) -> Iterator[pa.RecordBatch]:
+            for part in (part for whole in batches for part in text_slices(whole)):
+                spans = pa.array([[s._asdict() for s in row] for row in spans_of(part, shared.value)], pa.list_(SPAN))
+                columns = {name: part.column(name) for name in part.schema.names} | {EARLIER: spans}
+                yield pa.RecordBatch.from_arrays(list(columns.values()), list(columns))
+
+        schema = docs.withColumn(EARLIER, F.lit(None).cast(SPANS)).schema
+        docs, shared = saved(docs.mapInArrow(apply, schema)), share(following)
+    return docs, shared
+
+
+def find_personal_data(docs: DataFrame, patterns: Set[str]) -> DataFrame:
     """``doc_id`` and ``spans`` (``kind``, ``start``, ``end`` in code points, end exclusive), one row per input row.
 
     A null or empty text has no spans.  Other columns are not read.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(patterns)
-    span = pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())])
+    docs, shared = before_last_pass(docs.select(F.col("doc_id").cast("long"), "text"), patterns)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
-                rows = [[s._asdict() for s in find_spans(t, shared.value)] for t in part.column("text").to_pylist()]
-                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(rows, pa.list_(span))], ["doc_id", "spans"])
+                rows = [[s._asdict() for s in spans] for spans in spans_of(part, shared.value)]
+                yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(rows, pa.list_(SPAN))], ["doc_id", "spans"])
 
-    schema = "doc_id long, spans array<struct<kind: string, start: int, end: int>>"
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(apply, schema)
+    return docs.mapInArrow(apply, f"doc_id long, spans {SPANS}")
 
 
-def mask(text: str | None, patterns: frozenset[str]) -> str | None:
+def mask(text: str | None, spans: list[Span]) -> str | None:
     """The text with every span replaced by its kind in angle brackets; overlapping spans are replaced together."""
-    spans = find_spans(text, patterns)
     if not spans:
         return text
     parts, done = [], 0
@@ -240,19 +300,20 @@ def mask(text: str | None, patterns: frozenset[str]) -> str | None:
     return "".join([*parts, text[done:]])
 
 
-def mask_personal_data(docs: DataFrame, patterns: frozenset[str]) -> DataFrame:
+def mask_personal_data(docs: DataFrame, patterns: Set[str]) -> DataFrame:
     """All documents with their columns, the spans in ``text`` masked and ``n_chars``, if there, counted anew."""
-    shared = docs.sparkSession.sparkContext.broadcast(patterns)
+    columns, schema = docs.columns, docs.schema
+    docs, shared = before_last_pass(docs, patterns)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             at = batch.schema.get_field_index("text")
             for part in text_slices(batch):
-                texts = [mask(text, shared.value) for text in part.column(at).to_pylist()]
-                yield part.set_column(at, part.schema.field(at), pa.array(texts, part.schema.field(at).type))
+                texts = list(map(mask, part.column(at).to_pylist(), spans_of(part, shared.value)))
+                yield part.set_column(at, part.schema.field(at), pa.array(texts, part.schema.field(at).type)).select(columns)
 
-    masked = docs.mapInArrow(apply, docs.schema)
-    if "n_chars" not in docs.columns:
+    masked = docs.mapInArrow(apply, schema)
+    if "n_chars" not in columns:
         return masked
-    counted = F.when(F.col("n_chars").isNotNull(), F.length("text")).cast(docs.schema["n_chars"].dataType)
+    counted = F.when(F.col("n_chars").isNotNull(), F.length("text")).cast(schema["n_chars"].dataType)
     return masked.withColumn("n_chars", counted)

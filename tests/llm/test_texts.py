@@ -73,6 +73,20 @@ def test_patterns_without_fixed_forms_are_learnt_from_values_found(spark):
     assert all(r.spans for r in personal_data.find_personal_data(docs, patterns).collect())
 
 
+def test_patterns_in_several_passes(spark, monkeypatch):
+    fronts = ["member no: ", "passport code: ", "badge sign: "]
+    seeds = [f"{front}{i}{i}@mail.example" for front in fronts for i in range(1, 6)]
+    text = ", then ".join(f"{front}KX-2041{i}-7" for i, front in enumerate(fronts))
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate([*seeds, text])], "doc_id long, text string, n_chars int")
+    monkeypatch.setattr(personal_data, "BATCH_PATTERNS", 1)
+    patterns = personal_data.learn_patterns(docs)
+    assert set(patterns) == {*fronts, "no: ", "code: ", "sign: "} and len(list(patterns.batches())) > 1
+    found = {r.doc_id: [text[s.start : s.end] for s in r.spans] for r in personal_data.find_personal_data(docs, patterns).collect()}
+    assert found[15] == [f"KX-2041{i}-7" for i in range(3)]
+    masked = {r.doc_id: r for r in personal_data.mask_personal_data(docs, patterns).collect()}
+    assert masked[15].text == ", then ".join(f"{front}<identifier>" for front in fronts) and len(masked[15]) == 3
+
+
 def test_quality_measures_and_held_out_accuracy(spark):
     rng = random.Random(4)
     good = [" ".join(rng.choice("the of and in river stone house green walks over".split()) + rng.choice("abcd") for _ in range(200)) for _ in range(240)]
