@@ -1,19 +1,23 @@
 """Licence statements in documents: Dice coefficient of word pairs between parts of a text and licence templates.
 
-A part is a sentence, a line, a paragraph or the whole text.  Text and templates are normalised alike: letters and
-digits in lower case, one blank between words.  A template is compared only with parts whose number of word pairs allows
+A part is a sentence, a line, a paragraph, the whole text, or a run of words about as long as a template, wherever lines
+and paragraphs end.  Text and templates are normalised alike: letters and digits in lower case, one blank between words.  A template is compared only with parts whose number of word pairs allows
 the coefficient to reach the threshold, and texts without any of a few telling words, one of which every such part must
 hold, are passed over.  Everything runs as column expressions: no shuffle, one pass over the texts.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 THRESHOLD = 0.8
+#: Lengths of the runs of words that a template is compared with, as shares of its own length.
+RUN_LENGTHS = (0.85, 0.9, 0.95, 1, 1.05, 1.1, 1.2, 1.3)
 
 #: Words of licences that any other text holds as well.
 COMMON_WORDS = frozenset("a an all and any be by following for general if in included including is it not of on one or other possible project provided published related released source subject that the this to under use was with without work".split())
@@ -55,12 +59,76 @@ def normalised(text: Column) -> Column:
     return F.lower(F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " "))
 
 
-def word_pairs(part: Column) -> Column:
-    """Distinct pairs of neighbouring words of a normalised text."""
+def all_word_pairs(part: Column) -> Column:
+    """Pairs of neighbouring words of a normalised text, in order."""
     words = F.split(part, " ")
     following = F.slice(words, F.lit(2), F.greatest(F.size(words) - 1, F.lit(0)))
-    pairs = F.zip_with(F.slice(words, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0))), following, lambda a, b: F.concat_ws(" ", a, b))
-    return F.array_distinct(pairs)
+    return F.zip_with(F.slice(words, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0))), following, lambda a, b: F.concat_ws(" ", a, b))
+
+
+def word_pairs(part: Column) -> Column:
+    """Distinct pairs of neighbouring words of a normalised text."""
+    return F.array_distinct(all_word_pairs(part))
+
+
+def dice(a: Column, b: Column) -> Column:
+    """Dice coefficient of two arrays without repeated elements."""
+    return 2 * F.size(F.array_intersect(a, b)) / (F.size(a) + F.size(b))
+
+
+def with_value(value: Column, result: Callable[[Column], Column]) -> Column:
+    """``result(value)``, with the value computed once however often the result uses it."""
+    return F.get(F.transform(F.array(value), result), F.lit(0))
+
+
+def matching_runs(pairs: Column, entries: Column, every_pair: Column, low: float, threshold: float) -> Column:
+    """Best ``score`` and ``name`` of every licence that a run of consecutive word pairs matches.
+
+    Runs start at any pair that their template holds.  A run does not count if a better one of another licence overlaps it.
+    ``every_pair`` are the pairs of all templates, ``low`` is the share of a template's pairs that a match holds at least.
+    """
+
+    def least(t: Column) -> Column:
+        return F.ceil(low * F.size(t["pairs"]) - 1e-9).cast("int")
+
+    def best_runs(t: Column, own: Column) -> Column:
+        def best_from(start: Column, number: Column) -> Column:
+            full = F.filter(t["lengths"], lambda n: F.get(own, number + least(t) - 1) < start + n)
+
+            def run(n: Column) -> Column:
+                score = dice(F.array_distinct(F.slice(pairs, start, n)), t["pairs"])
+                return F.struct(score.alias("score"), t["name"].alias("name"), (-n).alias("minus"), start.alias("start"))
+
+            return F.array_max(F.transform(full, run))
+
+        return F.filter(F.transform(own, best_from), lambda r: r["score"] >= threshold)
+
+    def beats(a: Column, b: Column) -> Column:
+        better = (a["score"] > b["score"]) | ((a["score"] == b["score"]) & (a["name"] > b["name"]))
+        return better & (a["name"] != b["name"]) & (a["start"] < b["start"] - b["minus"]) & (b["start"] < a["start"] - a["minus"])
+
+    def winners(runs: Column) -> Column:
+        left = F.filter(runs, lambda r: ~F.exists(runs, lambda other: beats(other, r)))
+        best = with_value(left, lambda left: F.filter(left, lambda r: ~F.exists(left, lambda o: (o["name"] == r["name"]) & (o["score"] > r["score"]))))
+        return F.array_distinct(F.transform(best, lambda r: F.struct(r["score"].alias("score"), r["name"].alias("name"))))
+
+    def of_templates(likely: Column, known: Column) -> Column:
+        numbered = F.transform(pairs, lambda p, i: F.struct(p.alias("pair"), (i + 1).alias("at")))
+
+        def runs(places: Column) -> Column:
+            def of_template(t: Column) -> Column:
+                own = F.transform(F.filter(places, lambda p: F.array_contains(t["pairs"], p["pair"])), lambda p: p["at"])
+                return with_value(own, lambda own: best_runs(t, own))
+
+            return F.flatten(F.transform(likely, of_template))
+
+        return with_value(with_value(F.filter(numbered, lambda p: F.array_contains(known, p["pair"])), runs), winners)
+
+    def of_known(known: Column) -> Column:
+        likely = F.filter(entries, lambda t: F.size(F.array_intersect(known, t["pairs"])) >= least(t))
+        return with_value(likely, lambda likely: F.when(F.size(likely) > 0, of_templates(likely, known)))
+
+    return with_value(F.array_intersect(pairs, every_pair), of_known)
 
 
 def telling_words(templates: list[list[str]], least_share: float) -> list[str]:
@@ -82,12 +150,20 @@ def telling_words(templates: list[list[str]], least_share: float) -> list[str]:
 def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES, threshold: float = THRESHOLD) -> DataFrame:
     """``doc_id``, the sorted names of all ``licenses`` found, the best ``score`` and how many parts match.
 
-    A part counts for the template of its best coefficient, if that reaches the threshold.  One row per input row;
-    without a match, as for a null or empty text, the array is empty and the score null.  Other columns are not read.
+    A part counts for the template of its best coefficient, if that reaches the threshold.  Of the runs of words, one
+    counts for each licence that no other part matches.  One row per input row; without a match, as for a null or empty text, the array is empty and the score null.  Other columns are not read.
     """
     table = docs.sparkSession.createDataFrame(templates, "name string, text string")
-    known = table.select("name", word_pairs(F.trim(F.translate(normalised(F.col("text")), "\n", " "))).alias("pairs")).collect()
-    entries = F.array(*(F.struct(F.lit(r["name"]).alias("name"), F.array(*map(F.lit, r["pairs"])).alias("pairs")) for r in known))
+    in_order = all_word_pairs(F.trim(F.translate(normalised(F.col("text")), "\n", " ")))
+    known = table.select("name", F.array_distinct(in_order).alias("pairs"), F.size(in_order).alias("length")).collect()
+
+    def entry(r: Row) -> Column:
+        lengths = sorted({math.ceil(share * r["length"]) for share in RUN_LENGTHS})
+        arrays = (F.array(*map(F.lit, values)).alias(name) for name, values in (("pairs", r["pairs"]), ("lengths", lengths)))
+        return F.struct(F.lit(r["name"]).alias("name"), *arrays)
+
+    entries = F.array(*map(entry, known))
+    every_pair = F.array(*map(F.lit, sorted({pair for r in known for pair in r["pairs"]})))
     low, high = threshold / (2 - threshold), (2 - threshold) / threshold  # sizes that allow the threshold
     telling = telling_words([r["pairs"] for r in known], low)
 
@@ -100,23 +176,27 @@ def scan_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
         return F.filter(entries, lambda t: (F.size(pairs) >= low * F.size(t["pairs"])) & (F.size(pairs) <= high * F.size(t["pairs"])))
 
     def best(pairs: Column) -> Column:
-        def score(t: Column) -> Column:
-            return 2 * F.size(F.array_intersect(pairs, t["pairs"])) / (F.size(pairs) + F.size(t["pairs"]))
+        return F.array_max(F.transform(fitting(pairs), lambda t: F.struct(dice(pairs, t["pairs"]).alias("score"), t["name"].alias("name"))))
 
-        return F.array_max(F.transform(fitting(pairs), lambda t: F.struct(score(t).alias("score"), t["name"].alias("name"))))
+    def plain(part: Column) -> Column:
+        return F.regexp_replace(F.trim(F.translate(normalised(part), "\n", " ")), " +", " ")
 
     text = F.lower("text")
     parts = F.array_distinct(
         F.concat(F.split(text, r"\n|(?<=[.!?]) +"), F.split(text, r"\n"), F.split(text, r"\n\s*\n"), F.array(text))
     )
-    plain = F.transform(F.filter(parts, tells), lambda p: F.trim(F.translate(normalised(p), "\n", " ")))
-    pairs = F.transform(F.transform(plain, lambda p: F.regexp_replace(p, " +", " ")), word_pairs)
-    scores = F.transform(pairs, best)
-    matches = F.when(tells(text), F.filter(scores, lambda m: m["score"] >= threshold))
-    found = docs.select("doc_id", F.coalesce(matches, F.array().cast("array<struct<score: double, name: string>>")).alias("matches"))
+    scores = F.transform(F.transform(F.transform(F.filter(parts, tells), plain), word_pairs), best)
+    runs = with_value(all_word_pairs(plain(text)), lambda pairs: matching_runs(pairs, entries, every_pair, low, threshold))
+    none = F.array().cast("array<struct<score: double, name: string>>")
+    found = docs.select(
+        "doc_id",
+        F.coalesce(F.when(tells(text), F.filter(scores, lambda m: m["score"] >= threshold)), none).alias("matches"),
+        F.coalesce(F.when(tells(text), runs), none).alias("runs"),
+    )
+    names = F.transform("matches", lambda m: m["name"])
     return found.select(
         "doc_id",
-        F.array_sort(F.array_distinct(F.transform("matches", lambda m: m["name"]))).alias("licenses"),
-        F.array_max(F.transform("matches", lambda m: m["score"])).alias("score"),
-        F.size("matches").cast("long").alias("n_matches"),
+        F.array_sort(F.array_distinct(F.concat(names, F.transform("runs", lambda m: m["name"])))).alias("licenses"),
+        F.array_max(F.transform(F.concat("matches", "runs"), lambda m: m["score"])).alias("score"),
+        (F.size("matches") + F.size(F.filter("runs", lambda m: ~F.array_contains(names, m["name"])))).cast("long").alias("n_matches"),
     )

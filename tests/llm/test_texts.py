@@ -128,6 +128,23 @@ def test_license_scan(spark):
     assert [r.licenses for r in licenses.scan_licenses(docs).orderBy("doc_id").collect()] == list(texts.values())
 
 
+def test_licenses_across_lines_and_paragraphs(spark):
+    mit = next(text for name, text in licenses.TEMPLATES if name == "MIT" and len(text) > 500)
+    prose = "The river runs past the old mill and on to the sea, as it always has in the days of the miller."
+    paragraphs = mit.replace("conditions: ", "conditions:\n\n").replace("Software. THE", "Software.\n\nTHE")
+    texts = {
+        f"{prose}\n\n{paragraphs}\n\n{prose}": ["MIT"],
+        f"{prose} This work is licensed under the\nGNU General Public License, version 3. {prose}": ["GPL-3.0"],
+        f"{prose} This work is licensed under the\nGNU Lesser General Public License, version 3. {prose}": ["LGPL-3.0"],
+        f"{prose} Licensed under the MIT\nLicense. Licensed under the Apache\nLicense, Version 2.0. {prose}": ["Apache-2.0", "MIT"],
+        f"{prose} Licensed under\nCC BY-NC-XY 4.0. {prose}": [],
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    rows = licenses.scan_licenses(docs).orderBy("doc_id").collect()
+    assert [r.licenses for r in rows] == list(texts.values())
+    assert [r.n_matches for r in rows] == [1, 1, 1, 2, 0] and rows[0].score == 1
+
+
 def test_main_text():
     prose = "This is the story of a house that was built by the river, and it is told here for all of you with care."
     page = f"""<html><head><title>t</title><script>var a = "</p>";</script></head><body class="has-sidebar"><nav><a href=/>Home</a></nav>
