@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hostmetrics.llm import byte_bpe, embedding_dedup, licenses, main_text, packing, personal_data, quality, simhash, token_files, url_filter
+from hostmetrics.llm import byte_bpe, embedding_dedup, harmonic_packing, licenses, main_text, packing, personal_data, quality, simhash, token_files, url_filter
 from hostmetrics.llm.packed_ids import with_list_crc32
 from hostmetrics.llm.tables import new_folder, read
 
@@ -45,6 +45,13 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     return packing.pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), max_tokens=4096)
 
 
+def harmonic_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pack all documents into sequences of at most 2048 tokens with little padding, cutting them where it helps."""
+    ids = tokenizer_file("word_bpe_49k.json")
+    pieces = harmonic_packing.pack_documents(read(spark, data_dir, "documents"), ids, end_id=1, max_tokens=2048)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
 def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Personal data in all documents: counts and a digest of the fixed forms, and every span as text."""
     docs = read(spark, data_dir, "documents")
