@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hostmetrics.operators.latest import latest_per_key
-from hostmetrics.operators.series import with_previous
+from hostmetrics.operators.series import prior_max, with_previous
 
 # Alarm types in their fixed order.
 ALARM_TYPES = ["cpu", "ram", "disk", "processes"]
 PAIR = ["account_id", "alarm_type"]
+# What a message tells of the sample that opened an alarm.
+READING = ["cpu_pct", "ram_mb", "ram_pct", "disk_mb", "disk_pct", "processes", "process_limit"]
 
 
 def breach_conditions() -> list[tuple[str, Column]]:
@@ -111,48 +113,58 @@ def notification_text() -> Column:
     return text
 
 
-def alarm_notifications(episodes: DataFrame, samples: DataFrame, accounts: DataFrame) -> DataFrame:
-    """One message per episode opening, built from the sample that opened it."""
-    opening = samples.withColumnRenamed("ts", "opened_at")
-    j = episodes.join(opening, ["account_id", "opened_at"], "inner").join(
-        accounts.select("account_id", "login", "server"), "account_id", "inner"
-    )
-    # Copies of the opening sample would repeat the message; dedupe the small joined result.
-    j = j.dropDuplicates(["account_id", "alarm_type", "opened_at"])
-    return j.select("account_id", "alarm_type", "opened_at", notification_text().alias("text"))
+def with_text(openings: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Openings that carry their ``READING``, with the message for each; those of unknown accounts are left out."""
+    named = openings.join(accounts.select("account_id", "login", "server"), "account_id")
+    return named.withColumn("text", notification_text())
+
+
+def alarm_notifications(samples: DataFrame, accounts: DataFrame) -> DataFrame:
+    """One message per alarm opening of a whole usage history, every pair starting closed."""
+    openings = transitions(samples, keep=READING).where("action = 'open'").dropDuplicates([*PAIR, "ts"])
+    return with_text(openings, accounts).select(*PAIR, F.col("ts").alias("opened_at"), "text")
 
 
-def continue_alarms(alarms: DataFrame, samples: DataFrame) -> DataFrame:
+def continue_alarms(alarms: DataFrame, samples: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Actions from newer samples, each pair starting in its stored state
     (open when it has an active alarm): ``account_id, alarm_type, action, at``."""
     open_pairs = alarms.where(F.col("active")).select(*PAIR)
-    return transitions(samples, open_pairs).select(*PAIR, "action", F.col("ts").alias("at"))
+    return transitions(samples, open_pairs, keep).select(*PAIR, "action", F.col("ts").alias("at"), *(keep or []))
 
 
-def next_alarm_table(alarms: DataFrame, actions: DataFrame) -> DataFrame:
-    """The alarms table after applying actions from ``continue_alarms``.
+def in_time_order(samples: DataFrame, newest: DataFrame, bucket: int = 1 << 20) -> DataFrame:
+    """Samples later than all that arrived before them for their account, in order of ``seq``.
 
-    The first close of a pair closes every active row of that pair (duplicate
-    open rows close together).  Each opening adds a row whose id hashes the
-    pair and its opening time; it is closed if a later action closes it.
+    ``newest`` has ``last_ts``, the time of the newest sample taken earlier, for accounts that have one.
+    ``bucket`` is how many successive ``seq`` one task may sort for an account.
     """
-    first_close = (
-        actions.where(F.col("action") == "close").groupBy(*PAIR).agg(F.min("at").alias("_close_at"))
-    )
-    updated = alarms.join(first_close, PAIR, "left").select(
-        "alarm_id",
-        *PAIR,
-        F.when(F.col("active") & F.col("_close_at").isNotNull(), F.lit(False)).otherwise(F.col("active")).alias("active"),
-        "opened_at",
-        F.when(F.col("active") & F.col("_close_at").isNotNull(), F.col("_close_at")).otherwise(F.col("closed_at")).alias("closed_at"),
+    latest = prior_max(samples, ["account_id"], "seq", "ts", "_before", bucket).join(newest, "account_id", "left")
+    before = F.greatest("_before", "last_ts")
+    return latest.where(before.isNull() | (F.col("ts") > before)).drop("_before", "last_ts")
+
+
+def alarm_changes(alarms: DataFrame, actions: DataFrame) -> DataFrame:
+    """Rows of the alarms table that actions from ``continue_alarms`` change or add.
+
+    The first close of a pair closes every active row of that pair (duplicate open rows close together).  Each
+    opening adds a row whose id hashes the pair and its opening time; it is closed if a later action closes it.
+    """
+    first_close = actions.where(F.col("action") == "close").groupBy(*PAIR).agg(F.min("at").alias("_close_at"))
+    closed = alarms.where("active").join(first_close, PAIR).select(
+        "alarm_id", *PAIR, F.lit(False).alias("active"), "opened_at", F.col("_close_at").alias("closed_at")
     )
     # A leading close belongs to a stored alarm, so only openings start rows.
     new_rows = episodes_from_transitions(actions.select(*PAIR, F.col("at").alias("ts"), "action"))
-    added = new_rows.select(
-        F.xxhash64(F.lit("alarm"), "account_id", "alarm_type", "opened_at").alias("alarm_id"),
-        *PAIR,
-        F.col("closed_at").isNull().alias("active"),
-        "opened_at",
-        "closed_at",
+    return closed.unionByName(
+        new_rows.select(
+            F.xxhash64(F.lit("alarm"), "account_id", "alarm_type", "opened_at").alias("alarm_id"),
+            *PAIR, F.col("closed_at").isNull().alias("active"), "opened_at", "closed_at",
+        )
     )
-    return updated.unionByName(added)
+
+
+def newest_alarms(versions: DataFrame) -> DataFrame:
+    """One row per alarm from a table that has a row for its opening and one for its closing."""
+    others = [c for c in versions.columns if c != "alarm_id"]
+    last = F.max_by(F.struct(*others), ~F.coalesce("active", F.lit(False))).alias("row")
+    return versions.groupBy("alarm_id").agg(last).select("alarm_id", "row.*").select(versions.columns)

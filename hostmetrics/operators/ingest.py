@@ -1,54 +1,26 @@
 """Idempotent ingestion: get-or-create dimensions and first-wins appends of samples.
 
-Natural keys decide identity: an account is (login ignoring case, server);
-a service is (account, kind, name ignoring case, engine with NULLs equal).
-New ids are hashes of the natural key, so reruns, replays and parallel
-batches agree on them without coordination.  Within a batch the lowest
-(seq, item) wins; keys already stored are never added again.
+Natural keys decide identity: an account is (login ignoring case, server); a service is (account, kind, name ignoring
+case, engine with NULLs equal).  New ids are hashes of the natural key, so reruns, replays and parallel batches agree
+on them without coordination.  Rows that were created twice count as one: the smallest id stands for all.  All
+functions take ``units``, the typed form of a batch of reports (``sources.feeds.feed_units``); within it the lowest
+(seq, item) wins, and keys already stored are never added again.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hostmetrics.operators.fingerprint import detect_html_technologies, detect_header_technologies
-from hostmetrics.functions.times import utc_date
+from hostmetrics.operators.fingerprint import detect_header_technologies, detect_html_technologies
 from hostmetrics.sources import feeds as fd
 from hostmetrics.sources.tables import RESOURCE_MEASURE_NAMES
 
 ACCOUNT_KEY = ["lk", "server"]
 SERVICE_KEY = ["lk", "server", "kind", "ln", "engine_key"]
-NO_ENGINE = ""
-
-
-@dataclass
-class Stored:
-    """The stored tables ingestion reads."""
-
-    accounts: DataFrame
-    services: DataFrame
-    technologies: DataFrame
-    service_technologies: DataFrame
-    resource_samples: DataFrame
-    size_samples: DataFrame
-    status_samples: DataFrame
-
-
-def new_account_id(lk: Column, server: Column) -> Column:
-    return F.xxhash64(F.lit("account"), lk, server)
-
-
-def new_service_id(lk: Column, server: Column, kind: Column, ln: Column, engine_key: Column) -> Column:
-    return F.xxhash64(F.lit("service"), lk, server, kind, ln, engine_key)
-
-
-def engine_key(engine: Column) -> Column:
-    return F.coalesce(engine, F.lit(NO_ENGINE))
+KINDS = {fd.RESOURCE_ROUTE: "server", fd.MAILBOX_ROUTE: "mail", fd.DATABASE_ROUTE: "database", fd.SITE_ROUTE: "www"}
 
 
 def first_wins(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -58,331 +30,107 @@ def first_wins(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     return df.groupBy(*keys).agg(pick.alias("_w")).select(*keys, *[F.col("_w." + c).alias(c) for c in cols])
 
 
-def account_directory(accounts: DataFrame) -> DataFrame:
-    """(lk, server) -> the account id to use (smallest of race duplicates) and the login as kept."""
-    keyed = accounts.select(F.lower("login").alias("lk"), "server", "account_id", "login")
-    return first_wins(keyed, ACCOUNT_KEY, ["account_id"])
-
-
-def report_accounts(feed: DataFrame) -> DataFrame:
-    """(nick, panel, seq) of every report whose body has both as strings, on any route."""
-    env = fd.envelopes(feed)
-    return env.where(F.col("nick").isNotNull() & F.col("panel").isNotNull()).select("seq", "nick", "panel")
-
-
-def upsert_accounts(accounts: DataFrame, feed: DataFrame) -> DataFrame:
-    """Stored accounts plus one row per new (login, server), spelled as in its lowest-seq report."""
-    seen = report_accounts(feed).select(F.lower("nick").alias("lk"), F.col("panel").alias("server"), "seq", F.col("nick").alias("login"))
-    firsts = first_wins(seen, ACCOUNT_KEY, ["seq"])
-    known = accounts.select(F.lower("login").alias("lk"), "server").distinct()
-    new = firsts.join(known, ACCOUNT_KEY, "left_anti").select(
-        new_account_id(F.col("lk"), F.col("server")).alias("account_id"), "login", "server", F.lit(True).alias("is_new")
-    )
-    return accounts.select("account_id", "login", "server", F.lit(False).alias("is_new")).unionByName(new)
-
-
-def service_directory(services: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Natural service key -> service id (smallest of race duplicates), its account and the name as kept."""
-    owners = accounts.select("account_id", F.lower("login").alias("lk"), "server")
-    keyed = services.join(owners, "account_id", "inner").select(
-        "lk", "server", "kind", F.lower("name").alias("ln"), engine_key(F.col("db_engine")).alias("engine_key"),
-        "service_id", "account_id", "name", "db_engine",
-    )
-    return first_wins(keyed, SERVICE_KEY, ["service_id"])
-
-
-def upsert_services(services: DataFrame, accounts_after: DataFrame, units: DataFrame) -> DataFrame:
-    """Stored services plus one row per new natural key, spelled as in its lowest (seq, item).
-
-    ``units`` has ``nick, panel, kind, name, db_engine, seq, item``;
-    ``accounts_after`` already holds every account the units refer to.
-    """
-    keyed = units.select(
-        F.lower("nick").alias("lk"), F.col("panel").alias("server"), "kind", F.lower("name").alias("ln"),
-        engine_key(F.col("db_engine")).alias("engine_key"), "name", "db_engine", "seq", "item",
-    )
-    firsts = first_wins(keyed, SERVICE_KEY, ["seq", "item"])
-    known = service_directory(services, accounts_after).select(*SERVICE_KEY)
-    new = firsts.join(known, SERVICE_KEY, "left_anti").join(
-        account_directory(accounts_after).select(*ACCOUNT_KEY, "login"), ACCOUNT_KEY, "inner"
-    )
-    new = new.select(
-        new_service_id(*[F.col(c) for c in SERVICE_KEY]).alias("service_id"),
-        "login", "server", "kind", "name", "db_engine", F.lit(True).alias("is_new"),
-    )
-    stored = services.join(accounts_after.select("account_id", "login", "server"), "account_id", "left").select(
-        "service_id", "login", "server", "kind", "name", "db_engine", F.lit(False).alias("is_new")
-    )
-    return stored.unionByName(new)
-
-
-def accounts_after(stored: Stored, feed: DataFrame) -> DataFrame:
-    return upsert_accounts(stored.accounts, feed).drop("is_new")
-
-
-def services_after(stored: Stored, accounts: DataFrame, units: DataFrame) -> DataFrame:
-    """The services table once ``units`` are registered (new rows carry their account id)."""
-    up = upsert_services(stored.services, accounts, units).where(F.col("is_new"))
-    directory = account_directory(accounts).select(F.col("lk"), "server", "account_id")
-    new = up.select(F.lower("login").alias("lk"), "server", "service_id", "kind", "name", "db_engine").join(
-        directory, ACCOUNT_KEY, "inner"
-    ).select("service_id", "account_id", "name", "kind", "db_engine")
-    return stored.services.unionByName(new)
+def engine_key(engine: str) -> Column:
+    return F.coalesce(engine, F.lit(""))
 
 
-# --- valid units of each feed -------------------------------------------------
+def account_ids(accounts: DataFrame) -> DataFrame:
+    """Every stored account with its natural key, and the id and login that stand for it."""
+    keyed = accounts.select("account_id", "login", F.lower("login").alias("lk"), "server")
+    same = Window.partitionBy(*ACCOUNT_KEY)
+    return keyed.select("*", F.min("account_id").over(same).alias("kept_account"), F.min_by("login", "account_id").over(same).alias("kept_login"))
 
 
-def accepted_reports(feed: DataFrame) -> DataFrame:
-    env = fd.envelopes(feed).withColumn("_reason", fd.report_refusal())
-    return env.where(F.col("_reason").isNull()).select("seq")
+def service_ids(services: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Every stored service of a known account with its natural key and ``kept_service``, the id that stands for it."""
+    owned = services.join(account_ids(accounts).select("account_id", *ACCOUNT_KEY), "account_id")
+    keyed = owned.select("service_id", *ACCOUNT_KEY, "kind", F.lower("name").alias("ln"), engine_key("db_engine").alias("engine_key"), "name", "db_engine")
+    return keyed.withColumn("kept_service", F.min("service_id").over(Window.partitionBy(*SERVICE_KEY)))
 
 
-def resource_units(feed: DataFrame) -> DataFrame:
-    rows = fd.resource_rows(feed).where(F.col("reason").isNull()).drop("reason", "is_object", "received_at")
-    return rows.withColumn("item", F.lit(0))
+def kept_accounts(accounts: DataFrame) -> DataFrame:
+    """Natural key, id and login as kept of every account, once."""
+    return account_ids(accounts).where("account_id = kept_account").select(*ACCOUNT_KEY, "account_id", "login")
 
 
-def mailbox_units(feed: DataFrame) -> DataFrame:
-    rows = fd.parse_mailbox_reports(feed).join(accepted_reports(feed), "seq", "left_semi")
-    return rows.where(fd.mailbox_refusal().isNull())
+def kept_services(services: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Natural key, id and name as kept of every service, once."""
+    return service_ids(services, accounts).where("service_id = kept_service").select(*SERVICE_KEY, "service_id", "name", "db_engine")
 
 
-def database_units(feed: DataFrame) -> DataFrame:
-    rows = fd.parse_database_reports(feed).join(accepted_reports(feed), "seq", "left_semi")
-    return rows.where(fd.database_refusal().isNull())
-
-
-def site_units(feed: DataFrame) -> DataFrame:
-    rows = fd.parse_site_reports(feed).join(accepted_reports(feed), "seq", "left_semi")
-    return rows.where(fd.site_refusal().isNull())
-
-
-def service_units(feed: DataFrame) -> DataFrame:
-    """Every service the four feeds mention: ``nick, panel, kind, name, db_engine, seq, item``."""
-    none = F.lit(None).cast("string")
-    servers = resource_units(feed).select("nick", "panel", F.lit("server").alias("kind"), F.col("panel").alias("name"),
-                                          none.alias("db_engine"), "seq", "item")
-    mails = mailbox_units(feed).select("nick", "panel", F.lit("mail").alias("kind"), F.col("mail").alias("name"),
-                                       none.alias("db_engine"), "seq", "item")
-    dbs = database_units(feed).select("nick", "panel", F.lit("database").alias("kind"), "name",
-                                      F.col("engine").alias("db_engine"), "seq", "item")
-    sites = site_units(feed).select("nick", "panel", F.lit("www").alias("kind"), F.col("domain").alias("name"),
-                                    none.alias("db_engine"), "seq", "item")
-    return servers.unionByName(mails).unionByName(dbs).unionByName(sites)
-
-
-# --- first-wins appends ------------------------------------------------------
-
-
-def time_bounds(units: DataFrame) -> tuple[object, object]:
-    """Oldest and newest ``ts`` of a batch (two scalars brought to the driver)."""
-    row = units.agg(F.unix_micros(F.min("ts")).alias("lo"), F.unix_micros(F.max("ts")).alias("hi")).first()
-    return _instant(row.lo), _instant(row.hi)
-
-
-def _instant(micros: int | None) -> datetime | None:
-    """An aware time, which means the same whatever time zone the driver's machine has."""
-    return None if micros is None else datetime(1970, 1, 1, tzinfo=timezone.utc) + timedelta(microseconds=micros)
-
-
-def feed_time_span(feed: DataFrame) -> tuple[object, object, list]:
-    """Oldest and newest sample time of the feed's accepted units, and their distinct UTC days.
-
-    One aggregate; the day list is bounded by the calendar span of the batch.
-    """
-    times = (
-        resource_units(feed).select("ts")
-        .unionByName(mailbox_units(feed).select("ts"))
-        .unionByName(database_units(feed).select("ts"))
-        .unionByName(site_units(feed).select("ts"))
+def new_accounts(accounts: DataFrame, units: DataFrame) -> DataFrame:
+    """Accounts that reports of any kind, refused ones too, name for the first time, spelled as in the lowest seq."""
+    seen = units.where("nick is not null and panel is not null").select(F.lower("nick").alias("lk"), F.col("panel").alias("server"), "seq", F.col("nick").alias("login"))
+    known = accounts.select(F.lower("login").alias("lk"), "server")
+    return first_wins(seen, ACCOUNT_KEY, ["seq"]).join(known, ACCOUNT_KEY, "left_anti").select(
+        F.xxhash64(F.lit("account"), *ACCOUNT_KEY).alias("account_id"), "login", "server"
     )
-    row = times.agg(
-        F.unix_micros(F.min("ts")).alias("lo"), F.unix_micros(F.max("ts")).alias("hi"), F.collect_set(utc_date("ts")).alias("days")
-    ).first()
-    return _instant(row.lo), _instant(row.hi), sorted(row.days or [])
-
-
-def within(df: DataFrame, bounds: tuple[object, object] | None) -> DataFrame:
-    """Stored rows inside a batch's time range; the range reaches the Parquet scan,
-    so row groups outside it are skipped instead of shuffled into the anti-join."""
-    if bounds is None:
-        return df
-    lo, hi = bounds
-    if lo is None:
-        return df.where(F.lit(False))
-    return df.where(F.col("ts").between(F.lit(lo), F.lit(hi)))
-
-
-def _stored_size_keys(stored: Stored, bounds: tuple[object, object] | None = None) -> DataFrame:
-    owners = stored.accounts.select("account_id", F.lower("login").alias("lk"), "server")
-    svc = stored.services.join(owners, "account_id", "inner").select(
-        "service_id", "lk", "server", "kind", F.lower("name").alias("ln"), engine_key(F.col("db_engine")).alias("engine_key")
-    )
-    keys = within(stored.size_samples.select("service_id", "ts"), bounds)
-    return keys.join(svc, "service_id", "inner").drop("service_id")
 
 
-def _stored_status_keys(stored: Stored, bounds: tuple[object, object] | None = None) -> DataFrame:
-    owners = stored.accounts.select("account_id", F.lower("login").alias("lk"), "server")
-    svc = stored.services.join(owners, "account_id", "inner").select(
-        "service_id", "lk", "server", "kind", F.lower("name").alias("ln"), engine_key(F.col("db_engine")).alias("engine_key")
+def service_units(units: DataFrame, routes: Sequence[str] = fd.ROUTES) -> DataFrame:
+    """The accepted units of the given routes with the natural key of their service, and its size if they tell it."""
+    route = F.col("route")
+    of_server = route == fd.RESOURCE_ROUTE
+    kind = F.create_map(*[F.lit(part) for pair in KINDS.items() for part in pair])[route]
+    name = F.when(of_server, F.col("panel")).otherwise(F.col("name"))
+    accepted = units.where(route.isin(*routes) & F.col("reason").isNull() & (of_server | F.col("item").isNotNull()))
+    return accepted.select(
+        F.lower("nick").alias("lk"), F.col("panel").alias("server"), kind.alias("kind"), F.lower(name).alias("ln"), engine_key("engine").alias("engine_key"),
+        name.alias("name"), F.col("engine").alias("db_engine"), "seq", F.coalesce("item", F.lit(0)).alias("item"), "ts",
+        F.when(of_server, F.col("disk_mb")).otherwise(F.col("size_mb")).alias("size_mb"), *RESOURCE_MEASURE_NAMES,
     )
-    keys = within(stored.status_samples.select("service_id", "ts"), bounds)
-    return keys.join(svc, "service_id", "inner").drop("service_id")
-
-
-def _keyed(units: DataFrame, kind: str, name: Column, engine: Column | None = None) -> DataFrame:
-    e = engine if engine is not None else F.lit(None).cast("string")
-    return units.withColumn("lk", F.lower("nick")).withColumn("server", F.col("panel")).withColumn(
-        "kind", F.lit(kind)
-    ).withColumn("ln", F.lower(name)).withColumn("engine_key", engine_key(e))
-
 
-def _kept_names(services: DataFrame, accounts: DataFrame) -> DataFrame:
-    """Login and service name as kept (stored spelling, else the earliest sent) per service key."""
-    directory = service_directory(services, accounts).select(*SERVICE_KEY, "service_id", F.col("name").alias("kept_name"))
-    logins = account_directory(accounts).select(*ACCOUNT_KEY, F.col("login").alias("kept_login"))
-    return directory.join(logins, ACCOUNT_KEY, "inner")
-
-
-def service_units_for(keyed_units: DataFrame) -> DataFrame:
-    return keyed_units.select("nick", "panel", "kind", F.col("_name").alias("name"), F.col("_engine").alias("db_engine"), "seq", "item")
 
+def new_services(services: DataFrame, accounts: DataFrame, found: DataFrame) -> DataFrame:
+    """Services among ``found`` (from ``service_units``) not stored yet; ``accounts`` already has all their accounts."""
+    firsts = first_wins(found.select(*SERVICE_KEY, "name", "db_engine", "seq", "item"), SERVICE_KEY, ["seq", "item"])
+    known = service_ids(services, accounts).select(*SERVICE_KEY)
+    return firsts.join(known, SERVICE_KEY, "left_anti").join(kept_accounts(accounts), ACCOUNT_KEY).select(
+        F.xxhash64(F.lit("service"), *SERVICE_KEY).alias("service_id"), "account_id", "name", "kind", "db_engine"
+    )
 
-def new_size_rows(
-    keyed_units: DataFrame, stored: Stored, names: DataFrame, bounds: tuple[object, object] | None = None
-) -> DataFrame:
-    """Size samples (and their kept names) for keys not stored, the lowest (seq, item) winning."""
-    firsts = first_wins(keyed_units, [*SERVICE_KEY, "ts"], ["seq", "item"])
-    bounds = bounds if bounds is not None else time_bounds(keyed_units)
-    fresh = firsts.join(_stored_size_keys(stored, bounds), [*SERVICE_KEY, "ts"], "left_anti")
-    return fresh.join(names, SERVICE_KEY, "inner")
 
+def _new_rows(found: DataFrame, stored: DataFrame, ids: DataFrame, id_column: str) -> DataFrame:
+    """The first row per id and time that is not among the stored samples; ``ids`` maps each id to the one that stands for it."""
+    keys = stored.select(id_column, "ts").join(ids, id_column).select(F.col("kept").alias(id_column), "ts")
+    return first_wins(found, [id_column, "ts"], ["seq", "item"]).join(keys, [id_column, "ts"], "left_anti")
 
-# --- the four ingest jobs ----------------------------------------------------
 
+def new_usage(samples: DataFrame, accounts: DataFrame, units: DataFrame) -> DataFrame:
+    """Resource samples that accepted reports add to the stored ones: the first report per account and time."""
+    found = service_units(units, [fd.RESOURCE_ROUTE]).join(kept_accounts(accounts), ACCOUNT_KEY)
+    found = found.select("account_id", "ts", *RESOURCE_MEASURE_NAMES, "seq", "item")
+    return _new_rows(found, samples, account_ids(accounts).select("account_id", F.col("kept_account").alias("kept")), "account_id").drop("item")
 
-def _plain(kind: str, units: DataFrame, name: Column, engine: Column | None = None) -> DataFrame:
-    e = engine if engine is not None else F.lit(None).cast("string")
-    return _keyed(units, kind, name, e).withColumn("_name", name).withColumn("_engine", e)
 
+def new_sizes(samples: DataFrame, services: DataFrame, accounts: DataFrame, found: DataFrame) -> DataFrame:
+    """Size samples that ``found`` (from ``service_units``) adds to the stored ones."""
+    sized = found.where("size_mb is not null").select(*SERVICE_KEY, "ts", "size_mb", "seq", "item")
+    sized = sized.join(kept_services(services, accounts).select(*SERVICE_KEY, "service_id"), SERVICE_KEY).drop(*SERVICE_KEY)
+    return _new_rows(sized, samples, service_ids(services, accounts).select("service_id", F.col("kept_service").alias("kept")), "service_id").drop("item")
 
-def ingest_resources(stored: Stored, feed: DataFrame, bounds: tuple[object, object] | None = None) -> dict[str, DataFrame]:
-    """Accepted resource reports: new usage rows, server services and their size samples.
 
-    ``bounds`` (from ``feed_time_span``) saves computing the batch's time range again.
-    """
-    accounts = accounts_after(stored, feed)
-    directory = account_directory(accounts)
-    units = resource_units(feed).withColumn("lk", F.lower("nick")).withColumn("server", F.col("panel"))
-    firsts = first_wins(units, [*ACCOUNT_KEY, "ts"], ["seq"])
-    owners = stored.accounts.select("account_id", F.lower("login").alias("lk"), "server")
-    bounds = bounds if bounds is not None else time_bounds(units)
-    stored_keys = within(stored.resource_samples.select("account_id", "ts"), bounds)
-    stored_keys = stored_keys.join(owners, "account_id", "inner").drop("account_id")
-    fresh = firsts.join(stored_keys, [*ACCOUNT_KEY, "ts"], "left_anti")
-    added = fresh.join(directory.select(*ACCOUNT_KEY, "account_id", F.col("login").alias("kept_login")), ACCOUNT_KEY, "inner")
-    report = added.select(F.col("kept_login").alias("login"), "server", "ts", *RESOURCE_MEASURE_NAMES, "seq")
-    samples = added.select("account_id", "ts", *RESOURCE_MEASURE_NAMES)
-    servers = _plain("server", units.drop("lk", "server"), F.col("panel"))
-    services = services_after(stored, accounts, service_units_for(servers))
-    names = _kept_names(services, accounts)
-    sized = servers.where(F.col("disk_mb").isNotNull()).withColumn("size_mb", F.col("disk_mb"))
-    sizes = new_size_rows(sized.select(*SERVICE_KEY, "ts", "seq", "item", "size_mb"), stored, names, bounds)
-    return {"report": report, "resource_samples": samples, "size_samples": sizes.select("service_id", "ts", "size_mb"),
-            "accounts": accounts, "services": services}
-
-
-def ingest_mailboxes(stored: Stored, feed: DataFrame, bounds: tuple[object, object] | None = None) -> dict[str, DataFrame]:
-    """Accepted mailbox elements: new size samples of mail services."""
-    accounts = accounts_after(stored, feed)
-    units = _plain("mail", mailbox_units(feed), F.col("mail"))
-    services = services_after(stored, accounts, service_units_for(units))
-    rows = new_size_rows(
-        units.select(*SERVICE_KEY, "ts", "seq", "item", "size_mb"), stored, _kept_names(services, accounts), bounds
-    )
-    report = rows.select(F.col("kept_login").alias("login"), "server", F.col("kept_name").alias("name"), "ts", "size_mb", "seq")
-    return {"report": report, "size_samples": rows.select("service_id", "ts", "size_mb"), "accounts": accounts,
-            "services": services}
-
-
-def ingest_databases(stored: Stored, feed: DataFrame, bounds: tuple[object, object] | None = None) -> dict[str, DataFrame]:
-    """Accepted database elements: new size samples of database services (name and engine)."""
-    accounts = accounts_after(stored, feed)
-    units = _plain("database", database_units(feed), F.col("name"), F.col("engine"))
-    services = services_after(stored, accounts, service_units_for(units))
-    rows = new_size_rows(
-        units.select(*SERVICE_KEY, "ts", "seq", "item", "size_mb"), stored, _kept_names(services, accounts), bounds
-    )
-    report = rows.select(
-        F.col("kept_login").alias("login"), "server", F.col("kept_name").alias("name"),
-        F.when(F.col("engine_key") != NO_ENGINE, F.col("engine_key")).alias("db_engine"), "ts", "size_mb", "seq",
-    )
-    return {"report": report, "size_samples": rows.select("service_id", "ts", "size_mb"), "accounts": accounts,
-            "services": services}
+def new_statuses(samples: DataFrame, services: DataFrame, accounts: DataFrame, units: DataFrame, probes: DataFrame) -> DataFrame:
+    """Status samples that the probes of accepted site reports add to the stored ones."""
+    sites = service_units(units, [fd.SITE_ROUTE]).select(*SERVICE_KEY, "ts", "seq", "item")
+    checks = fd.classify_probes(probes, units.select("seq", "received_at").distinct()).select("seq", "item", "status", "ping_ms", "error")
+    checked = sites.join(checks, ["seq", "item"]).join(kept_services(services, accounts).select(*SERVICE_KEY, "service_id"), SERVICE_KEY).drop(*SERVICE_KEY)
+    return _new_rows(checked, samples, service_ids(services, accounts).select("service_id", F.col("kept_service").alias("kept")), "service_id").drop("item")
 
 
-def site_links(stored: Stored, feed: DataFrame, pages: DataFrame, services: DataFrame, accounts: DataFrame) -> DataFrame:
+def site_links(units: DataFrame, pages: DataFrame, services: DataFrame, accounts: DataFrame) -> DataFrame:
     """(service_id, technology) pairs detected on pages of known sites, before any catalog filter.
 
     A site stored under several ids gets its links for each of them.
     """
-    env = fd.envelopes(feed.where(F.col("route") == fd.SITE_ROUTE)).where(
-        F.col("nick").isNotNull() & F.col("panel").isNotNull()
-    )
-    owners = env.select("seq", F.lower("nick").alias("lk"), F.col("panel").alias("server"))
+    sent = units.where((F.col("route") == fd.SITE_ROUTE) & F.col("nick").isNotNull() & F.col("panel").isNotNull())
+    owners = sent.select("seq", F.lower("nick").alias("lk"), F.col("panel").alias("server")).distinct()
     found = detect_html_technologies(pages).unionByName(detect_header_technologies(pages))
-    domains = pages.dropDuplicates(["seq", "item"]).select("seq", "item", F.lower("domain").alias("ln"))
-    keys = accounts.select("account_id", F.lower("login").alias("lk"), "server")
-    sites = services.where(F.col("kind") == "www").join(keys, "account_id").select("lk", "server", F.lower("name").alias("ln"), "service_id")
-    return (
-        found.join(domains, ["seq", "item"]).join(owners, "seq").join(sites, ["lk", "server", "ln"])
-        .select("service_id", "technology").distinct()
-    )
+    domains = pages.select("seq", "item", F.lower("domain").alias("ln")).dropDuplicates(["seq", "item"])
+    sites = service_ids(services.where("kind = 'www'"), accounts).select("lk", "server", "ln", "service_id")
+    return found.join(domains, ["seq", "item"]).join(owners, "seq").join(sites, ["lk", "server", "ln"]).select("service_id", "technology").distinct()
 
 
 def new_links(pairs: DataFrame, catalog: DataFrame, links: DataFrame) -> DataFrame:
     """Detected pairs whose technology is in the catalog and which are not linked yet."""
-    return pairs.join(catalog, "technology", "left_semi").join(links, ["service_id", "technology"], "left_anti")
-
-
-def ingest_sites(
-    stored: Stored, feed: DataFrame, probes: DataFrame, pages: DataFrame, bounds: tuple[object, object] | None = None
-) -> dict[str, DataFrame]:
-    """Accepted site elements: status samples from probes, size samples and new technology links."""
-    accounts = accounts_after(stored, feed)
-    units = _plain("www", site_units(feed), F.col("domain"))
-    services = services_after(stored, accounts, service_units_for(units))
-    names = _kept_names(services, accounts)
-    checks = fd.classify_probes(probes, feed).select("seq", "item", "status", "ping_ms", "error")
-    with_checks = units.select(*SERVICE_KEY, "ts", "seq", "item").join(checks, ["seq", "item"], "inner")
-    firsts = first_wins(with_checks, [*SERVICE_KEY, "ts"], ["seq", "item"])
-    bounds = bounds if bounds is not None else time_bounds(units)
-    fresh = firsts.join(_stored_status_keys(stored, bounds), [*SERVICE_KEY, "ts"], "left_anti")
-    statuses = fresh.join(names, SERVICE_KEY, "inner")
-    report = statuses.select(
-        F.col("kept_login").alias("login"), "server", F.col("kept_name").alias("domain"), "ts", "status", "ping_ms", "error", "seq"
-    )
-    sized = units.where(F.col("size_mb").isNotNull()).select(*SERVICE_KEY, "ts", "seq", "item", "size_mb")
-    sizes = new_size_rows(sized, stored, names, bounds).select("service_id", "ts", "size_mb")
-    links = new_links(site_links(stored, feed, pages, services, accounts), stored.technologies, stored.service_technologies)
-    return {
-        "report": report,
-        "status_samples": statuses.select("service_id", "ts", "status", "ping_ms", "error"),
-        "size_samples": sizes,
-        "service_technologies": links,
-        "accounts": accounts,
-        "services": services,
-    }
-
-
-def new_resource_samples(stored: Stored, feed: DataFrame) -> DataFrame:
-    """The first sample of the batch for every account and time that is not stored yet, for stored accounts."""
-    return ingest_resources(stored, feed)["resource_samples"].join(stored.accounts.select("account_id"), "account_id", "left_semi")
-
-
-def append_new_resource_samples(stored: Stored, feed: DataFrame) -> DataFrame:
-    """The whole resource table after appending the batch."""
-    new = new_resource_samples(stored, feed)
-    return stored.resource_samples.unionByName(new.select(stored.resource_samples.columns))
+    return pairs.join(catalog, "technology", "left_semi").join(links, ["service_id", "technology"], "left_anti").select("service_id", "technology")

@@ -50,6 +50,20 @@ def with_previous(
     )
 
 
+def prior_max(df: DataFrame, keys: Sequence[str], order: str, value: str, name: str, bucket: int) -> DataFrame:
+    """Add the greatest ``value`` of all rows of the series with a smaller ``order``; NULL if there is none.
+
+    ``order`` is a whole number, of which ``bucket`` successive ones are sorted together.
+    """
+    keys = list(keys)
+    d = df.withColumn(BUCKET, F.expr(f"{order} div {bucket}"))
+    inner = Window.partitionBy(*keys, BUCKET).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    across = Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    tops = d.groupBy(*keys, BUCKET).agg(F.max(value).alias("_top")).select(*keys, BUCKET, F.max("_top").over(across).alias("_edge"))
+    d = d.withColumn("_in", F.max(value).over(inner)).join(tops, [*keys, BUCKET], "left")
+    return d.select(*df.columns, F.greatest("_in", "_edge").alias(name))
+
+
 def carry_forward(
     df: DataFrame,
     keys: Sequence[str],

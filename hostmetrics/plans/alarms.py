@@ -1,13 +1,12 @@
-"""Alarm reports: breaches, episodes, notifications and continuing stored alarm state."""
+"""Alarm reports: breaches and episodes of the whole usage history."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from hostmetrics.functions.times import ts_lit, utc
+from hostmetrics.functions.times import utc
 from hostmetrics.operators import alarms as al
 from hostmetrics.sources.tables import Tables
 
@@ -47,20 +46,6 @@ SELECT account_id, alarm_type, ts AS opened_at, next_ts AS closed_at FROM p WHER
 """
 
 
-def alarm_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One notification text per episode opening, with server, login and the opening reading."""
-    t = Tables(spark, data_dir)
-    samples = t.resource_samples
-    return al.alarm_notifications(al.alarm_episodes(samples), samples, t.accounts)
-
-
-def evaluate_alarms(spark: SparkSession, data_dir: str, since: datetime = CONTINUE_SINCE) -> DataFrame:
-    """Open and close actions from samples newer than ``since``, continuing the stored alarms."""
-    t = Tables(spark, data_dir)
-    newer = t.resource_samples.where(F.col("ts") > ts_lit(since))
-    return al.continue_alarms(t.alarms, newer)
-
-
 EVALUATE_ALARMS_SQL = f"""
 WITH b0 AS ({THRESHOLD_BREACHES_SQL}),
 b AS (SELECT * FROM b0 WHERE ts > TIMESTAMPTZ '2026-12-31 00:00:00+00'),

@@ -1,33 +1,17 @@
-"""Feed jobs: parse, validate and ingest the four report feeds, and fingerprint site technologies.
+"""Reports parsed and validated without touching stored state, and technologies found on fetched pages.
 
-The ``ingest_*`` jobs return the rows they add without writing anything;
-``hostmetrics.plans.stored`` and ``store_jobs`` run the same computations against
-a versioned table store and append the results.
+``hostmetrics.plans.stored`` has the jobs that take reports into the stored tables.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hostmetrics.operators import fingerprint as fp
-from hostmetrics.operators import ingest as ing
 from hostmetrics.sources import feeds as fd
 from hostmetrics.sources.tables import Tables
 
 
-def stored_state(t: Tables) -> ing.Stored:
-    return ing.Stored(
-        accounts=t.accounts,
-        services=t.services,
-        technologies=t.technologies,
-        service_technologies=t.service_technologies,
-        resource_samples=t.resource_samples,
-        size_samples=t.size_samples,
-        status_samples=t.status_samples,
-    )
-
-
 def parse_resource_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed usage rows, one per resource report that is a JSON object."""
     return fd.parse_resource_reports(Tables(spark, data_dir).feed_reports)
@@ -59,54 +43,6 @@ def server_size_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     return fd.server_size_samples(fd.parse_resource_reports(Tables(spark, data_dir).feed_reports))
 
 
-def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every refused report or element, with the reason."""
-    return fd.feed_rejects(Tables(spark, data_dir).feed_reports)
-
-
-def upsert_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored accounts plus the accounts the feed introduces."""
-    t = Tables(spark, data_dir)
-    return ing.upsert_accounts(t.accounts, t.feed_reports)
-
-
-def upsert_services(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored services plus the services the four feeds introduce."""
-    t = Tables(spark, data_dir)
-    accounts = ing.accounts_after(stored_state(t), t.feed_reports)
-    return ing.upsert_services(t.services, accounts, ing.service_units(t.feed_reports))
-
-
-def append_new_resource_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The resource table after a first-wins append of the feed's accepted samples."""
-    t = Tables(spark, data_dir)
-    return ing.append_new_resource_samples(stored_state(t), t.feed_reports)
-
-
-def ingest_resource_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Usage rows the resource feed adds (first report per account and time)."""
-    t = Tables(spark, data_dir)
-    return ing.ingest_resources(stored_state(t), t.feed_reports)["report"]
-
-
-def ingest_mailbox_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Mailbox size rows the mailbox feed adds."""
-    t = Tables(spark, data_dir)
-    return ing.ingest_mailboxes(stored_state(t), t.feed_reports)["report"]
-
-
-def ingest_database_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Database size rows the database feed adds."""
-    t = Tables(spark, data_dir)
-    return ing.ingest_databases(stored_state(t), t.feed_reports)["report"]
-
-
-def ingest_site_reports(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Status rows the site feed adds, from probes at receipt time."""
-    t = Tables(spark, data_dir)
-    return ing.ingest_sites(stored_state(t), t.feed_reports, t.probes, t.fetched_pages)["report"]
-
-
 def detect_html_technologies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Technologies revealed by page bodies."""
     return fp.detect_html_technologies(Tables(spark, data_dir).fetched_pages)
@@ -122,25 +58,6 @@ def detect_technologies(spark: SparkSession, data_dir: str) -> DataFrame:
     return fp.detect_technologies(Tables(spark, data_dir).fetched_pages)
 
 
-def _detected_pairs(t: Tables) -> DataFrame:
-    s = stored_state(t)
-    return ing.site_links(s, t.feed_reports, t.fetched_pages, t.services, t.accounts)
-
-
-def technology_fingerprinting(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Catalog technologies detected on stored sites that are not linked yet."""
-    t = Tables(spark, data_dir)
-    return ing.new_links(_detected_pairs(t), t.technologies, t.service_technologies)
-
-
-def link_technologies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The full link set after merging detections: stored links plus new catalog links."""
-    t = Tables(spark, data_dir)
-    stored = t.service_technologies.distinct().withColumn("is_new", F.lit(False))
-    new = ing.new_links(_detected_pairs(t), t.technologies, t.service_technologies).withColumn("is_new", F.lit(True))
-    return stored.unionByName(new)
-
-
 DETECT_HEADER_TECHNOLOGIES_SQL = """
 WITH p AS (SELECT DISTINCT ON (seq, item) * FROM fetched_pages WHERE http_status BETWEEN 200 AND 299)
 SELECT seq, item, 'PHP' AS technology FROM p WHERE strpos(lower(x_powered_by), 'php') > 0

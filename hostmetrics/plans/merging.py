@@ -6,12 +6,8 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from hostmetrics.plans.store_jobs import work_store
-from hostmetrics.session import shared_work_dir
-from hostmetrics.sources.store import TableStore
-from hostmetrics.sources.tables import SCHEMAS
+from hostmetrics.sources.warehouse import Warehouse, work_warehouse
 
 #: Merged table: the column whose id may change and, with it, the key that no two rows may share.
 MERGED_TABLES = {
@@ -23,12 +19,6 @@ MERGED_TABLES = {
     "status_samples": ("service_id", ["ts"]),
     "alarms": ("account_id", ["alarm_id"]),
 }
-MERGE_SCHEMAS = {
-    "merged_ids": StructType(
-        [StructField("id_column", StringType()), StructField("old_id", LongType()), StructField("kept_id", LongType()), StructField("run", StringType())]
-    )
-} | {f"{name}_removed": SCHEMAS[name] for name in MERGED_TABLES}
-
 
 def shared_ids(rows: DataFrame, id_column: str, keys: list) -> DataFrame:
     """``old_id`` and ``kept_id``, the smallest one, for all ids that share their natural key with another id."""
@@ -58,43 +48,32 @@ def mark_moves(rows: DataFrame, ids: DataFrame, id_column: str, key: list[str])
     return joined.where("kept_id is null").withColumn("stays", F.lit(True)).unionByName(clashing)
 
 
-def merge_stored_duplicates(store: TableStore, run: str) -> DataFrame:
-    """Rewrite the stored tables with merged ids; returns rows before, moved and removed per table.
+def merge_stored_duplicates(store: Warehouse, run: str) -> DataFrame:
+    """Give merged ids to the rows of the stored tables; returns rows before, moved and removed per table.
 
     ``merged_ids`` keeps every merged id, ``<table>_removed`` the removed rows as they were.  The ids are stored
     before any table changes, so a run that failed half-way goes on with the same ids when it is repeated.
     """
-    shared_work_dir(store.spark)
-    store.schemas.update(MERGE_SCHEMAS)
-    if not store.written_by("merged_ids", run):
-        found = duplicate_ids(store.read("accounts"), store.read("services")).withColumn("run", F.lit(run))
-        store.replace("merged_ids", store.read("merged_ids").unionByName(found), run)
-    ids = store.read("merged_ids").where(F.col("run") == run)
+    store.load(*MERGED_TABLES)
+    store.define("merged_ids", "id_column string, old_id bigint, kept_id bigint")
+    ids = store.added("merged_ids", run)
+    if ids.isEmpty():
+        ids = store.put("merged_ids", duplicate_ids(store.read("accounts"), store.read("services")), run)
     counts = []
     for name, (id_column, key) in MERGED_TABLES.items():
-        marked = mark_moves(store.read(name), ids, id_column, key)
-        new_id = F.coalesce("kept_id", id_column)
-        changed = new_id != F.col(id_column)
+        marked = mark_moves(store.rows(name), ids, id_column, key)
+        changes = {id_column: F.coalesce("kept_id", id_column)}
+        moved = changes[id_column] != F.col(id_column)
         if name == "services":  # a service that stays can still change its account
             owners = ids.where("id_column = 'account_id'").select(F.col("old_id").alias("account_id"), F.col("kept_id").alias("owner"))
             marked = marked.join(owners, "account_id", "left")
-            changed = F.coalesce(F.col("owner") != F.col("account_id"), F.lit(False))
-        marked = marked.withColumn("moved", F.col("stays") & changed).checkpoint()
-        if not store.written_by(name, run):
-            store.append(f"{name}_removed", marked.where("not stays"), run)
-            kept = marked.where("stays").withColumn(id_column, new_id)
-            if name == "services":
-                kept = kept.withColumn("account_id", F.coalesce("owner", "account_id"))
-            store.replace(name, kept, run)
-        counts.append(
-            marked.agg(
-                F.lit(name).alias("table_name"), F.count("*").alias("rows_before"),
-                F.count_if("moved").alias("rows_moved"), F.count_if(~F.col("stays")).alias("rows_removed"),
-            )
-        )
+            changes["account_id"] = F.coalesce("owner", "account_id")
+            moved = changes["account_id"] != F.col("account_id")
+        marked = marked.withColumn("moved", F.col("stays") & F.coalesce(moved, F.lit(False)))
+        counts.append(store.revise(name, marked, run, changes).select(F.lit(name).alias("table_name"), "rows_before", "rows_moved", "rows_removed"))
     return reduce(DataFrame.unionByName, counts)
 
 
 def merge_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the duplicates of a data folder's tables in a new store; rows before, moved and removed per table."""
-    return merge_stored_duplicates(work_store(spark, data_dir), "merge")
+    """Merge the duplicates of a data folder's tables in a new warehouse; rows before, moved and removed per table."""
+    return merge_stored_duplicates(work_warehouse(spark, data_dir), "merge")

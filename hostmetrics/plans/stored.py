@@ -1,44 +1,30 @@
-"""Jobs that work on a table store over a data folder: each writes its tables there and returns what it did.
+"""Jobs that write stored tables: each opens a warehouse over a data folder, works on it and returns what it did.
 
-The data folder itself never changes.  To run a job on a store of your own, call the function that takes the store.
+The data folder itself never changes.  To run a job on tables of your own, call the function that takes the warehouse.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DecimalType, DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from hostmetrics.functions.times import ts_lit, utc_date
 from hostmetrics.operators import alarms as al
 from hostmetrics.operators import ingest as ing
 from hostmetrics.operators.outages import outages
-from hostmetrics.plans import feeds
 from hostmetrics.plans.alarms import CONTINUE_SINCE
-from hostmetrics.plans.store_jobs import apply_alarm_actions, retain_table, run_retention, stored_state, work_store
-from hostmetrics.session import shared_work_dir
+from hostmetrics.plans.ingestion import ingest_batch, read_alarms, take_units, update_alarms, with_further_tables
 from hostmetrics.sources import feeds as fd
-from hostmetrics.sources.store import TableStore
-from hostmetrics.sources.tables import SCHEMAS, Tables
-
-COMMIT = "job"
-REPORT_SCHEMAS = {
-    "site_outages": StructType(
-        [StructField("service_id", LongType()), StructField("began_at", TimestampType()), StructField("ended_at", TimestampType()), StructField("first_error", StringType())]
-    ),
-    "daily_usage": StructType(
-        [
-            StructField("account_id", LongType()), StructField("day", DateType()), StructField("samples", LongType()),
-            StructField("cpu_avg", DoubleType()), StructField("cpu_max", DecimalType(5, 2)), StructField("cpu_p95", DecimalType(5, 2)),
-            StructField("ram_avg_mb", DoubleType()), StructField("ram_max_mb", DecimalType(10, 2)),
-            StructField("disk_avg_mb", DoubleType()), StructField("disk_max_mb", DecimalType(10, 2)),
-            StructField("processes_avg", DoubleType()), StructField("processes_max", IntegerType()),
-        ]
-    ),
-}
+from hostmetrics.sources.tables import RESOURCE_MEASURE_NAMES, Tables
+from hostmetrics.sources.warehouse import COMMIT, Warehouse, work_warehouse
+
+JOB = "job"
+DAILY_USAGE = (
+    "account_id bigint, day date, samples bigint, cpu_avg double, cpu_max decimal(5,2), cpu_p95 decimal(5,2), ram_avg_mb double, "
+    "ram_max_mb decimal(10,2), disk_avg_mb double, disk_max_mb decimal(10,2), processes_avg double, processes_max int"
+)
 
 
 def daily_usage(samples: DataFrame) -> DataFrame:
@@ -65,35 +51,42 @@ FROM resource_samples GROUP BY ALL
 """
 
 
-def update_daily_usage(store: TableStore, commit: str) -> DataFrame:
+def update_daily_usage(store: Warehouse, commit: str) -> DataFrame:
     """Bring the stored daily usage up to date and return it.
 
-    A day is computed anew from all its samples.  Where fewer of them are left than were counted before, because
-    old samples were removed, the stored row stays.
+    Only days of accounts that gained samples since the last run are computed, from all their samples.  Where fewer are
+    left than were counted before, because old samples were removed, the earlier figures stay.
     """
-    store.schemas.update(REPORT_SCHEMAS)
-    both = store.read("daily_usage").withColumn("fresh", F.lit(0)).unionByName(
-        daily_usage(store.read("resource_samples")).withColumn("fresh", F.lit(1))
-    )
-    columns = [c for c in REPORT_SCHEMAS["daily_usage"].fieldNames() if c not in ("account_id", "day")]
-    fullest = F.max_by(F.struct(*columns), F.struct("samples", "fresh")).alias("row")
-    rows = both.groupBy("account_id", "day").agg(fullest).select("account_id", "day", "row.*")
-    store.replace("daily_usage", rows, commit)
-    return store.read("daily_usage")
+    store.define("daily_usage", DAILY_USAGE)
+    store.define("daily_usage_sources", "source string")
+    samples = store.read("resource_samples")
+    known = store.read("daily_usage_sources", without=commit)
+    if not known.isEmpty():
+        new = store.rows("resource_samples").join(known, F.col(COMMIT) == F.col("source"), "left_anti")
+        changed = new.select("account_id", utc_date("ts").alias("day")).distinct()
+        days = [row.day for row in changed.select("day").distinct().collect()]
+        samples = store.read("resource_samples", days=days).withColumn("day", utc_date("ts")).join(changed, ["account_id", "day"], "left_semi")
+    store.put("daily_usage", daily_usage(samples), commit)
+    sources = store.rows("resource_samples").select(F.col(COMMIT).alias("source")).distinct()
+    store.put("daily_usage_sources", sources.unionByName(store.spark.createDataFrame([("archive",)], "source string")), commit)
+    both = store.read("daily_usage")
+    columns = [c for c in both.columns if c not in ("account_id", "day")]
+    fullest = F.max_by(F.struct(*columns), "samples").alias("row")
+    return both.groupBy("account_id", "day").agg(fullest).select("account_id", "day", "row.*")
 
 
 def daily_usage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily usage figures of every account, stored apart from the samples so that they outlive them."""
-    return update_daily_usage(work_store(spark, data_dir), COMMIT)
+    return update_daily_usage(work_warehouse(spark, data_dir), JOB)
 
 
-def update_site_uptime(store: TableStore, commit: str) -> DataFrame:
+def update_site_uptime(store: Warehouse, commit: str) -> DataFrame:
     """Store all outages of web sites as ``site_outages``, and return the availability of every site and month."""
-    store.schemas.update(REPORT_SCHEMAS)
+    store.define("site_outages", "service_id bigint, began_at timestamp, ended_at timestamp, first_error string")
     sites = store.read("services").where("kind = 'www'").join(store.read("accounts"), "account_id")
     sites = sites.select("service_id", "account_id", "login", "name")
     checks = store.read("status_samples").where("status in ('online', 'offline')").join(sites.select("service_id"), "service_id", "left_semi")
-    store.replace("site_outages", outages(checks), commit)
+    found = store.put("site_outages", outages(checks), commit)
 
     def month(column: str):
         return F.trunc(utc_date(column), "month").alias("month")
@@ -103,7 +96,7 @@ def update_site_uptime(store: TableStore, commit: str) -> DataFrame:
         F.count("*").alias("checks"), online.alias("online_checks"), (online / F.count("*") * 100).alias("uptime_pct")
     )
     seconds = (F.unix_micros("ended_at") - F.unix_micros("began_at")) / 1_000_000
-    down = store.read("site_outages").groupBy("service_id", month("began_at")).agg(
+    down = found.groupBy("service_id", month("began_at")).agg(
         F.count("*").alias("outages"), F.max(seconds).alias("longest_outage_seconds")
     )
     return monthly.join(down, ["service_id", "month"], "left").join(sites, "service_id").select(
@@ -114,59 +107,32 @@ def update_site_uptime(store: TableStore, commit: str) -> DataFrame:
 
 def site_uptime_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly availability of every web site: share of checks online, outages and the longest one."""
-    return update_site_uptime(work_store(spark, data_dir), COMMIT)
-
-
-# --- retention ---------------------------------------------------------------
-
-
-def _retained(name: str) -> Callable[[SparkSession, str], DataFrame]:
-    def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        store = work_store(spark, data_dir)
-        retain_table(store, name, COMMIT)
-        return store.read(name)
-
-    job.__doc__ = f"Rewrite ``{name}`` without its expired rows and return the rows that stay."
-    return job
-
-
-retain_resource_samples = _retained("resource_samples")
-retain_size_samples = _retained("size_samples")
-retain_status_samples = _retained("status_samples")
-retain_store_sizes = _retained("store_sizes")
-retain_alarms = _retained("alarms")
-
-
-def nightly_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rewrite the five series tables without expired rows; rows kept and removed per table."""
-    return run_retention(work_store(spark, data_dir), COMMIT)
+    return update_site_uptime(work_warehouse(spark, data_dir), JOB)
 
 
 # --- alarms ------------------------------------------------------------------
 
 
-def evaluate_stored_alarms(store: TableStore, commit: str, since: datetime = CONTINUE_SINCE) -> DataFrame:
+def evaluate_stored_alarms(store: Warehouse, commit: str, since: datetime = CONTINUE_SINCE) -> DataFrame:
     """Continue the stored alarms with samples newer than ``since``; updates ``alarms`` and the outbox."""
-    shared_work_dir(store.spark)
+    with_further_tables(store)
     newer = store.read("resource_samples").where(F.col("ts") > ts_lit(since))
-    actions = al.continue_alarms(store.read("alarms"), newer).checkpoint()
-    apply_alarm_actions(store, actions, newer, store.read("accounts"), commit)
-    return actions
+    events = update_alarms(store, read_alarms(store, without=commit), newer, store.read("accounts"), commit)
+    return events.select("account_id", "alarm_type", "action", "at")
 
 
 def evaluate_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     """Open and close actions of the newest samples, applied to the alarms table, with one message per opening."""
-    return evaluate_stored_alarms(work_store(spark, data_dir), COMMIT)
+    return evaluate_stored_alarms(work_warehouse(spark, data_dir), JOB)
 
 
 def alarm_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
     """One message per alarm opening of the whole usage history, written to the outbox."""
-    store = work_store(spark, data_dir)
-    samples = store.read("resource_samples")
-    shared_work_dir(spark)
-    messages = al.alarm_notifications(al.alarm_episodes(samples), samples, store.read("accounts")).checkpoint()
-    store.append("outbox", messages, COMMIT)
-    return messages
+    store = with_further_tables(work_warehouse(spark, data_dir))
+    store.define("messages", "account_id bigint, alarm_type string, opened_at timestamp, text string")
+    messages = store.put("messages", al.alarm_notifications(store.read("resource_samples"), store.read("accounts")), JOB)
+    store.put("outbox", messages, JOB)
+    return messages.drop(COMMIT)
 
 
 # --- feeds -------------------------------------------------------------------
@@ -174,87 +140,91 @@ def alarm_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every refused report or element with the reason, as kept in the quarantine table."""
-    store = work_store(spark, data_dir)
-    store.append("feed_rejects", fd.feed_rejects(Tables(spark, data_dir).feed_reports), COMMIT)
-    return store.read("feed_rejects")
+    store = with_further_tables(work_warehouse(spark, data_dir))
+    refused = fd.feed_units(Tables(spark, data_dir).feed_reports).where("reason is not null")
+    return store.put("feed_rejects", refused, JOB).drop(COMMIT)
+
+
+def _ingested(spark: SparkSession, data_dir: str, route: str) -> Warehouse:
+    store, t = work_warehouse(spark, data_dir), Tables(spark, data_dir)
+    ingest_batch(store, t.feed_reports, t.probes, t.fetched_pages, JOB, [route])
+    return store
 
 
-def append_ingested(store: TableStore, stored: ing.Stored, result: dict[str, DataFrame], commit: str) -> DataFrame:
-    """Append new accounts, services, samples and links of one feed to the store; returns the feed's report."""
-    shared_work_dir(store.spark)
-    report = result["report"].checkpoint()
-    for name, known in (("accounts", stored.accounts), ("services", stored.services)):
-        key = f"{name[:-1]}_id"
-        store.append(name, result[name].join(known.select(key), key, "left_anti"), commit)
-    for name in ("resource_samples", "size_samples", "status_samples", "service_technologies"):
-        if name in result and name in SCHEMAS:
-            store.append(name, result[name], commit)
-    return report
+def added_usage(store: Warehouse, commit_prefix: str) -> DataFrame:
+    """Resource samples of all commits with this prefix, with login and server as kept."""
+    named = ing.account_ids(store.read("accounts")).select("account_id", F.col("kept_login").alias("login"), "server")
+    added = store.rows("resource_samples").where(F.col(COMMIT).startswith(commit_prefix))
+    return added.join(named, "account_id").select("login", "server", "ts", *RESOURCE_MEASURE_NAMES, "seq")
 
 
-def _ingest(spark: SparkSession, data_dir: str, ingest: Callable[..., dict[str, DataFrame]], *tables: str) -> DataFrame:
-    store, t = work_store(spark, data_dir), Tables(spark, data_dir)
-    stored = stored_state(store)
-    return append_ingested(store, stored, ingest(stored, t.feed_reports, *(getattr(t, name) for name in tables)), COMMIT)
+def added_service_samples(store: Warehouse, name: str, kind: str, commit: str) -> DataFrame:
+    """Samples that a commit added for services of one kind, with login, server and service name as kept."""
+    named = ing.account_ids(store.read("accounts")).select("account_id", F.col("kept_login").alias("login"), "server")
+    services = store.read("services").where(F.col("kind") == kind).join(named, "account_id").select("service_id", "login", "server", "name", "db_engine")
+    return store.added(name, commit).join(services, "service_id")
 
 
 def ingest_resource_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the resource feed into the stored tables; the usage rows it adds."""
-    return _ingest(spark, data_dir, ing.ingest_resources)
+    return added_usage(_ingested(spark, data_dir, fd.RESOURCE_ROUTE), JOB)
 
 
 def ingest_mailbox_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the mailbox feed into the stored tables; the size rows it adds."""
-    return _ingest(spark, data_dir, ing.ingest_mailboxes)
+    added = added_service_samples(_ingested(spark, data_dir, fd.MAILBOX_ROUTE), "size_samples", "mail", JOB)
+    return added.select("login", "server", "name", "ts", "size_mb", "seq")
 
 
 def ingest_database_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the database feed into the stored tables; the size rows it adds."""
-    return _ingest(spark, data_dir, ing.ingest_databases)
+    added = added_service_samples(_ingested(spark, data_dir, fd.DATABASE_ROUTE), "size_samples", "database", JOB)
+    return added.select("login", "server", "name", "db_engine", "ts", "size_mb", "seq")
 
 
 def ingest_site_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the site feed with its probes and pages into the stored tables; the status rows it adds."""
-    return _ingest(spark, data_dir, ing.ingest_sites, "probes", "fetched_pages")
+    added = added_service_samples(_ingested(spark, data_dir, fd.SITE_ROUTE), "status_samples", "www", JOB)
+    return added.select("login", "server", F.col("name").alias("domain"), "ts", "status", "ping_ms", "error", "seq")
 
 
 def upsert_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the accounts that the feed introduces to the accounts table; all accounts, new ones marked."""
-    store, result = work_store(spark, data_dir), feeds.upsert_accounts(spark, data_dir)
-    store.append("accounts", result.where("is_new"), COMMIT)
-    return result
+    store, t = work_warehouse(spark, data_dir), Tables(spark, data_dir)
+    new = store.put("accounts", ing.new_accounts(t.accounts, fd.feed_units(t.feed_reports)), JOB).drop(COMMIT)
+    return t.accounts.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
 
 
 def upsert_services(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the services that the four feeds introduce, and their accounts; all services, new ones marked."""
-    store, feed = work_store(spark, data_dir), Tables(spark, data_dir).feed_reports
-    stored = stored_state(store)
-    accounts, units = ing.upsert_accounts(stored.accounts, feed), ing.service_units(feed)
-    services = ing.services_after(stored, accounts.drop("is_new"), units)
-    store.append("accounts", accounts.where("is_new"), COMMIT)
-    store.append("services", services.join(stored.services.select("service_id"), "service_id", "left_anti"), COMMIT)
-    return ing.upsert_services(stored.services, accounts.drop("is_new"), units)
+    store, t = work_warehouse(spark, data_dir), Tables(spark, data_dir)
+    accounts = take_units(store, t.feed_reports, JOB).accounts
+    new = store.added("services", JOB).drop(COMMIT).withColumn("is_new", F.lit(True))
+    every = t.services.withColumn("is_new", F.lit(False)).unionByName(new)
+    return every.join(accounts, "account_id", "left").select("service_id", "login", "server", "kind", "name", "db_engine", "is_new")
 
 
 def append_new_resource_samples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Append the feed's first sample of every new account and time; the whole table afterwards."""
-    store = work_store(spark, data_dir)
-    store.append("resource_samples", ing.new_resource_samples(stored_state(store), Tables(spark, data_dir).feed_reports), COMMIT)
+    """Append the feed's first sample of every new time of a stored account; the whole table afterwards."""
+    store, t = with_further_tables(work_warehouse(spark, data_dir)), Tables(spark, data_dir)
+    units = store.put("feed_units", fd.feed_units(t.feed_reports), JOB)
+    store.put("resource_samples", ing.new_usage(t.resource_samples, t.accounts, units), JOB)
     return store.read("resource_samples")
 
 
-def _add_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All technology links after adding the detected ones, with the commit that wrote them."""
-    store = work_store(spark, data_dir)
-    store.append("service_technologies", feeds.technology_fingerprinting(spark, data_dir), COMMIT)
-    return store.commits("service_technologies")
+def _linked(spark: SparkSession, data_dir: str) -> tuple[Tables, DataFrame]:
+    """The stored tables and the links that this run added to them."""
+    store, t = work_warehouse(spark, data_dir), Tables(spark, data_dir)
+    pairs = ing.site_links(fd.feed_units(t.feed_reports), t.fetched_pages, t.services, t.accounts)
+    return t, store.put("service_technologies", ing.new_links(pairs, t.technologies, t.service_technologies), JOB).drop(COMMIT)
 
 
 def technology_fingerprinting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect technologies on the fetched pages of stored sites and add the missing links; the links added."""
-    return _add_links(spark, data_dir).where(F.col("commit") == COMMIT).select("service_id", "technology")
+    return _linked(spark, data_dir)[1]
 
 
 def link_technologies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge detected technologies into the stored links; all links, new ones marked."""
-    return _add_links(spark, data_dir).select("service_id", "technology", (F.col("commit") == COMMIT).alias("is_new")).distinct()
+    t, new = _linked(spark, data_dir)
+    return t.service_technologies.distinct().withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))

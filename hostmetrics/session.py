@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -36,3 +38,9 @@ def shared_work_dir(spark: SparkSession) -> str:
     folder = tempfile.mkdtemp(prefix="hostmetrics-")
     sc.setCheckpointDir(folder)
     return folder
+
+
+def run_together(*steps: Callable[[], object]) -> list:
+    """Run steps that do not depend on each other at the same time, so that small jobs fill the cluster together."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        return [done.result() for done in [pool.submit(step) for step in steps]]

@@ -233,6 +233,39 @@ def feed_rejects(feed: DataFrame) -> DataFrame:
     return out
 
 
+def feed_units(feed: DataFrame) -> DataFrame:
+    """All reports of all four routes in typed form, each body parsed once.
+
+    One row per resource report and per element of the others, with ``reason`` if it is refused.  A refused
+    report, or one without elements, has one row with a null ``item``.  ``name`` is the mailbox, database or domain.
+    """
+    route, v, e = F.col("route"), F.col("v"), F.col("e")
+    env = envelopes(feed).withColumn("refusal", report_refusal())
+    listed = F.col("refusal").isNull() & (route != RESOURCE_ROUTE)
+    items = F.when(listed, F.try_variant_get(v, "$.dane", "array<variant>"))
+    rows = env.select("*", F.posexplode_outer(items).alias("item", "e"))
+    engine, valid = engine_of(json_type(e, "$.rodzaj"), F.try_variant_get(e, "$.rodzaj", "string"))
+    name = F.when(route == MAILBOX_ROUTE, json_string(e, "$.mail")).when(route == DATABASE_ROUTE, json_string(e, "$.nazwa"))
+    sent = F.when(route == RESOURCE_ROUTE, json_string(v, "$.dane.data_i_czas")).otherwise(json_string(e, "$.data"))
+    measures = _resource_columns()[1:]
+    typed = rows.select(
+        "seq", "received_at", "route", "nick", "panel", "item", "refusal",
+        F.when(route == SITE_ROUTE, json_string(e, "$.domena")).otherwise(name).alias("name"),
+        F.when(route == DATABASE_ROUTE, engine).alias("engine"),
+        valid.alias("engine_valid"),
+        F.when(route == SITE_ROUTE, F.col("received_at")).otherwise(parse_report_time(sent)).alias("ts"),
+        F.when(route == DATABASE_ROUTE, round_to_type(json_number(e, "$.rozmiar"), 2, "decimal(10,2)"))
+        .otherwise(bytes_to_mb(json_number(e, "$.rozmiar_bajty"))).alias("size_mb"),
+        *measures,
+    ).select("*", F.col("name").alias("mail"), F.col("name").alias("domain"))
+    refused = F.when(route == MAILBOX_ROUTE, mailbox_refusal()).when(route == DATABASE_ROUTE, database_refusal()).when(route == SITE_ROUTE, site_refusal())
+    reason = F.coalesce("refusal", F.when(F.col("item").isNotNull(), refused))
+    return typed.select(*UNIT_COLUMNS[:7], "ts", "size_mb", *[c for _, c, _, _ in RESOURCE_FIELDS], reason.alias("reason"), "item")
+
+
+UNIT_COLUMNS = ["seq", "received_at", "route", "nick", "panel", "name", "engine"]
+
+
 def classify_probes(probes: DataFrame, feed: DataFrame) -> DataFrame:
     """Probe results as status samples at the report's receipt time: online with the
     latency rounded half away from zero, or offline with the first 255 characters of output."""

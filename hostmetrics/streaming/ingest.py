@@ -1,40 +1,33 @@
-"""Continuous ingestion of the report feeds into a table store.
-
-The feed is a file stream (new Parquet files of raw reports in a landing
-folder).  Every micro-batch runs the batch ingest against the store with the
-batch id as commit id: state is read without the batch's own rows and every
-output is written as that commit, so a batch replayed after a failure
-replaces its partial output and the store ends up as if it ran once.  The
-stream checkpoint records which files were consumed.  There is no watermark:
-samples are accepted however late they arrive, and first-wins keys are kept
-forever in the stored tables themselves.
+"""Continuous ingestion of the report feeds into the stored tables.
+
+The feed is a file stream: new Parquet files of raw reports in a landing folder.  Every micro-batch runs the batch
+ingest with the batch id as its commit, so a batch repeated after a failure replaces its partial output, and the tables end
+up as if it ran once.  The checkpoint records which files were taken; a later run with the same folder goes on
+from there.  There is no watermark: samples are accepted however late they arrive, as the stored tables
+themselves say what is known.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
+from hostmetrics.operators import ingest as ing
 from hostmetrics.operators.latest import latest_per_key
-from hostmetrics.plans.store_jobs import (
-    ingest_batch,
-    latest_usage,
-    open_store,
-    rows_added,
-)
+from hostmetrics.plans.ingestion import TAKEN, ingest_batch, rows_added, start_latest, update_latest
+from hostmetrics.plans.stored import added_usage
 from hostmetrics.session import shared_work_dir
-from hostmetrics.sources.store import TableStore
+from hostmetrics.sources import feeds as fd
 from hostmetrics.sources.tables import RESOURCE_MEASURE_NAMES, SCHEMAS, read_table, stream_source
+from hostmetrics.sources.warehouse import COMMIT, Warehouse
 
 # Files of a stored feed table taken into one micro-batch: each batch reads the stored keys once.
 FILES_PER_BATCH = 1000
 STREAM_PREFIX = "stream-"
-LATEST_USAGE_SCHEMA = "login string, server string, ts timestamp, " + ", ".join(
-    f"{f.name} {f.dataType.simpleString()}" for f in SCHEMAS["resource_samples"].fields if f.name in RESOURCE_MEASURE_NAMES
-)
-LATEST_SITE_SCHEMA = "login string, server string, domain string, ts timestamp, status string, ping_ms int, error string"
 
 
 def feed_stream(spark: SparkSession, landing: str, name_filter: str | None = None, files_per_batch: int = 1) -> DataFrame:
@@ -45,94 +38,30 @@ def feed_stream(spark: SparkSession, landing: str, name_filter: str | None = Non
     return reader.parquet(landing)
 
 
-def commit_id(batch_id: int) -> str:
-    return f"{STREAM_PREFIX}{batch_id:010d}"
-
-
-def _merge_latest(store: TableStore, commit: str) -> None:
-    """Fold this batch's accepted samples into the per-account and per-site latest tables."""
-    if store.exists("latest_usage"):
-        usage = store.read("latest_usage", exclude_commit=commit)
-    else:
-        usage = latest_usage(store.read("resource_samples", exclude_commit=commit), store.read("accounts"))
-    added = store.commits("resource_reports").where(F.col("commit") == commit).select(usage.columns)
-    both = usage.withColumn("_rank", F.lit(0)).unionByName(added.withColumn("_rank", F.lit(1)))
-    keyed = both.withColumn("lk", F.lower("login"))
-    newest = latest_per_key(keyed, ["lk", "server"], ["ts", "_rank"]).drop("lk", "_rank")
-    store.replace_once("latest_usage", newest.select(usage.columns).checkpoint(eager=True), commit)
-
-    if store.exists("latest_site_status"):
-        sites = store.read("latest_site_status", exclude_commit=commit)
-    else:
-        sites = _stored_site_status(store, commit)
-    fresh = store.commits("site_reports").where(F.col("commit") == commit).select(sites.columns)
-    both = sites.withColumn("_rank", F.lit(0)).unionByName(fresh.withColumn("_rank", F.lit(1)))
-    keyed = both.withColumn("lk", F.lower("login")).withColumn("ld", F.lower("domain"))
-    newest = latest_per_key(keyed, ["lk", "server", "ld"], ["ts", "_rank"]).drop("lk", "ld", "_rank")
-    store.replace_once("latest_site_status", newest.select(sites.columns).checkpoint(eager=True), commit)
-
+def ingest_stream(
+    store: Warehouse, feed: DataFrame, probes: DataFrame, pages: DataFrame, checkpoint: str, routes: Sequence[str] = fd.ROUTES
+) -> StreamingQuery:
+    """Start ingestion of a stream of raw reports; it stops once the files present at the start are taken."""
+    start_latest(store)
 
-def _stored_site_status(store: TableStore, commit: str) -> DataFrame:
-    from hostmetrics.operators.ingest import account_directory
+    def each(batch: DataFrame, batch_id: int) -> None:
+        commit = f"{STREAM_PREFIX}{batch_id:010d}"
+        ingest_batch(store, batch, probes, pages, commit, routes)
+        update_latest(store, commit)
 
-    accounts = store.read("accounts")
-    sites = store.read("services").where(F.col("kind") == "www")
-    latest = latest_per_key(store.read("status_samples", exclude_commit=commit), ["service_id"], ["ts"])
-    directory = account_directory(accounts).select("lk", "server", "login")
-    owners = accounts.select("account_id", F.lower("login").alias("lk"), "server")
-    j = latest.join(sites.select("service_id", "account_id", F.col("name").alias("domain")), "service_id")
-    j = j.join(owners, "account_id").join(directory, ["lk", "server"])
-    return j.select("login", "server", "domain", "ts", "status", "ping_ms", "error")
+    return feed.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
-def ingest_stream(
-    spark: SparkSession,
-    landing: str,
-    store: TableStore,
-    data_dir: str,
-    checkpoint: str,
-    name_filter: str | None = None,
-    files_per_batch: int = 1,
-):
-    """Start the ingest stream; it stops once the files present at start are consumed."""
-    from hostmetrics.plans.store_jobs import EXTRA_SCHEMAS
-
-    shared_work_dir(spark)
-    store.schemas.update(EXTRA_SCHEMAS)
-    store.schemas["latest_usage"] = spark.createDataFrame([], LATEST_USAGE_SCHEMA).schema
-    store.schemas["latest_site_status"] = spark.createDataFrame([], LATEST_SITE_SCHEMA).schema
-    probes = read_table(spark, data_dir, "probes")
-    pages = read_table(spark, data_dir, "fetched_pages")
+def run_feed_stream(spark: SparkSession, data_dir: str, folder: str | None = None, routes: Sequence[str] = fd.ROUTES) -> Warehouse:
+    """Stream the report feed of ``data_dir`` into a warehouse over its tables, and wait.
 
-    def each(batch: DataFrame, batch_id: int) -> None:
-        commit = commit_id(batch_id)
-        batch = batch.persist()
-        ingest_batch(store, batch, probes, pages, commit)
-        _merge_latest(store, commit)
-        batch.unpersist()
-
-    return (
-        feed_stream(spark, landing, name_filter, files_per_batch)
-        .writeStream.foreachBatch(each)
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-
-
-def _workspace(spark: SparkSession) -> str:
-    return f"{shared_work_dir(spark)}/stream-{uuid.uuid4().hex[:12]}"
-
-
-def run_feed_stream(spark: SparkSession, data_dir: str) -> TableStore:
-    """Stream the report feed of ``data_dir`` into a fresh store layered over its tables, and wait."""
-    work = _workspace(spark)
-    store = open_store(spark, f"{work}/store", base_dir=data_dir)
-    landing, name_filter = stream_source(spark, data_dir, "feed_reports")
-    query = ingest_stream(
-        spark, landing, store, data_dir, f"{work}/checkpoint", name_filter=name_filter, files_per_batch=FILES_PER_BATCH
-    )
-    query.awaitTermination()
+    ``folder`` holds the warehouse and the checkpoint; naming it again takes only reports that arrived since.
+    """
+    folder = folder or f"{shared_work_dir(spark)}/stream-{uuid.uuid4().hex[:12]}"
+    store = Warehouse(spark, f"{folder}/tables", archive=data_dir, period="month")
+    feed = feed_stream(spark, *stream_source(spark, data_dir, "feed_reports"), FILES_PER_BATCH)
+    probes, pages = read_table(spark, data_dir, "probes"), read_table(spark, data_dir, "fetched_pages")
+    ingest_stream(store, feed, probes, pages, f"{folder}/checkpoint", routes).awaitTermination()
     return store
 
 
@@ -143,17 +72,47 @@ def stream_ingest_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_append_new_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Resource samples the streamed feed appended: first arrival per account and time."""
-    store = run_feed_stream(spark, data_dir)
-    return store.commits("resource_reports").where(F.col("commit").startswith(STREAM_PREFIX)).select(
-        "login", "server", "ts", "seq"
-    )
+    store = run_feed_stream(spark, data_dir, routes=[fd.RESOURCE_ROUTE])
+    return added_usage(store, STREAM_PREFIX).select("login", "server", "ts", "seq")
+
+
+def latest_usage(store: Warehouse) -> DataFrame:
+    """Every account's current usage, from the table that ingestion keeps fresh."""
+    named = ing.account_ids(store.read("accounts")).select("account_id", F.col("kept_login").alias("login"), "server")
+    newest = latest_per_key(store.read("latest_usage"), ["account_id"], ["ts"])
+    return newest.join(named, "account_id").select("login", "server", "ts", *RESOURCE_MEASURE_NAMES)
 
 
 def stream_latest_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every account's current usage after streaming the feed over the stored samples."""
-    return run_feed_stream(spark, data_dir).read("latest_usage")
+    return latest_usage(run_feed_stream(spark, data_dir, routes=[fd.RESOURCE_ROUTE]))
+
+
+def latest_site_status(store: Warehouse) -> DataFrame:
+    """Every site's latest status, from the table that ingestion keeps fresh."""
+    named = ing.account_ids(store.read("accounts")).select("account_id", F.col("kept_login").alias("login"), "server")
+    sites = store.read("services").join(named, "account_id").select("service_id", "login", "server", F.col("name").alias("domain"))
+    newest = latest_per_key(store.read("latest_site_status"), ["service_id"], ["ts"])
+    return newest.join(sites, "service_id").select("login", "server", "domain", "ts", "status", "ping_ms", "error")
 
 
 def stream_latest_site_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every site's latest status after streaming the site feed and its probes."""
-    return run_feed_stream(spark, data_dir).read("latest_site_status")
+    return latest_site_status(run_feed_stream(spark, data_dir, routes=[fd.SITE_ROUTE]))
+
+
+def alarm_events(store: Warehouse) -> DataFrame:
+    """All openings and closings of alarms by streamed samples, openings with their message."""
+    log = store.rows("alarm_log").where(F.col(COMMIT).startswith(STREAM_PREFIX) & (F.col("action") != TAKEN))
+    return log.select("login", "server", "alarm_type", "action", "at", "text")
+
+
+def stream_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Open and close events of the streamed usage reports, per account and alarm type, in order of arrival."""
+    return alarm_events(run_feed_stream(spark, data_dir, routes=[fd.RESOURCE_ROUTE])).drop("text")
+
+
+def stream_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One chat message per alarm opening in the streamed usage reports, as written to the outbox."""
+    events = alarm_events(run_feed_stream(spark, data_dir, routes=[fd.RESOURCE_ROUTE])).where("action = 'open'")
+    return events.select("login", "server", "alarm_type", F.col("at").alias("opened_at"), "text")

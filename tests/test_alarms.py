@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from hostmetrics.operators import alarms as al
 from hostmetrics.plans import alarms as pa
+from hostmetrics.plans import stored
 from tests.oracle import assert_same
 
 UTC = timezone.utc
@@ -33,7 +34,7 @@ def test_cpu_episodes(spark):
 def test_notification_text(spark):
     df = spark.createDataFrame([sample(0, "95.5")], SCHEMA)
     acc = spark.createDataFrame([(1, "abc", "h01.panelhost.example")], "account_id long, login string, server string")
-    n = al.alarm_notifications(al.alarm_episodes(df), df, acc).first()
+    n = al.alarm_notifications(df, acc).first()
     assert n.text == "Wysokie użycie CPU\nSerwer: h01.panelhost.example\nLogin: abc\nCPU: 95.50%"
 
 
@@ -48,14 +49,14 @@ def test_next_alarm_table_closes_duplicates(spark):
     actions = al.continue_alarms(alarms, samples)
     acts = sorted((a.alarm_type, a.action) for a in actions.collect())
     assert acts == [("cpu", "close"), ("cpu", "open")]
-    table = al.next_alarm_table(alarms, actions).collect()
+    table = al.newest_alarms(alarms.unionByName(al.alarm_changes(alarms, actions))).collect()
     assert sum(1 for r in table if r.active) == 1 and len(table) == 3
 
 
 @pytest.mark.parametrize("job,sql", [
     (pa.threshold_breaches, pa.THRESHOLD_BREACHES_SQL),
     (pa.alarm_episodes, pa.ALARM_EPISODES_SQL),
-    (pa.evaluate_alarms, pa.EVALUATE_ALARMS_SQL),
+    (stored.evaluate_alarms, pa.EVALUATE_ALARMS_SQL),
 ])
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_matches_sql(spark, data_root, folder, job, sql):
@@ -63,9 +64,11 @@ def test_matches_sql(spark, data_root, folder, job, sql):
     assert_same(job(spark, d), d, sql)
 
 
-def test_notifications_one_per_opening(spark, sf001):
-    n = pa.alarm_notifications(spark, sf001)
-    assert n.count() == n.select("account_id", "alarm_type", "opened_at").distinct().count()
+def test_every_opening_of_a_known_account_has_a_message(spark, sf001):
+    known = {r.account_id for r in spark.read.parquet(f"{sf001}/accounts.parquet").collect()}
+    rows = stored.alarm_notifications(spark, sf001).collect()
+    want = {(r.account_id, r.alarm_type, r.opened_at) for r in pa.alarm_episodes(spark, sf001).collect() if r.account_id in known}
+    assert len(rows) == len(want) and {(r.account_id, r.alarm_type, r.opened_at) for r in rows} == want
 
 
 def test_copied_sample_gives_one_message(spark):
@@ -74,4 +77,4 @@ def test_copied_sample_gives_one_message(spark):
     acc = spark.createDataFrame([(1, "abc", "h01.panelhost.example")], "account_id long, login string, server string")
     eps = al.alarm_episodes(df).where("alarm_type = 'cpu'").collect()
     assert len(eps) == 1 and eps[0].closed_at is not None
-    assert al.alarm_notifications(al.alarm_episodes(df), df, acc).count() == 1
+    assert al.alarm_notifications(df, acc).count() == 1

@@ -2,16 +2,15 @@
 
 import pytest
 
-from hostmetrics.plans import alarms, feeds, forecasts, history, retention, snapshots, views
+from hostmetrics.plans import alarms, feeds, forecasts, history, snapshots, stored, views
 
 JOBS = [
     snapshots.current_usage, snapshots.site_status, snapshots.last_n_size_samples,
     history.service_overview, history.service_detail_history, history.resource_history, history.status_history,
     history.filled_sizes, forecasts.service_detail_summary, forecasts.resource_summary,
-    forecasts.service_detail_forecast, alarms.alarm_episodes, alarms.evaluate_alarms,
+    forecasts.service_detail_forecast, alarms.alarm_episodes,
     views.carry_forward_resources, views.paginate_resource_history, views.resource_history_page,
-    views.status_history_page, feeds.ingest_resource_reports, feeds.ingest_site_reports, feeds.feed_rejects,
-    retention.nightly_retention,
+    views.status_history_page, feeds.parse_database_reports,
 ]
 
 
@@ -27,7 +26,7 @@ def test_plan_is_jvm_only_and_partitioned(spark, sf001, job):
             assert "Aggregate" in lines[i + 1], lines[i + 1]
 
 
-@pytest.mark.parametrize("job", [history.status_history, alarms.alarm_episodes, feeds.ingest_resource_reports,
+@pytest.mark.parametrize("job", [history.status_history, alarms.alarm_episodes, stored.ingest_resource_reports,
                                  views.resource_history_page], ids=lambda j: j.__name__)
 def test_results_do_not_depend_on_partitioning(spark, sf001, job):
     before = spark.conf.get("spark.sql.shuffle.partitions")

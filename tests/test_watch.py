@@ -4,9 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from hostmetrics.operators.outages import outages
-from hostmetrics.plans import forecasts, merging, stored, watch
-from hostmetrics.plans.store_jobs import work_store
+from hostmetrics.plans import forecasts, merging, retention, stored, watch
 from hostmetrics.sources.tables import SCHEMAS
+from hostmetrics.sources.warehouse import work_warehouse
 from tests.oracle import assert_same
 
 UTC = timezone.utc
@@ -70,9 +70,9 @@ def test_daily_usage_outlives_its_samples(spark, tmp_path):
     from decimal import Decimal
 
     old, new = (1, t("2024-01-01 10:00:00"), Decimal(10)), (1, t("2026-01-01 10:00:00"), Decimal(30))
-    store = work_store(spark, write(spark, tmp_path / "d", resource_samples=[old, new]))
+    store = work_warehouse(spark, write(spark, tmp_path / "d", resource_samples=[old, new]))
     first = sorted(stored.update_daily_usage(store, "a").collect())
-    stored.retain_table(store, "resource_samples", "purge")
+    retention.retain_table(store, "resource_samples", "purge")
     assert store.read("resource_samples").count() == 1
     assert sorted(stored.update_daily_usage(store, "b").collect()) == first and [r.samples for r in first] == [1, 1]
 
@@ -90,7 +90,7 @@ def test_duplicates_merge_once(spark, tmp_path):
         size_samples=[(11, at[0], Decimal(5)), (12, at[0], Decimal(5))],
         alarms=[(1, 2, "cpu", True, at[0])],
     )
-    store = work_store(spark, folder)
+    store = work_warehouse(spark, folder)
     counts = {r.table_name: tuple(r)[1:] for r in merging.merge_stored_duplicates(store, "one").collect()}
     assert counts == {
         "accounts": (3, 0, 1), "services": (4, 2, 1), "service_technologies": (3, 1, 1), "resource_samples": (4, 1, 1),
