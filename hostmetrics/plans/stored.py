@@ -138,11 +138,16 @@ def alarm_notifications(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- feeds -------------------------------------------------------------------
 
 
+def _typed_feed(spark: SparkSession, data_dir: str) -> tuple[Warehouse, DataFrame]:
+    """A warehouse over a data folder, and the typed units of the folder's feed in it."""
+    store = with_further_tables(work_warehouse(spark, data_dir))
+    return store, store.put("feed_units", fd.feed_units(Tables(spark, data_dir).feed_reports), JOB)
+
+
 def feed_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every refused report or element with the reason, as kept in the quarantine table."""
-    store = with_further_tables(work_warehouse(spark, data_dir))
-    refused = fd.feed_units(Tables(spark, data_dir).feed_reports).where("reason is not null")
-    return store.put("feed_rejects", refused, JOB).drop(COMMIT)
+    store, units = _typed_feed(spark, data_dir)
+    return store.put("feed_rejects", units.where("reason is not null"), JOB).drop(COMMIT)
 
 
 def _ingested(spark: SparkSession, data_dir: str, route: str) -> Warehouse:
@@ -190,8 +195,8 @@ def ingest_site_reports(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def upsert_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the accounts that the feed introduces to the accounts table; all accounts, new ones marked."""
-    store, t = work_warehouse(spark, data_dir), Tables(spark, data_dir)
-    new = store.put("accounts", ing.new_accounts(t.accounts, fd.feed_units(t.feed_reports)), JOB).drop(COMMIT)
+    (store, units), t = _typed_feed(spark, data_dir), Tables(spark, data_dir)
+    new = store.put("accounts", ing.new_accounts(t.accounts, units), JOB).drop(COMMIT)
     return t.accounts.withColumn("is_new", F.lit(False)).unionByName(new.withColumn("is_new", F.lit(True)))
 
 
@@ -206,16 +211,15 @@ def upsert_services(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def append_new_resource_samples(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the feed's first sample of every new time of a stored account; the whole table afterwards."""
-    store, t = with_further_tables(work_warehouse(spark, data_dir)), Tables(spark, data_dir)
-    units = store.put("feed_units", fd.feed_units(t.feed_reports), JOB)
+    (store, units), t = _typed_feed(spark, data_dir), Tables(spark, data_dir)
     store.put("resource_samples", ing.new_usage(t.resource_samples, t.accounts, units), JOB)
     return store.read("resource_samples")
 
 
 def _linked(spark: SparkSession, data_dir: str) -> tuple[Tables, DataFrame]:
     """The stored tables and the links that this run added to them."""
-    store, t = work_warehouse(spark, data_dir), Tables(spark, data_dir)
-    pairs = ing.site_links(fd.feed_units(t.feed_reports), t.fetched_pages, t.services, t.accounts)
+    (store, units), t = _typed_feed(spark, data_dir), Tables(spark, data_dir)
+    pairs = ing.site_links(units, t.fetched_pages, t.services, t.accounts)
     return t, store.put("service_technologies", ing.new_links(pairs, t.technologies, t.service_technologies), JOB).drop(COMMIT)
 
 

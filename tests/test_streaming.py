@@ -1,113 +1,131 @@
+"""Ingestion in one batch, in many and across restarts.  Report bodies are made up for the tests."""
+
+import json
 import os
-import tempfile
+import random
+from datetime import datetime, timedelta, timezone
 
-from pyspark.sql import functions as F
+import pytest
 
-from hostmetrics.operators import ingest as ing
-from hostmetrics.plans import feeds as pf
-from hostmetrics.plans.store_jobs import STORED_TABLES, ingest_batch, open_store, rows_added, run_retention
-from hostmetrics.sources.tables import read_table
-from hostmetrics.streaming import alarms as sa
+from hostmetrics.plans.ingestion import ingest_batch, read_alarms, rows_added
+from hostmetrics.sources import feeds as fd
+from hostmetrics.sources.tables import SCHEMAS, read_table
+from hostmetrics.sources.warehouse import Warehouse, work_warehouse
 from hostmetrics.streaming import ingest as si
+from tests.test_watch import write
 
+UTC = timezone.utc
+T0 = datetime(2026, 12, 31, 10, tzinfo=UTC)
+FIELDS = [field for field, *_ in fd.RESOURCE_FIELDS]
 
-def test_stream_equals_batch_across_restarts(spark, data_root):
-    """Feed split into files, streamed in two runs from one checkpoint, equals one batch ingest."""
-    d = f"{data_root}/sf0.001"
-    work = tempfile.mkdtemp(prefix="hm-test-")
-    feed = read_table(spark, d, "feed_reports")
-    landing = os.path.join(work, "landing")
-    bounds = feed.agg(F.min("seq"), F.max("seq")).first()
-    cut = (bounds[0] + bounds[1]) // 2
-    feed.where(F.col("seq") <= cut).coalesce(1).write.parquet(landing)
-    store = open_store(spark, os.path.join(work, "store"), base_dir=d)
-    q = si.ingest_stream(spark, landing, store, d, os.path.join(work, "cp"))
-    q.awaitTermination()
-    feed.where(F.col("seq") > cut).coalesce(1).write.mode("append").parquet(landing)
-    q = si.ingest_stream(spark, landing, store, d, os.path.join(work, "cp"))
-    q.awaitTermination()
-    streamed = {r.table_name: r.rows_added for r in rows_added(store, si.STREAM_PREFIX).collect()}
-
-    batch_store = open_store(spark, os.path.join(work, "batch"))
-    batch_store.seed(d, STORED_TABLES)
-    ingest_batch(batch_store, feed, read_table(spark, d, "probes"), read_table(spark, d, "fetched_pages"), "once")
-    once = {r.table_name: r.rows_added for r in rows_added(batch_store, "once").collect()}
-    assert streamed == once
-    assert once["resource_samples"] > 0
-    # A retried batch leaves its alarms and messages as they are.
-    messages, alarms = batch_store.read("outbox").count(), batch_store.read("alarms").count()
-    ingest_batch(batch_store, feed, read_table(spark, d, "probes"), read_table(spark, d, "fetched_pages"), "once")
-    assert (batch_store.read("outbox").count(), batch_store.read("alarms").count()) == (messages, alarms)
-    # A replay of the whole feed adds nothing.
-    ingest_batch(batch_store, feed, read_table(spark, d, "probes"), read_table(spark, d, "fetched_pages"), "again")
-    again = {r.table_name: r.rows_added for r in rows_added(batch_store, "again").collect()}
-    assert set(again.values()) == {0}
-    # Retention twice: the second run removes nothing.
-    first = {r.table_name: r.rows_removed for r in run_retention(batch_store, "r1").collect()}
-    second = {r.table_name: r.rows_removed for r in run_retention(batch_store, "r2").collect()}
-    assert set(second.values()) == {0} and sum(first.values()) >= 0
-
-
-def test_stream_alarms_equal_batch_evaluation(spark, data_root):
-    d = f"{data_root}/sf0.001"
-    ev = sa.stream_alarms(spark, d)
-    opens = ev.where("action = 'open'").count()
-    notes = sa.stream_notifications(spark, d)
-    assert notes.count() == opens
-    assert ev.count() == ev.select(F.lower("login"), "server", "alarm_type", "at").distinct().count()
 
+def usage(nick, minute, cpu, ram=10):
+    values = dict.fromkeys(FIELDS, 1) | {"zuzycie_cpu_procent": cpu, "zuzycie_ramu_procent": ram, "limit_procesow": 90}
+    at = (T0 + timedelta(minutes=minute)).strftime("%Y-%m-%d %H:%M:%S")
+    return json.dumps({"nick": nick, "panel": "h1", "dane": {"data_i_czas": at} | values})
+
+
+def some_reports(count=120):
+    """Reports out of order, repeated and from an account that was created twice."""
+    rng = random.Random(7)
+    return [(rng.choice(["ann", "ANN", "bob", "new"]), i // 3 + rng.randint(-4, 4), rng.choice([50, 95]), rng.choice([50, 95])) for i in range(count)]
+
+
+def feed(spark, reports, first=0):
+    rows = [(first + i, T0 + timedelta(seconds=first + i), fd.RESOURCE_ROUTE, usage(*r)) for i, r in enumerate(reports)]
+    return spark.createDataFrame(rows, SCHEMAS["feed_reports"]).coalesce(1)
+
+
+STORED = {
+    "accounts": [(1, "Ann", "h1"), (2, "ann", "h1"), (3, "bob", "h1")],
+    "resource_samples": [(2, T0 + timedelta(minutes=3)), (3, T0 + timedelta(minutes=5))],
+    "alarms": [(1, 2, "cpu", True, T0 - timedelta(days=1), None), (2, 3, "ram", False, T0 - timedelta(days=2), T0 - timedelta(days=1))],
+}
+
+
+def by_plain_loop(reports):
+    """Events of the alarms, taking samples one by one as they arrive."""
+    stored = {("ann", 3), ("bob", 5)}
+    is_open, newest, events = {("ann", "cpu")}, {}, []
+    for nick, minute, cpu, ram in reports:
+        who = nick.lower()
+        if (who, minute) in stored or minute <= newest.get(who, -99):
+            continue
+        newest[who] = minute
+        for kind, value in (("cpu", cpu), ("ram", ram)):
+            if (value >= 90) != ((who, kind) in is_open):
+                is_open ^= {(who, kind)}
+                name = {"ann": "Ann"}.get(who, who)
+                events.append((name, "h1", kind, "open" if value >= 90 else "close", T0 + timedelta(minutes=minute)))
+    return sorted(events)
+
+
+def events_of(store):
+    return sorted((r.login, r.server, r.alarm_type, r.action, r.at.replace(tzinfo=UTC)) for r in si.alarm_events(store).collect())
+
+
+@pytest.mark.parametrize("cuts", [[120], [1, 40, 41, 120]])
+def test_alarms_follow_the_order_of_arrival_whatever_the_batches(spark, tmp_path, cuts):
+    """Every file is a batch; the second half arrives after a restart."""
+    reports, folder = some_reports(), write(spark, tmp_path / "d", **STORED)
+    landing, begin = f"{tmp_path}/landing", 0
+    os.mkdir(landing)
+    store = None
+    for number, end in enumerate(cuts):
+        feed(spark, reports[begin:end], begin).write.mode("append").parquet(landing)
+        begin = end
+        if number in (1, len(cuts) - 1):
+            store = Warehouse(spark, f"{tmp_path}/tables", archive=folder)
+            stream = si.feed_stream(spark, landing)
+            empty = read_table(spark, folder, "probes"), read_table(spark, folder, "fetched_pages")
+            si.ingest_stream(store, stream, *empty, f"{tmp_path}/checkpoint", [fd.RESOURCE_ROUTE]).awaitTermination()
+    want = by_plain_loop(reports)
+    assert len(want) > 20 and events_of(store) == want
+    openings = [e for e in want if e[3] == "open"]
+    assert store.rows("outbox").count() == len(openings)
+    closed = {(r.alarm_type, r.closed_at is None) for r in read_alarms(store).where("alarm_id = 1").collect()}
+    assert closed == {("cpu", False)} and read_alarms(store).count() == 2 + len(openings)
+    newest = {r.login: r.ts.replace(tzinfo=UTC) for r in si.latest_usage(store).collect()}
+    minutes = {"Ann": 3, "bob": 5, "new": -9}
+    for nick, minute, *_ in reports:
+        name = {"ann": "Ann"}.get(nick.lower(), nick.lower())
+        minutes[name] = max(minutes[name], minute)
+    assert newest == {name: T0 + timedelta(minutes=m) for name, m in minutes.items()}
+
+
+def test_a_repeated_batch_changes_nothing_and_a_replay_adds_nothing(spark, tmp_path):
+    folder = write(spark, tmp_path / "d", **STORED)
+    store = Warehouse(spark, f"{tmp_path}/tables", archive=folder, period="month")
+    empty = read_table(spark, folder, "probes"), read_table(spark, folder, "fetched_pages")
+
+    def state():
+        return [sorted(map(repr, store.rows(name).collect())) for name in ("accounts", "resource_samples", "size_samples", "alarms", "outbox", "alarm_log")]
+
+    ingest_batch(store, feed(spark, some_reports(40)), *empty, "a")
+    first = state()
+    ingest_batch(store, feed(spark, some_reports(40)), *empty, "a")
+    assert state() == first and store.rows("outbox").count() > 0
+    ingest_batch(store, feed(spark, some_reports(40), 500), *empty, "b")
+    assert {r.rows_added for r in rows_added(store, "b").collect()} == {0}
+    assert store.added("outbox", "b").count() == 0
 
-def test_latest_usage_stream_matches_batch(spark, data_root):
-    d = f"{data_root}/sf0.001"
-    streamed = si.stream_latest_usage(spark, d).select(F.lower("login").alias("lk"), "server", "ts")
-    t = pf.Tables(spark, d)
-    res = ing.ingest_resources(pf.stored_state(t), t.feed_reports)
-    every = t.resource_samples.unionByName(res["resource_samples"])
-    accounts = res["accounts"]
-    owners = accounts.select("account_id", F.lower("login").alias("lk"), "server")
-    want = every.join(owners, "account_id").groupBy("lk", "server").agg(F.max("ts").alias("ts"))
-    assert sorted(streamed.collect()) == sorted(want.collect())
 
+def test_only_changed_accounts_are_written_to_the_latest_usage(spark, tmp_path):
+    folder = write(spark, tmp_path / "d", **STORED)
+    store = Warehouse(spark, f"{tmp_path}/tables", archive=folder)
+    empty = read_table(spark, folder, "probes"), read_table(spark, folder, "fetched_pages")
+    si.start_latest(store)
+    for commit, minute, changed in (("a", 9, 1), ("b", 8, 0)):
+        ingest_batch(store, feed(spark, [("bob", minute, 5)], minute), *empty, commit)
+        si.update_latest(store, commit)
+        assert store.added("latest_usage", commit).count() == changed
 
-def test_store_prunes_days(spark, data_root):
-    """Sample tables are written per day and a time-range read only lists matching days."""
-    from datetime import datetime, timezone
 
+def test_streamed_tables_equal_the_batch_jobs(spark, data_root):
+    """All four feeds of a data folder, streamed, add the rows that one batch adds."""
     d = f"{data_root}/sf0.001"
-    work = tempfile.mkdtemp(prefix="hm-test-")
-    store = open_store(spark, os.path.join(work, "store"))
-    store.seed(d, ["size_samples"])
-    assert any(name.startswith("day=") for name in os.listdir(os.path.join(work, "store", "size_samples", "v=000001", "commit=seed")))
-    lo, hi = datetime(2026, 12, 30, tzinfo=timezone.utc), datetime(2026, 12, 31, 12, tzinfo=timezone.utc)
-    part = store.read("size_samples", ts_range=(lo, hi))
-    plan = part._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters: [isnotnull(day" in plan
-    want = read_table(spark, d, "size_samples").where(F.col("ts").between(lo, hi)).count()
-    assert part.count() == want
-    one_day = store.read("size_samples", ts_range=(lo, hi), days=[lo.date()])
-    assert one_day.count() == read_table(spark, d, "size_samples").where(
-        F.col("ts").between(lo, datetime(2026, 12, 30, 23, 59, 59, tzinfo=timezone.utc))).count()
-
-
-def test_ingest_writes_alarm_state_and_messages(spark):
-    """A made-up breaching report opens an alarm, writes one message, and a replay adds none."""
-    from datetime import datetime, timezone
-
-    work = tempfile.mkdtemp(prefix="hm-test-")
-    store = open_store(spark, os.path.join(work, "store"))
-    store.append("accounts", spark.createDataFrame([], "account_id long, login string, server string"), "seed")
-    body = ('{"nick":"abc","panel":"h01.panelhost.example","dane":{"data_i_czas":"2026-12-31 10:00:00",'
-            '"zuzycie_cpu_procent":95.5,"zuzycie_ramu_mb":100,"limit_ramu_mb":200,"zuzycie_ramu_procent":50,'
-            '"zuzycie_dysku_mb":1,"limit_dysku_mb":10,"zuzycie_dysku_procent":10,"zuzycie_procesow":1,'
-            '"limit_procesow":50}}')
-    feed = spark.createDataFrame([(1, datetime(2026, 12, 31, 10, 0, 5, tzinfo=timezone.utc), "/api/zasoby/post", body)],
-                                 "seq long, received_at timestamp, route string, payload string")
-    probes = spark.createDataFrame([], "seq long, item int, domain string, alive boolean, time_ms double, output string")
-    pages = spark.createDataFrame([], "seq long, item int, domain string, http_status int, server string, x_powered_by string, html string")
-    ingest_batch(store, feed, probes, pages, "b1")
-    alarms = store.read("alarms").collect()
-    assert [(a.alarm_type, a.active) for a in alarms] == [("cpu", True)]
-    texts = [r.text for r in store.read("outbox").collect()]
-    assert texts == ["Wysokie użycie CPU\nSerwer: h01.panelhost.example\nLogin: abc\nCPU: 95.50%"]
-    ingest_batch(store, feed, probes, pages, "b2")
-    assert store.read("outbox").count() == 1 and store.read("alarms").count() == 1
+    streamed = {r.table_name: r.rows_added for r in si.stream_ingest_feeds(spark, d).collect()}
+    store = work_warehouse(spark, d)
+    ingest_batch(store, *[read_table(spark, d, name) for name in ("feed_reports", "probes", "fetched_pages")], "once")
+    assert streamed == {r.table_name: r.rows_added for r in rows_added(store, "once").collect()}
+    assert streamed["resource_samples"] > 0 and streamed["status_samples"] > 0
