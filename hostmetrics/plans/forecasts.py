@@ -75,14 +75,21 @@ def _kept_service_sizes(t: Tables, as_of: datetime) -> DataFrame:
 
 def service_detail_forecast(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
     """Weekly straight-line size forecast of every service to the end of its history's first year."""
-    kept = _kept_service_sizes(Tables(spark, data_dir), as_of)
+    return service_forecast_frame(Tables(spark, data_dir), as_of)
+
+
+def service_forecast_frame(t: Tables, as_of: datetime) -> DataFrame:
+    kept = _kept_service_sizes(t, as_of)
     fit = linear_fit(kept, ["service_id"], "size_mb", as_of)
     return weekly_forecast(fit, ["service_id"], as_of, "forecast_mb")
 
 
 def service_detail_summary(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
     """Per service: owner, technologies, current size, 30-day growth and, for servers, the full date."""
-    t = Tables(spark, data_dir)
+    return service_summary_frame(Tables(spark, data_dir), as_of)
+
+
+def service_summary_frame(t: Tables, as_of: datetime) -> DataFrame:
     services = t.services.join(t.accounts.select("account_id", "login"), "account_id", "inner")
     kept = _kept_service_sizes(t, as_of)
     growth = window_growth(kept, ["service_id"], "size_mb", as_of).select("service_id", "growth_per_day")
@@ -108,7 +115,11 @@ def service_detail_summary(spark: SparkSession, data_dir: str, as_of: datetime =
 
 def resource_forecast(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
     """Weekly straight-line disk usage forecast of every account, fitted on its thinned history."""
-    kept = downsample_by_age(Tables(spark, data_dir).resource_samples, as_of)
+    return resource_forecast_frame(Tables(spark, data_dir), as_of)
+
+
+def resource_forecast_frame(t: Tables, as_of: datetime) -> DataFrame:
+    kept = downsample_by_age(t.resource_samples, as_of)
     fit = linear_fit(kept, ["account_id"], "disk_mb", as_of)
     return weekly_forecast(fit, ["account_id"], as_of, "disk_forecast_mb")
 
@@ -162,8 +173,7 @@ def forecast_backtest(spark: SparkSession, data_dir: str, as_of: datetime = REPO
 
 def history_with_forecast_frame(t: Tables, as_of: datetime = REPORT_AS_OF) -> DataFrame:
     history = service_history_frame(t, as_of).withColumn("row_kind", F.lit("history"))
-    fit = linear_fit(_kept_service_sizes(t, as_of), ["service_id"], "size_mb", as_of)
-    forecast = weekly_forecast(fit, ["service_id"], as_of, "forecast_mb").withColumn("row_kind", F.lit("forecast"))
+    forecast = service_forecast_frame(t, as_of).withColumn("row_kind", F.lit("forecast"))
     return history.unionByName(forecast, allowMissingColumns=True).select(
         "service_id", "ts", "source_ts", "row_kind", "is_gap", "size_mb", "forecast_mb"
     )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hostmetrics.functions.times import utc
@@ -78,8 +78,11 @@ def _known_services(t: Tables) -> DataFrame:
     )
 
 
-def service_overview_frame(t: Tables, as_of: datetime = REPORT_AS_OF, points: int = OVERVIEW_POINTS) -> DataFrame:
-    services = _known_services(t)
+def service_overview_frame(
+    t: Tables, as_of: datetime = REPORT_AS_OF, points: int = OVERVIEW_POINTS, where: Column | None = None
+) -> DataFrame:
+    """Overview points of every service of a known account, or of those that ``where`` selects."""
+    services = _known_services(t) if where is None else _known_services(t).where(where)
     sizes = t.size_samples.join(services.select("service_id"), "service_id", "left_semi")
     newest = newest_n_per_key(sizes, ["service_id"], "ts", points)
     current = newest.where(F.col("rank") == 1).select("service_id", F.col("size_mb").alias("current_size_mb"))
@@ -102,7 +105,7 @@ def service_overview_frame(t: Tables, as_of: datetime = REPORT_AS_OF, points: in
 def service_overview(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
     """Every service with owner, technologies, current size, disk limit and its newest 200 filled points."""
     frame = service_overview_frame(Tables(spark, data_dir), as_of)
-    return frame.orderBy("login", "name", "service_id", F.col("ts").desc(), F.col("source_ts").desc())
+    return frame.orderBy("login", "name", F.col("ts").desc(), F.col("source_ts").desc(), "service_id")
 
 
 def service_history_frame(t: Tables, as_of: datetime = REPORT_AS_OF) -> DataFrame:

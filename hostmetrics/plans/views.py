@@ -97,13 +97,14 @@ def carry_forward_sizes(spark: SparkSession, data_dir: str, as_of: datetime = RE
     return marked.select("service_id", "ts", "source_ts", F.col("size_mb_carried").alias("size_carried"))
 
 
-def _filter_sites(
+def select_sites(
     sites: DataFrame,
     account_id: int | None = None,
     technologies: str | None = None,
-    status: str | None = "online",
-    name_part: str | None = "sklep",
+    status: str | None = None,
+    name_part: str | None = None,
 ) -> DataFrame:
+    """Site statuses that all given filters let pass; empty arguments do not filter."""
     cond = F.lit(True)
     if account_id is not None:
         cond = cond & (F.col("account_id") == account_id)
@@ -125,7 +126,7 @@ def filter_sites(
     name_part: str | None = "sklep",
 ) -> DataFrame:
     """Latest site statuses filtered by account, exact technology list, status and a case-sensitive name part."""
-    return _filter_sites(site_status_frame(Tables(spark, data_dir)), account_id, technologies, status, name_part)
+    return select_sites(site_status_frame(Tables(spark, data_dir)), account_id, technologies, status, name_part)
 
 
 _SITE_ROWS = f"""
@@ -146,17 +147,16 @@ SELECT * FROM sites WHERE status = 'online' AND strpos(name, 'sklep') > 0
 """
 
 
-def _filter_services(
-    overview: DataFrame, account_id: int | None = None, kind: str | None = "mail", name_part: str | None = "BIURO"
-) -> DataFrame:
+def service_filter(account_id: int | None = None, kind: str | None = None, name_part: str | None = None) -> Column:
+    """Services of an account and kind whose name has a part in any case; empty arguments do not filter."""
     cond = F.lit(True)
     if account_id is not None:
         cond = cond & (F.col("account_id") == account_id)
     if kind:
         cond = cond & (F.col("kind") == kind)
     if name_part:
-        cond = cond & F.lower(F.col("name")).contains(name_part.lower())
-    return overview.where(cond)
+        cond = cond & F.lower(F.col("name")).contains(F.lower(F.lit(name_part)))
+    return cond
 
 
 def filter_services(
@@ -168,8 +168,8 @@ def filter_services(
     as_of: datetime = REPORT_AS_OF,
 ) -> DataFrame:
     """Service overview filtered by account, kind and a case-insensitive name part."""
-    ov = service_overview_frame(Tables(spark, data_dir), as_of)
-    return _filter_services(ov, account_id, kind, name_part).select(
+    chosen = service_filter(account_id, kind, name_part)
+    return service_overview_frame(Tables(spark, data_dir), as_of, where=chosen).select(
         "account_id", "service_id", "name", "kind", "ts", "source_ts", "is_gap", "size_mb"
     )
 
@@ -294,15 +294,29 @@ def dashboard_usage_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     ).orderBy("login", "account_id", "_order").drop("_order")
 
 
-def site_status_board(spark: SparkSession, data_dir: str) -> DataFrame:
+def site_status_board(
+    spark: SparkSession,
+    data_dir: str,
+    account_id: int | None = None,
+    technologies: str | None = None,
+    status: str | None = "online",
+    name_part: str | None = "sklep",
+) -> DataFrame:
     """Site status page: filtered latest statuses grouped per account with the last check time."""
-    kept = _filter_sites(site_status_frame(Tables(spark, data_dir)))
+    kept = select_sites(site_status_frame(Tables(spark, data_dir)), account_id, technologies, status, name_part)
     return nest_sites(kept).select("account_id", "login", "site_count", "last_check", "sites")
 
 
-def service_list_board(spark: SparkSession, data_dir: str, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+def service_list_board(
+    spark: SparkSession,
+    data_dir: str,
+    account_id: int | None = None,
+    kind: str | None = "mail",
+    name_part: str | None = "BIURO",
+    as_of: datetime = REPORT_AS_OF,
+) -> DataFrame:
     """Service list page: filtered overview with carried sizes and limit lines, flat per point."""
-    kept = _filter_services(service_overview_frame(Tables(spark, data_dir), as_of))
+    kept = service_overview_frame(Tables(spark, data_dir), as_of, where=service_filter(account_id, kind, name_part))
     marked = carry_forward(kept, ["service_id"], ["ts", "source_ts"], ["size_mb"], seed_first=True)
     lim, warn = limit_lines(F.col("disk_limit_mb"), F.col("kind") == "server")
     return marked.select(

@@ -8,6 +8,7 @@ inference and column pruning and filter pushdown reach the scan.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
     BooleanType,
     DecimalType,
@@ -142,14 +143,26 @@ def write_result(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ov
     df.write.mode(mode).format(fmt).save(path)
 
 
-def select_series(df: DataFrame, columns: list[str] | None = None, **equals: object) -> DataFrame:
-    """Equality filters (``account_id=5, kind="www"``) and an optional projection.
+class SeriesTables(Tables):
+    """The tables of a data folder with the rows of one account alone.
 
-    ``None`` values do not filter, so optional report arguments pass straight through.
+    ``services`` limits them further to some of its services, an account's own number of which it lists.  The ids are
+    plain comparisons on every table, so they reach the scans below any window or gap filling.
     """
-    from pyspark.sql import functions as F
 
-    for name, value in equals.items():
-        if value is not None:
-            df = df.where(F.col(name) == F.lit(value))
-    return df.select(*columns) if columns else df
+    def __init__(self, spark: SparkSession, data_dir: str, account_id: int, services: list[int] | None = None):
+        super().__init__(spark, data_dir)
+        self.account_id = account_id
+        if services is None:
+            services = [row.service_id for row in self._of_account("services").select("service_id").collect()]
+        self.service_ids = services
+
+    def _of_account(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.data_dir, name).where(F.col("account_id") == self.account_id)
+
+    def __getattr__(self, name: str) -> DataFrame:
+        if name not in SCHEMAS:
+            raise AttributeError(name)
+        columns = SCHEMAS[name].fieldNames()
+        rows = self._of_account(name) if "account_id" in columns else read_table(self.spark, self.data_dir, name)
+        return rows.where(F.col("service_id").isin(self.service_ids)) if "service_id" in columns else rows
