@@ -1,13 +1,17 @@
+import json
 from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from hostmetrics.operators import fingerprint as fp
-from hostmetrics.operators import ingest as ing
 from hostmetrics.plans import feeds as pf
+from hostmetrics.plans import stored
+from hostmetrics.plans.ingestion import ingest_batch, read_alarms
 from hostmetrics.sources import feeds as fd
+from hostmetrics.sources.warehouse import work_warehouse
 from tests.oracle import assert_same
+from tests.test_watch import write
 
 UTC = timezone.utc
 FEED = "seq long, received_at timestamp, route string, payload string"
@@ -41,24 +45,6 @@ def test_bad_times_are_null(spark):
     assert got[0] is None and got[1] is None and got[2] is not None
 
 
-def test_mailbox_first_report_wins(spark, sf001):
-    """One mailbox and time sent twice: the first report's size is kept, once."""
-    t = pf.Tables(spark, sf001)
-    stored = pf.stored_state(t)
-    a = '{"nick":"newbie","panel":"hX","dane":[{"mail":"a@x.test","rozmiar_bajty":1572864,"data":"2026-12-31 10:00:00"}]}'
-    b = '{"nick":"NEWBIE","panel":"hX","dane":[{"mail":"A@x.test","rozmiar_bajty":2097152,"data":"2026-12-31 10:00:00"}]}'
-    f = feed(spark, [(fd.MAILBOX_ROUTE, a), (fd.MAILBOX_ROUTE, b)])
-    out = ing.ingest_mailboxes(stored, f)
-    rep = out["report"].collect()
-    assert [(r.login, r.name, str(r.size_mb), r.seq) for r in rep] == [("newbie", "a@x.test", "1.50", 1)]
-    new_services = out["services"].join(t.services, "service_id", "left_anti").collect()
-    assert len(new_services) == 1 and new_services[0].kind == "mail"
-    # Replaying into the updated state adds nothing.
-    stored2 = ing.Stored(out["accounts"], out["services"], t.technologies, t.service_technologies, t.resource_samples,
-                         t.size_samples.unionByName(out["size_samples"]), t.status_samples)
-    assert ing.ingest_mailboxes(stored2, f)["report"].count() == 0
-
-
 def test_fingerprint_rules(spark):
     pages = spark.createDataFrame(
         [(1, 0, "x", 200, "nginx/1.25", "PHP/8.2", "/wp-content/ jQuery.js revue"), (1, 1, "y", 500, "nginx", None, "vue")],
@@ -78,31 +64,87 @@ def test_matches_sql(spark, data_root, folder, job, sql):
     assert_same(job(spark, d), d, sql)
 
 
-def test_feed_jobs_on_tables(spark, data_root):
-    d = f"{data_root}/odd"
-    rejects = pf.feed_rejects(spark, d)
-    assert rejects.count() == rejects.select("seq", "item").distinct().count()
-    feed_rows = spark.read.parquet(f"{d}/feed_reports.parquet")
-    res = pf.ingest_resource_reports(spark, d)
-    assert res.count() == res.select(F.lower("login"), "server", "ts").distinct().count()
-    acc = pf.upsert_accounts(spark, d)
-    assert acc.count() == acc.select("account_id").distinct().count()
-    svc = pf.upsert_services(spark, d)
-    assert svc.count() == svc.select("service_id").distinct().count()
-    for job in (pf.ingest_mailbox_reports, pf.ingest_database_reports, pf.ingest_site_reports,
-                pf.technology_fingerprinting, pf.link_technologies, pf.append_new_resource_samples,
-                pf.parse_mailbox_reports, pf.parse_database_reports, pf.parse_site_reports, pf.server_size_samples,
-                pf.detect_html_technologies, pf.detect_technologies):
-        assert job(spark, d).count() >= 0
-    assert feed_rows.count() > 0
-
-
-def test_accepted_and_refused_partition_the_units(spark, sf001):
-    """Every mailbox element is either ingested-eligible or rejected, never both."""
-    t = pf.Tables(spark, sf001)
-    f = t.feed_reports
-    elems = fd.parse_mailbox_reports(f).join(ing.accepted_reports(f), "seq", "left_semi").select("seq", "item")
-    ok = ing.mailbox_units(f).select("seq", "item")
-    bad = fd.feed_rejects(f).where(F.col("route") == fd.MAILBOX_ROUTE).where(F.col("item").isNotNull()).select("seq", "item")
-    assert ok.join(bad, ["seq", "item"]).count() == 0
-    assert ok.count() + bad.count() == elems.count()
+MAILBOX = [{"mail": "a@x.test", "rozmiar_bajty": 1572864, "data": "2026-12-31 10:00:00"}]
+BODIES = [
+    (fd.MAILBOX_ROUTE, "newbie", MAILBOX),
+    (fd.MAILBOX_ROUTE, "NEWBIE", [MAILBOX[0] | {"mail": "A@x.test", "rozmiar_bajty": 2097152}, {"mail": ""}]),
+    (fd.DATABASE_ROUTE, "Ann", [
+        {"nazwa": "shop", "rodzaj": "mysql", "rozmiar": "1.005", "data": "2026-12-31T10:00:00.5Z"},
+        {"nazwa": "Shop", "rodzaj": "MySQL", "rozmiar": 9, "data": "2026-12-31 10:00:00"},
+        {"nazwa": "shop", "rodzaj": None, "rozmiar": 2, "data": "2026-12-31 10:00:00"},
+        {"nazwa": "shop", "rodzaj": "oracle", "rozmiar": 2, "data": "2026-12-31 10:00:00"},
+    ]),
+    (fd.SITE_ROUTE, "ann", [{"domena": "X.org", "rozmiar_bajty": 1048576}, {"domena": "new.org"}, {"rozmiar_bajty": 5}]),
+    (fd.RESOURCE_ROUTE, "ann", {"data_i_czas": "2026-12-31 10:00:00", "zuzycie_dysku_mb": 7, "zuzycie_cpu_procent": 95.5}),
+    (fd.RESOURCE_ROUTE, "ann", {"data_i_czas": "today"}),
+    ("/other", "ann", []),
+]
+
+
+@pytest.fixture(scope="module")
+def folder(spark, tmp_path_factory):
+    """Made-up reports, probes and pages over two stored accounts, a site and a database."""
+    reports = [(i, T0, route, json.dumps({"nick": nick, "panel": "h1", "dane": dane})) for i, (route, nick, dane) in enumerate(BODIES)]
+    return write(
+        spark, tmp_path_factory.mktemp("feed") / "d",
+        accounts=[(1, "Ann", "h1"), (2, "ann", "h1")],
+        services=[(10, 1, "x.org", "www"), (11, 2, "shop", "database", "MySQL")],
+        technologies=[("PHP",), ("Nginx",)], service_technologies=[(10, "PHP")],
+        feed_reports=reports,
+        probes=[(3, 0, "X.org", True, 12.5, "ok"), (3, 1, "new.org", False, None, "x" * 300)],
+        fetched_pages=[(3, 0, "X.org", 200, "nginx", "PHP/8", "<p>vue</p>")],
+    )
+
+
+def found(job, spark, folder, *columns):
+    return sorted((tuple(str(r[c]) for c in columns) for r in job(spark, folder).collect()))
+
+
+def test_ingested_values(spark, folder):
+    sizes = ("login", "name", "size_mb", "seq")
+    assert found(stored.ingest_mailbox_reports, spark, folder, *sizes) == [("newbie", "a@x.test", "1.50", "0")]
+    assert found(stored.ingest_database_reports, spark, folder, *sizes, "db_engine") == [("Ann", "shop", "1.01", "2", "MySQL"), ("Ann", "shop", "2.00", "2", "None")]
+    assert found(stored.ingest_site_reports, spark, folder, "login", "domain", "status", "ping_ms", "error") == [
+        ("Ann", "new.org", "offline", "None", "x" * 255), ("Ann", "x.org", "online", "13", "None")
+    ]
+    assert found(stored.ingest_resource_reports, spark, folder, "login", "cpu_pct", "disk_mb", "seq") == [("Ann", "95.50", "7.00", "4")]
+
+
+def test_new_dimensions_and_links(spark, folder):
+    assert found(stored.upsert_accounts, spark, folder, "login", "is_new") == [("Ann", "False"), ("ann", "False"), ("newbie", "True")]
+    assert found(stored.upsert_services, spark, folder, "login", "kind", "name", "db_engine", "is_new") == [
+        ("Ann", "database", "shop", "None", "True"), ("Ann", "server", "h1", "None", "True"), ("Ann", "www", "new.org", "None", "True"),
+        ("Ann", "www", "x.org", "None", "False"), ("ann", "database", "shop", "MySQL", "False"), ("newbie", "mail", "a@x.test", "None", "True"),
+    ]
+    assert found(stored.technology_fingerprinting, spark, folder, "service_id", "technology") == [("10", "Nginx")]
+    assert found(stored.link_technologies, spark, folder, "technology", "is_new") == [("Nginx", "True"), ("PHP", "False")]
+
+
+def test_ingestion_keeps_rejects_alarms_and_messages(spark, folder):
+    store = work_warehouse(spark, folder)
+    tables = [spark.read.parquet(f"{folder}/{name}.parquet") for name in ("feed_reports", "probes", "fetched_pages")]
+    ingest_batch(store, *tables, "a")
+    refused = [("1", "1"), ("2", "3"), ("3", "2"), ("5", "None"), ("6", "None")]
+    assert sorted((str(r.seq), str(r["item"])) for r in store.read("feed_rejects").collect()) == refused
+    assert found(stored.feed_rejects, spark, folder, "seq", "item") == refused
+    assert [(r.account_id, r.alarm_type, r.active) for r in read_alarms(store).collect()] == [(1, "cpu", True)]
+    assert [r.text for r in store.rows("outbox").collect()] == ["Wysokie użycie CPU\nSerwer: h1\nLogin: Ann\nCPU: 95.50%"]
+
+
+def test_parsed_values(spark, folder):
+    assert found(pf.parse_database_reports, spark, folder, "item", "name", "engine", "size_mb") == [
+        ("0", "shop", "MySQL", "1.01"), ("1", "Shop", "MySQL", "9.00"), ("2", "shop", "None", "2.00"), ("3", "shop", "None", "2.00")
+    ]
+    assert found(pf.parse_site_reports, spark, folder, "item", "domain", "size_mb") == [("0", "X.org", "1.00"), ("1", "new.org", "None"), ("2", "None", "0.00")]
+    assert found(pf.server_size_samples, spark, folder, "service_name", "size_mb") == [("h1", "7.00")]
+
+
+def test_typed_units_agree_with_the_single_parsers(spark, data_root):
+    """The one pass over all routes refuses and accepts the same units as the parsers of each route."""
+    feed = spark.read.parquet(f"{data_root}/odd/feed_reports.parquet")
+    units = fd.feed_units(feed).cache()
+    refused = units.where("reason is not null").select("seq", "item", "route", "reason")
+    assert sorted(map(repr, refused.collect())) == sorted(map(repr, fd.feed_rejects(feed).collect()))
+    mail = fd.parse_mailbox_reports(feed).join(units.where("reason is null"), ["seq", "item"], "left_semi").select("seq", "item", "mail", "ts", "size_mb")
+    typed = units.where((F.col("route") == fd.MAILBOX_ROUTE) & F.col("reason").isNull() & F.col("item").isNotNull()).select("seq", "item", "name", "ts", "size_mb")
+    assert sorted(map(tuple, typed.collect())) == sorted(map(tuple, mail.collect())) and typed.count() > 0
