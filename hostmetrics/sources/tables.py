@@ -143,6 +143,17 @@ def write_result(df: DataFrame, path: str, fmt: str = "parquet", mode: str = "ov
     df.write.mode(mode).format(fmt).save(path)
 
 
+def select_series(df: DataFrame, columns: list[str] | None = None, **equals: object) -> DataFrame:
+    """Equality filters (``account_id=5, kind="www"``) and an optional projection.
+
+    ``None`` values do not filter, so optional report arguments pass straight through.
+    """
+    for name, value in equals.items():
+        if value is not None:
+            df = df.where(F.col(name) == F.lit(value))
+    return df.select(*columns) if columns else df
+
+
 class SeriesTables(Tables):
     """The tables of a data folder with the rows of one account alone.
 
@@ -158,7 +169,7 @@ class SeriesTables(Tables):
         self.service_ids = services
 
     def _of_account(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.data_dir, name).where(F.col("account_id") == self.account_id)
+        return select_series(read_table(self.spark, self.data_dir, name), account_id=self.account_id)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
