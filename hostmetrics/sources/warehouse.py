@@ -44,6 +44,9 @@ class Warehouse:
         self.partitions = dict.fromkeys(SAMPLES, f"{PERIOD} date, {COMMIT} string")
         self.formats: dict[str, str] = {}
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {self.database} LOCATION '{self.location}'")
+        self.define("loaded_tables", "name string")
+        if archive:
+            self.archived -= {row.name for row in self.read("loaded_tables").collect()}
 
     def _table(self, name: str) -> str:
         table = f"{self.database}.{name}"
@@ -87,6 +90,7 @@ class Warehouse:
             own = own.where(F.col(PERIOD).isin(sorted({d.replace(day=1) if self.period == "month" else d for d in days})))
         if name not in self.archived:
             return own.select(columns)
+        own = own.where(F.col(COMMIT) != LOADED)  # of a load that broke off
         old = read_table(self.spark, self.archive, name)
         if days is not None and name in SAMPLES:
             begin, end = min(days, default=date(1970, 1, 1)), max(days, default=date(1970, 1, 1)) + timedelta(1)
@@ -146,6 +150,7 @@ class Warehouse:
         for name in names:
             if name in self.archived:
                 self.put(name, read_table(self.spark, self.archive, name), LOADED)
+                self.put("loaded_tables", self.spark.createDataFrame([(name,)], "name string"), name)
                 self.archived.remove(name)
 
 
