@@ -1,10 +1,8 @@
 """Pack tokenised documents into as few training sequences as possible.
 
-Best fit in bulk-synchronous steps.  Each step deals the open pieces over lanes that work in parallel.  A lane
-sorts its pieces by length, gives each one its successor gap (the smallest gap that holds it), lets pieces that
-want the same gap take turns by rank, updates the gaps, and opens a new sequence where no gap is left.  Best fit
-leaves at most one sequence of a lane half empty; its pieces go on to the next step, over far fewer lanes,
-until one lane is left.
+Each step deals the open pieces by hash over lanes that work in parallel.  A lane takes its pieces from the longest to the
+shortest and puts each into the smallest gap that holds it, or into a new sequence.  That leaves at most one
+sequence of a lane half empty; its pieces go on to the next step, over far fewer lanes, until one lane is left.
 """
 
 from __future__ import annotations
