@@ -3,6 +3,9 @@
 A page is cut into blocks at its block-level tags.  The first pass judges each block by its own measures: page furniture
 and blocks made of links are dropped; long blocks with many stop words are text.  Short blocks, and long ones with few
 stop words such as tables, stay undecided.  The second pass gives them the label of the nearest decided blocks.
+
+The stop words cover seven languages.  Where a whole page hardly uses them, it is in another language, and length and
+links alone tell what is text.
 """
 
 from __future__ import annotations
@@ -10,6 +13,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -38,6 +42,13 @@ FURNITURE_NAMES = frozenset(
     navbar navigation newsletter notice pagination pager popup promo promotion related respond share sharing sidebar social sponsor
     sponsored subscribe toolbar widget""".split()
 )
+#: Words that stand beside the above in names of page furniture, as in ``share-buttons``; ``social-history`` is a topic.
+LAYOUT_NAMES = frozenset(
+    """area bar block body bottom box btn button buttons center col column container content fixed form group header icon icons inner item
+    items label left link links list main menu outer panel posts right row section signup slot the thread title top unit wrap wrapper""".split()
+)
+#: Blocks that can be text of an article although most of them is a link.
+PROSE_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote figcaption caption".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Tags that end an open one of the same kind.
 ENDS_ITSELF = {"p": {"p"}, "li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}
@@ -45,29 +56,48 @@ ENDS_ITSELF = {"p": {"p"}, "li": {"li"}, "tr": {"tr", "td", "th"}, "td": {"td",
 SHORT_CHARS = 70
 LINK_SHARE = 0.3
 STOP_WORD_SHARE = 0.2
+#: A page with a smaller share than this is in a language without listed stop words.
+LISTED_LANGUAGE_SHARE = 0.08
+#: Characters of scripts that write a word in one or two of them.
+DENSE_SCRIPT = re.compile("[\u2e80-\u9fff\uac00-\ud7af\uf900-\ufaff]")
 SPACE = re.compile(r"\s+")
 #: A tag that the end of a page cuts off.
 CUT_TAG = re.compile(r"<[/!?a-zA-Z][^<>]*\Z")
 
 
+class Block(NamedTuple):
+    text: str
+    link_chars: int
+    furniture: bool
+    article: int  # number of the article around it, or 0
+    prose: bool  # the links of an article's paragraph or heading, not a link around whole blocks
+
+
 class _Blocks(HTMLParser):
-    """Collects blocks as ``[text, link characters, furniture, number of the article or 0]``."""
+    """Collects the blocks of a page."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[list] = []
+        self.blocks: list[Block] = []
         self.open: list[tuple[str, bool, bool, int]] = []  # tag, skipped, furniture, article
         self.parts: list[str] = []
         self.link_chars = 0
-        self.in_link = False
+        self.link_depth: int | None = None  # open elements around the current link
+        self.link_around = False  # the link began before the block
         self.articles = 0
 
     def end_block(self) -> None:
         text = SPACE.sub(" ", "".join(self.parts)).strip()
         if text:
-            _, _, furniture, article = self.open[-1] if self.open else ("", False, False, 0)
-            self.blocks.append([text, self.link_chars, furniture, article])
-        self.parts, self.link_chars, self.in_link = [], 0, False
+            tag, _, furniture, article = self.open[-1] if self.open else ("", False, False, 0)
+            prose = article > 0 and tag in PROSE_TAGS and not self.link_around
+            self.blocks.append(Block(text, self.link_chars, furniture, article, prose))
+        self.parts, self.link_chars, self.link_around = [], 0, self.link_depth is not None
+
+    def leave_link(self) -> None:
+        """Links end with the element that they are in, closed or not."""
+        if self.link_depth is not None and len(self.open) < self.link_depth:
+            self.link_depth, self.link_around = None, False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCK_TAGS:
@@ -76,14 +106,14 @@ class _Blocks(HTMLParser):
             self.parts.append("\n")
         if tag in VOID_TAGS:
             return
-        if tag == "a":
-            self.in_link = True
-        elif tag not in BLOCK_TAGS and tag not in SKIPPED_TAGS:
+        if tag != "a" and tag not in BLOCK_TAGS and tag not in SKIPPED_TAGS:
             return  # other inline tags change nothing
         while self.open and tag in ENDS_ITSELF and self.open[-1][0] in ENDS_ITSELF[tag]:
             self.open.pop()
+            self.leave_link()
         _, skipped, furniture, article = self.open[-1] if self.open else ("", False, False, 0)
         if tag == "a":
+            self.link_depth = len(self.open)
             return
         if tag in ("article", "main") and not article and not furniture and not self._is_furniture(tag, attrs, article):
             self.articles += 1
@@ -105,37 +135,46 @@ class _Blocks(HTMLParser):
             if name in ("class", "id"):
                 for word in value.split():
                     names = re.split(r"[-_]+", word)
-                    if names[0] not in ("has", "no", "with") and not FURNITURE_NAMES.isdisjoint(names):
+                    if names[0] in ("has", "no", "with") or FURNITURE_NAMES.isdisjoint(names):
+                        continue
+                    if not article or all(n in FURNITURE_NAMES or n in LAYOUT_NAMES or not n.isalpha() for n in names):
                         return True
         return False
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
-            self.in_link = False
+            self.link_depth = None
         elif tag in BLOCK_TAGS or tag in SKIPPED_TAGS:
             if tag in BLOCK_TAGS:
                 self.end_block()
             for at in range(len(self.open) - 1, -1, -1):
                 if self.open[at][0] == tag:
                     del self.open[at:]
+                    self.leave_link()
                     break
 
     def handle_data(self, data: str) -> None:
         if self.open and self.open[-1][1]:
             return
         self.parts.append(data)
-        if self.in_link:
+        if self.link_depth is not None:
             self.link_chars += len(data.strip())
 
 
-def first_pass(text: str, link_chars: int, furniture: bool) -> bool | None:
+def stop_word_share(text: str) -> float:
+    words = text.lower().split()
+    return sum(word in STOP_WORDS for word in words) / max(len(words), 1)
+
+
+def first_pass(block: Block, listed_language: bool = True) -> bool | None:
     """True for text, False for what is not, None if the block itself does not tell."""
-    if furniture or link_chars > LINK_SHARE * len(text):
+    if block.furniture:
         return False
-    if len(text) < SHORT_CHARS:
+    if block.link_chars > LINK_SHARE * len(block.text):
+        return None if block.prose else False
+    if len(block.text) + len(DENSE_SCRIPT.findall(block.text)) < SHORT_CHARS:
         return None
-    words = text.lower().split()
-    return True if sum(word in STOP_WORDS for word in words) >= STOP_WORD_SHARE * len(words) else None
+    return True if not listed_language or stop_word_share(block.text) >= STOP_WORD_SHARE else None
 
 
 def second_pass(labels: list[bool | None]) -> list[bool]:
@@ -160,11 +199,18 @@ def extract_text(html: str | None) -> str:
     parser.close()
     parser.end_block()
     blocks = parser.blocks
-    if any(article and not furniture for _, _, furniture, article in blocks):
+    in_article = any(block.article and not block.furniture for block in blocks)
+    if in_article:
         # what is marked as furniture in an article tells nothing about the text around it
-        blocks = [b for b in blocks if b[3] and not b[2]]
-    kept = second_pass([first_pass(text, links, furniture) for text, links, furniture, _ in blocks])
-    return "\n\n".join(block[0] for block, keep in zip(blocks, kept) if keep)
+        blocks = [block for block in blocks if block.article and not block.furniture]
+    own_words = " ".join(block.text for block in blocks if not block.furniture and not block.link_chars)
+    listed_language = stop_word_share(own_words) >= LISTED_LANGUAGE_SHARE
+    labels = [first_pass(block, listed_language) for block in blocks]
+    if in_article and True not in labels:
+        kept = [label is None for label in labels]  # an article of short blocks only
+    else:
+        kept = second_pass(labels)
+    return "\n\n".join(block.text for block, keep in zip(blocks, kept) if keep)
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:

@@ -155,3 +155,35 @@ def test_main_text():
     soup = f"<div><a href=1>One</a> <a href=2>Two</a></div><div>Title</div><div>{prose}</div><div>End.</div><form>Name</form>"
     assert main_text.extract_text(soup).split("\n\n")[-2:] == [prose, "End."] and "One" not in main_text.extract_text(soup)
     assert main_text.extract_text(None) == main_text.extract_text("") == main_text.extract_text("<p") == ""
+
+
+def test_main_text_in_other_languages():
+    texts = {
+        "ru": "Старый дом у реки построили сто лет назад, и с тех пор в нём жили рыбаки, учителя и один известный художник.",
+        "ja": "川のそばにある古い家は百年前に建てられ、それ以来、漁師や教師、そして一人の有名な画家が住んでいました。",
+        "ar": "بني البيت القديم بجانب النهر قبل مئة عام ومنذ ذلك الحين سكنه الصيادون والمعلمون ورسام مشهور واحد من أهل المدينة.",
+    }
+    menu = "<div>" + " ".join(f"<a href=/{i}>{i} {i}</a>" for i in range(9)) + "</div>"
+    for text in texts.values():
+        assert main_text.extract_text(f"{menu}<h1>1</h1><p>{text}</p><p>{text}</p>{menu}").endswith(f"{text}\n\n{text}")
+        assert main_text.extract_text(f"{menu}<article>{menu}<p>{text}</p></article>{menu}") == text
+        assert main_text.extract_text(f"<article>{menu}<p>{text[:20]}</p></article>") == text[:20].strip()
+
+
+def test_main_text_keeps_linked_paragraphs_and_drops_linked_blocks():
+    prose = "This is the story of a house that was built by the river, and it is told here for all of you with care."
+    linked = f"<p>See <a href=1>{prose}</a></p>"
+    history = f"<section class='social-history'><p>{prose}</p></section>"
+    page = f"<article><h2><a href=2>Title</a></h2><p>{prose}</p>{linked}{history}<div class='social-links'>Us</div></article>"
+    assert main_text.extract_text(page).split("\n\n") == ["Title", prose, f"See {prose}", prose]
+    teaser = f"<a href=3><div>{prose}</div><div>More</div></a>"
+    assert main_text.extract_text(f"<div><p>{prose}</p></div>{teaser}") == prose
+    assert main_text.extract_text(f"<article><p>{prose}</p>{teaser}</article>") == prose
+    unclosed = f"<ul><li><a href=4>Home</ul><p>{prose}</p>"
+    assert main_text.extract_text(unclosed) == prose
+
+
+def test_main_text_of_odd_tables(spark):
+    pages = spark.createDataFrame([(1, None, None, "x"), (None, "u", "", "x"), (1, "u", "<p>Hi", "x")], "page_id long, url string, html string, text string")
+    assert sorted((r.text, r.n_chars) for r in main_text.extract_main_text(pages).collect()) == [("", 0), ("", 0), ("Hi", 2)]
+    assert main_text.extract_main_text(pages.limit(0)).count() == 0
