@@ -1,10 +1,13 @@
 """Near-duplicate embeddings by an inverted multi-index.
 
 The two halves of all vectors have codebooks of their own; a pair of centroids, one for each half, is a cell of the
-index.  A vector is compared with the vectors in the cells around its own, nearest first.  How far a cell is follows
-from the bisecting planes between its centroids and the vector's own ones: a partner in that cell must lie beyond
-both.  The traversal ends where less than ``1 - recall`` of the partners at the similarity limit can still be found,
-if partners lie in random directions.  Every comparison is made in double precision.
+index.  A vector is compared with the vectors in the cells around its own.  How far a cell is follows from the bisecting
+planes between its centroids and the vector's own ones: a partner in that cell must lie beyond both.  The traversal ends
+at the distance beyond which less than ``1 - recall`` of the partners at the similarity limit can still be found, if
+partners lie in random directions.  All cells up to it are visited, so their order does not matter and each task takes
+those of one centroid of the first half.  Every comparison is made in double precision.
+
+Vectors of different lengths have indexes of their own.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +30,8 @@ SAMPLE_ROWS = 20_000
 RECALL = 0.9999
 #: Vectors of one half cell that are compared in one task; larger ones are split into blocks.
 BLOCK_ROWS = 4096
+#: Vector lengths that get an index, the most frequent ones; all vectors of any other length are compared block by block.
+INDEXED_LENGTHS = 16
 
 
 @dataclass(frozen=True)
@@ -76,10 +82,18 @@ def fit_index(vectors: np.ndarray, rows: int, similarity: float, recall: float)
     return MultiIndex((fit_codebook(vectors[:, :half], size), fit_codebook(vectors[:, half:], size)), reach)
 
 
-def _compare(table: pa.Table, index: MultiIndex, similarity: float) -> pa.Table:
+def single_cell(width: int) -> MultiIndex:
+    """An index without any division."""
+    half = max(1, width // 2)
+    return MultiIndex((np.zeros((1, half)), np.zeros((1, width - half))), 0.0)
+
+
+def _compare(table: pa.Table, indexes: dict[int, MultiIndex], similarity: float) -> pa.Table:
     """Links between the searching and the indexed vectors of one block, summed up for each vector."""
     table = table.combine_chunks()
-    ids, copies = table.column("vec_id").to_numpy(), table.column("copies").to_numpy()
+    width = table.column("width")[0].as_py()
+    index = indexes.get(width) or single_cell(width)
+    ids, copies = table.column("node").to_numpy(), table.column("copies").to_numpy()
     indexed = table.column("indexed").to_numpy(zero_copy_only=False)
     vectors = unit_vectors(table.column("embedding").combine_chunks())
     stored, searching = np.flatnonzero(indexed), np.flatnonzero(~indexed)
@@ -108,7 +122,17 @@ def _compare(table: pa.Table, index: MultiIndex, similarity: float) -> pa.Table:
     roots = local_roots(len(distinct), a, b)
     links = np.bincount(at, counts, len(distinct)).astype(np.int64)
     used = np.flatnonzero(links)
-    return pa.table({"vec_id": distinct[used], "links": links[used], "root": distinct[roots[used]]})
+    return pa.table({"node": distinct[used], "links": links[used], "root": distinct[roots[used]]})
+
+
+def _fit_indexes(vectors: DataFrame, similarity: float, recall: float) -> dict[int, MultiIndex]:
+    """Indexes by vector length, for lengths with more vectors than are compared in one task."""
+    lengths = vectors.groupBy("width").count().where((F.col("count") > BLOCK_ROWS) & (F.col("width") > 1))
+    indexes = {}
+    for width, rows in lengths.orderBy(F.desc("count"), "width").limit(INDEXED_LENGTHS).collect():
+        sample = vectors.where(F.col("width") == width).orderBy("h1", "h2").limit(SAMPLE_ROWS).select("embedding")
+        indexes[width] = fit_index(unit_vectors(sample.toArrow().column(0).combine_chunks()), rows, similarity, recall)
+    return indexes
 
 
 def near_duplicates(vectors: DataFrame, similarity: float = 0.98, recall: float = RECALL) -> DataFrame:
@@ -116,30 +140,28 @@ def near_duplicates(vectors: DataFrame, similarity: float = 0.98, recall: float
 
     Vectors are linked if their labels are equal and their cosine is at least ``similarity``; ``component_id`` is the
     smallest ``vec_id`` reachable.  Null labels and vectors that are null, empty, zero or hold a null or non-finite
-    component link with nothing, nor do vectors of another length than most.  Equal vectors are compared once.
-    Rows with an equal ``vec_id`` are vectors of their own.
+    component link with nothing.  Equal vectors are compared once.  Rows with an equal ``vec_id`` are vectors of their
+    own, which can be linked with each other and each get a row.
     """
-    all_rows = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), F.col("label").cast("string"))
+    columns = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"), F.col("label").cast("string"))
     bad = F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
-    valid = all_rows.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & ~bad & F.exists("embedding", lambda x: x != 0))
-    sizes = valid.groupBy(F.size("embedding").alias("width")).count().orderBy(F.desc("count"), "width").first()
-    if sizes is None:
-        alone = F.lit(0).cast("long").alias("n_links")
-        return all_rows.select("vec_id", alone, F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    same = [F.xxhash64("label", "embedding").alias("h1"), F.hash("embedding", "label").alias("h2")]  # 96 bits
-    valid = valid.where(F.size("embedding") == sizes["width"]).select("*", *same)
-    copies = valid.groupBy("h1", "h2").agg(
+    usable = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & ~bad & F.exists("embedding", lambda x: x != 0)
+    # 96 bits tell vectors apart; the second part is null for vectors without links, and the first one spreads them
+    h1 = F.when(usable, F.xxhash64("label", "embedding")).otherwise(F.xxhash64("vec_id")).alias("h1")
+    all_rows = columns.select("*", h1, F.when(usable, F.hash("embedding", "label")).alias("h2"))
+    copies = all_rows.where("h2 is not null").groupBy("h1", "h2").agg(
         F.min("vec_id").alias("vec_id"), F.count("*").alias("copies"), F.first("embedding").alias("embedding"), F.first("label").alias("label")
     )
-    copies = saved(copies)
-    sample = copies.orderBy("h1", "h2").limit(SAMPLE_ROWS).select("embedding").toArrow().column(0).combine_chunks()
-    index = vectors.sparkSession.sparkContext.broadcast(fit_index(unit_vectors(sample), sizes["count"], similarity, recall))
+    copies = saved(copies.select("*", F.size("embedding").alias("width"), F.monotonically_increasing_id().alias("node")))
+    indexes = vectors.sparkSession.sparkContext.broadcast(_fit_indexes(copies, similarity, recall))
 
     def visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                far = index.value.beyond(0, unit_vectors(batch.column("embedding")))
-                row, part = np.nonzero(far <= index.value.reach)
+        for mixed in batches:
+            for width in mixed.column("width").unique().to_pylist():
+                batch = mixed.filter(pc.equal(mixed.column("width"), width))
+                index = indexes.value.get(width) or single_cell(width)
+                far = index.beyond(0, unit_vectors(batch.column("embedding")))
+                row, part = np.nonzero(far <= index.reach)
                 own = far.argmin(1)
                 rows = np.concatenate([np.arange(len(own)), row])
                 taken = batch.take(pa.array(rows))
@@ -147,28 +169,27 @@ def near_duplicates(vectors: DataFrame, similarity: float = 0.98, recall: float
                 parts = pa.array(np.concatenate([own, part]).astype(np.int32))
                 yield pa.RecordBatch.from_arrays([*taken.columns, parts, indexed], [*taken.schema.names, "part", "indexed"])
 
-    columns = "vec_id long, copies long, label string, embedding array<double>, part int, indexed boolean"
-    dealt = copies.select("vec_id", "copies", "label", "embedding").mapInArrow(visits, columns)
-    blocks = F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks")
-    blocks = saved(dealt.groupBy("label", "part").agg(blocks))
-    own = F.pmod(F.hash("vec_id"), F.col("blocks"))
+    schema = "node long, copies long, label string, width int, embedding array<double>, part int, indexed boolean"
+    dealt = copies.select("node", "copies", "label", "width", "embedding").mapInArrow(visits, schema)
+    cell = ["label", "width", "part"]
+    blocks = saved(dealt.groupBy(*cell).agg(F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks")))
+    own = F.pmod(F.hash("node"), F.col("blocks"))
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    dealt = dealt.join(blocks, ["label", "part"]).select("*", own.alias("own"), other.alias("other"))
+    dealt = dealt.join(blocks, cell).select("*", own.alias("own"), other.alias("other"))
     by_block = dealt.select("*", F.when(F.col("indexed"), F.col("own")).otherwise(F.col("other")).alias("x"), F.when(F.col("indexed"), F.col("other")).otherwise(F.col("own")).alias("y"))
-    compare = by_block.drop("blocks", "own", "other").groupBy("label", "part", "x", "y")
-    links = saved(compare.applyInArrow(lambda table: _compare(table, index.value, similarity), "vec_id long, links long, root long"))
-
-    counts = links.groupBy("vec_id").agg(F.sum("links").alias("links"))
-    roots = component_roots(links.select(F.col("vec_id").alias("a"), F.col("root").alias("b"))).withColumnRenamed("node", "vec_id")
-    groups = copies.select("h1", "h2", "vec_id", "copies").join(counts, "vec_id", "left").join(roots, "vec_id", "left")
-    groups = groups.select(
-        "h1", "h2", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), F.coalesce("root", "vec_id").alias("component_id")
+    compare = by_block.drop("blocks", "own", "other").groupBy(*cell, "x", "y")
+    links = saved(compare.applyInArrow(lambda table: _compare(table, indexes.value, similarity), "node long, links long, root long"))
+
+    counts = links.groupBy("node").agg(F.sum("links").alias("links"))
+    roots = component_roots(links.select(F.col("node").alias("a"), F.col("root").alias("b")))
+    groups = copies.select("h1", "h2", "node", "vec_id", "copies").join(counts, "node", "left").join(roots, "node", "left")
+    groups = groups.withColumn("root", F.coalesce("root", "node")).where("links is not null or copies > 1")
+    smallest = groups.groupBy("root").agg(F.min("vec_id").alias("component_id"))
+    groups = groups.join(smallest, "root").select(
+        "h1", "h2", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"), "component_id"
     )
-    found = valid.join(groups, ["h1", "h2"]).select("vec_id", "n_links", "component_id")
-    linked = F.col("n_links") > 0
-    rest = all_rows.select("vec_id").join(found.where(linked), "vec_id", "left")
     component = F.coalesce("component_id", "vec_id")
-    return rest.select(
+    return all_rows.select("vec_id", "h1", "h2").join(groups, ["h1", "h2"], "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).alias("n_links"),
         component.alias("component_id"),

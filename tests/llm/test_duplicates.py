@@ -48,7 +48,9 @@ def test_components_of_a_long_chain(spark):
     assert {r.node: r.root for r in component_roots(links).collect()} == {**dict.fromkeys(range(301), 0), 900: 900, 901: 900}
 
 
-def test_embedding_groups_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [100, 4096])  # with an index, and without as there are few vectors
+def test_embedding_groups_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", block)
     rng = np.random.default_rng(7)
     centres = rng.normal(size=(60, 16))
     vectors = np.repeat(centres, 12, axis=0) + rng.normal(size=(720, 16)) * rng.choice([0.02, 0.1, 0.2], (720, 1))
@@ -70,3 +72,18 @@ def test_embedding_groups_equal_brute_force(spark):
     assert np.mean([got[i].component_id == roots[i] for i in range(720)]) >= 0.99
     assert all(got[i].n_links == 0 and got[i].kept for i in got if i >= 1000)
     assert embedding_dedup.near_duplicates(frame.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("block", [20, 4096])
+def test_embeddings_of_several_lengths_and_repeated_ids(spark, monkeypatch, block):
+    monkeypatch.setattr(embedding_dedup, "BLOCK_ROWS", block)
+    rng = np.random.default_rng(9)
+    vectors = [v for n, width in ((60, 8), (30, 12), (9, 1), (1, 5)) for v in np.repeat(rng.normal(size=(n // 3 + 1, width)), 3, axis=0)]
+    vectors = [v * rng.choice([1.0, 2.0]) for v in vectors]
+    ids = rng.integers(0, 40, len(vectors))  # most ids stand for several vectors
+    frame = spark.createDataFrame([(int(i), v.tolist(), "a", 1) for i, v in zip(ids, vectors)], "vec_id long, embedding array<double>, label string, node int")
+    linked = np.array([[len(v) == len(w) and v @ w >= 0.98 * np.linalg.norm(v) * np.linalg.norm(w) for w in vectors] for v in vectors])
+    roots = local_roots(len(vectors), *np.nonzero(linked))
+    smallest = [min(ids[roots == root]) for root in roots]
+    want = sorted((int(i), int(n) - 1, int(c), bool(i == c)) for i, n, c in zip(ids, linked.sum(1), smallest))
+    assert sorted(map(tuple, embedding_dedup.near_duplicates(frame).collect())) == want
