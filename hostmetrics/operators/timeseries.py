@@ -193,6 +193,62 @@ def fill_gaps(
     return _expand(shaped, keys, values, null_cols, df.schema, ts)
 
 
+def latest_gap_start(end: datetime, as_of: datetime, cap: int = MAX_POINTS_PER_GAP) -> datetime:
+    """No sample after this time has a gap whose ``cap`` placeholders reach back before ``end``."""
+    at, left = utc(end), cap
+    for (_, minutes), (newer_age, _) in zip(AGE_TIERS[:0:-1], AGE_TIERS[-2::-1]):
+        step, newer_tier = timedelta(minutes=minutes), utc(as_of) - newer_age
+        if at < newer_tier:
+            steps = (newer_tier - at) // step  # the first one may begin in the newer tier
+            if steps > left:
+                return at + (left + 1) * step
+            at, left = newer_tier, left - max(steps - 1, 0)
+    return at + (left + 1) * timedelta(minutes=AGE_TIERS[0][1])
+
+
+def range_with_neighbours(
+    df: DataFrame,
+    keys: Sequence[str],
+    start: date | None,
+    end: date | None,
+    as_of: datetime,
+    ts: str = "ts",
+) -> DataFrame:
+    """The samples that decide how ``fill_gaps`` fills a date range (the end date counts in full).
+
+    Besides the range these are, for each series, the time of its newest sample before it, with other columns NULL,
+    and its oldest sample after it, if placeholders of that one can reach the range.  Filled and cut to the range,
+    they give the same rows as the whole series, which is only scanned for times.
+    """
+    parts = [filter_date_range(df, start, end, ts)]
+    if start is not None:
+        before = df.where(F.col(ts) < ts_lit(start))
+        parts.append(before.groupBy(*keys).agg(F.max(ts).alias(ts)))
+    if end is not None:
+        after = utc(end) + timedelta(days=1)
+        later = df.where((F.col(ts) >= ts_lit(after)) & (F.col(ts) <= ts_lit(latest_gap_start(after, as_of) + timedelta(minutes=1))))
+        parts.append(later.groupBy(*keys).agg(F.min_by(F.struct(*df.columns), ts).alias("_row")).select("_row.*"))
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part, allowMissingColumns=True)
+    return rows
+
+
+def fill_range(
+    df: DataFrame,
+    keys: Sequence[str],
+    null_cols: Sequence[str],
+    as_of: datetime,
+    start: date | None = None,
+    end: date | None = None,
+) -> DataFrame:
+    """``fill_gaps`` of whole series, cut to an optional date range, from the samples that the range needs."""
+    if start is None and end is None:
+        return fill_gaps(df, keys, null_cols, as_of)
+    filled = fill_gaps(range_with_neighbours(df, keys, start, end, as_of), keys, null_cols, as_of)
+    return filter_date_range(filled, start, end)
+
+
 def fill_newest_points(
     df: DataFrame,
     key: str,

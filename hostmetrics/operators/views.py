@@ -40,13 +40,16 @@ def utilisation_bands(usage: DataFrame) -> DataFrame:
     return out.withColumn("band", band(F.col("pct")))
 
 
-def encode_status(history: DataFrame) -> DataFrame:
-    """Status as chart values: online 1, offline 0, no data 0.5, as three sparse series and a label."""
+def encode_status(history: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Status as chart values: online 1, offline 0, no data 0.5, as three sparse series and a label.
+
+    ``keep`` names further columns of the history to hand on.
+    """
     online, offline = F.col("status") == "online", F.col("status") == "offline"
     value = F.when(online, 1.0).when(offline, 0.0).otherwise(0.5)
     none = ~F.coalesce(online | offline, F.lit(False))
     return history.select(
-        "service_id", "ts", "source_ts",
+        "service_id", "ts", "source_ts", *keep,
         value.alias("value"),
         F.when(online, value).alias("online_value"),
         F.when(offline, value).alias("offline_value"),

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -171,8 +171,11 @@ def forecast_backtest(spark: SparkSession, data_dir: str, as_of: datetime = REPO
     )
 
 
-def history_with_forecast_frame(t: Tables, as_of: datetime = REPORT_AS_OF) -> DataFrame:
-    history = service_history_frame(t, as_of).withColumn("row_kind", F.lit("history"))
+def history_with_forecast_frame(
+    t: Tables, as_of: datetime = REPORT_AS_OF, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    """History and forecast as one series; a date range limits only the history."""
+    history = service_history_frame(t, as_of, start, end).withColumn("row_kind", F.lit("history"))
     forecast = service_forecast_frame(t, as_of).withColumn("row_kind", F.lit("forecast"))
     return history.unionByName(forecast, allowMissingColumns=True).select(
         "service_id", "ts", "source_ts", "row_kind", "is_gap", "size_mb", "forecast_mb"

@@ -14,6 +14,7 @@ from hostmetrics.operators.timeseries import (
     downsample_by_age,
     fill_gaps,
     fill_newest_points,
+    fill_range,
     filter_date_range,
     trailing_window,
 )
@@ -108,10 +109,13 @@ def service_overview(spark: SparkSession, data_dir: str, as_of: datetime = REPOR
     return frame.orderBy("login", "name", F.col("ts").desc(), F.col("source_ts").desc(), "service_id")
 
 
-def service_history_frame(t: Tables, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+def service_history_frame(
+    t: Tables, as_of: datetime = REPORT_AS_OF, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    """Age-thinned, gap-filled sizes, of a date range if one is given."""
     services = _known_services(t).select("service_id")
     kept = downsample_by_age(t.size_samples, as_of).join(services, "service_id", "left_semi")
-    filled = fill_gaps(kept, ["service_id"], ["size_mb"], as_of).select("service_id", "ts", "source_ts", "is_gap", "size_mb")
+    filled = fill_range(kept, ["service_id"], ["size_mb"], as_of, start, end).select("service_id", "ts", "source_ts", "is_gap", "size_mb")
     # A left join from the services keeps one all-NULL row for a service without kept samples.
     return services.join(filled, "service_id", "left").select(
         "service_id", "ts", "source_ts", F.coalesce("is_gap", F.lit(False)).alias("is_gap"), "size_mb"
@@ -123,9 +127,12 @@ def service_detail_history(spark: SparkSession, data_dir: str, as_of: datetime =
     return service_history_frame(Tables(spark, data_dir), as_of)
 
 
-def resource_history_frame(t: Tables, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+def resource_history_frame(
+    t: Tables, as_of: datetime = REPORT_AS_OF, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    """Age-thinned, gap-filled usage, of a date range if one is given."""
     kept = downsample_by_age(t.resource_samples, as_of).select("account_id", "ts", *RESOURCE_HISTORY_COLUMNS)
-    return fill_gaps(kept, ["account_id"], RESOURCE_GAP_NULLS, as_of).select(
+    return fill_range(kept, ["account_id"], RESOURCE_GAP_NULLS, as_of, start, end).select(
         "account_id", "ts", "source_ts", "is_gap", *RESOURCE_HISTORY_COLUMNS
     )
 
@@ -135,10 +142,13 @@ def resource_history(spark: SparkSession, data_dir: str, as_of: datetime = REPOR
     return resource_history_frame(Tables(spark, data_dir), as_of)
 
 
-def status_history_frame(t: Tables, as_of: datetime = REPORT_AS_OF) -> DataFrame:
+def status_history_frame(
+    t: Tables, as_of: datetime = REPORT_AS_OF, start: date | None = None, end: date | None = None
+) -> DataFrame:
+    """Age-thinned, gap-filled site checks, of a date range if one is given."""
     sites = _known_services(t).where(F.col("kind") == "www").drop("kind")
     kept = downsample_by_age(t.status_samples, as_of).join(sites.select("service_id"), "service_id", "left_semi")
-    filled = fill_gaps(kept, ["service_id"], STATUS_GAP_NULLS, as_of)
+    filled = fill_range(kept, ["service_id"], STATUS_GAP_NULLS, as_of, start, end)
     techs = technology_list(t.service_technologies, t.technologies)
     return (
         filled.join(sites, "service_id", "inner")

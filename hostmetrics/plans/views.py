@@ -340,7 +340,7 @@ def resource_history_page(
 ) -> DataFrame:
     """Resource page for every account: history and disk forecast in a date range, carried values, limit lines, pages."""
     t = Tables(spark, data_dir)
-    hist = filter_date_range(resource_history_frame(t, as_of), start, end).withColumn("row_kind", F.lit("history"))
+    hist = resource_history_frame(t, as_of, start, end).withColumn("row_kind", F.lit("history"))
     fc = filter_date_range(resource_forecast(spark, data_dir, as_of), start, end).withColumn("row_kind", F.lit("forecast"))
     rows = hist.unionByName(fc, allowMissingColumns=True)
     is_hist = F.col("row_kind") == "history"
@@ -365,7 +365,7 @@ def service_detail_page(
 ) -> DataFrame:
     """Service detail page for every service: history and forecast in a date range, carried sizes, server limit lines."""
     t = Tables(spark, data_dir)
-    rows = filter_date_range(history_with_forecast_frame(t, as_of), start, end)
+    rows = filter_date_range(history_with_forecast_frame(t, as_of, start, end), start, end)
     is_hist = F.col("row_kind") == "history"
     marked = carry_forward(rows, ["service_id"], ["ts", "source_ts"], ["size_mb"], when=is_hist)
     owner = t.services.select("service_id", "account_id", "kind")
@@ -386,9 +386,7 @@ def status_history_page(
     end: date | None = PAGE_END,
 ) -> DataFrame:
     """Status page for every site: encoded status in a date range, last known ping through gaps, table pages."""
-    hist = filter_date_range(status_history_frame(Tables(spark, data_dir), as_of), start, end)
-    enc = encode_status(hist).select("service_id", "ts", "source_ts", "value", "label")
-    rows = hist.select("service_id", "ts", "source_ts", "status", "ping_ms").join(enc, ["service_id", "ts", "source_ts"])
+    rows = encode_status(status_history_frame(Tables(spark, data_dir), as_of, start, end), keep=["status", "ping_ms"])
     marked = carry_forward(rows, ["service_id"], ["ts", "source_ts"], ["ping_ms"])
     paged = paginate(marked, ["service_id"], ["ts", "source_ts"])
     return paged.select(

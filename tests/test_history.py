@@ -1,10 +1,18 @@
 import random
-from datetime import datetime, timedelta, timezone
+from datetime import date, datetime, timedelta, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
-from hostmetrics.operators.timeseries import downsample_by_age, fill_gaps, gap_point, with_gap_counts
+from hostmetrics.operators.timeseries import (
+    downsample_by_age,
+    fill_gaps,
+    fill_range,
+    filter_date_range,
+    gap_point,
+    latest_gap_start,
+    with_gap_counts,
+)
 from hostmetrics.plans import history as h
 from tests.oracle import assert_same
 
@@ -119,3 +127,25 @@ def test_overview_equals_full_fill_then_cut(spark, sf001):
     cut = newest_n_per_key(full, ["service_id"], "ts", 200, tiebreak=["source_ts"]).drop("rank")
     ov = h.service_overview(spark, sf001).where(F.col("ts").isNotNull()).select("service_id", "ts", "source_ts", "is_gap", "size_mb")
     assert sorted(cut.collect()) == sorted(ov.collect())
+
+
+@pytest.mark.parametrize("start,end", [("2024-01-20", "2024-01-22"), ("2023-11-01", "2023-12-31"), (None, "2022-06-30"), ("2024-01-30", None)])
+def test_range_is_filled_like_the_whole_series(spark, start, end):
+    rng = random.Random(str(start))
+    rows = [(key, AS_OF - timedelta(seconds=int(900 * 86400 * rng.random() ** (1 + key))), 1.5) for key in range(9) for _ in range(4 * key + 1)]
+    df = spark.createDataFrame(rows, "service_id long, ts timestamp, size_mb double")
+    bounds = [x and date.fromisoformat(x) for x in (start, end)]
+    whole = filter_date_range(fill_gaps(df, ["service_id"], ["size_mb"], AS_OF), *bounds)
+    part = fill_range(df, ["service_id"], ["size_mb"], AS_OF, *bounds)
+    assert whole.count() > 0 and part.columns == whole.columns
+    assert sorted(map(str, part.collect())) == sorted(map(str, whole.collect()))
+
+
+def test_gaps_of_later_samples_end_after_the_range():
+    rng = random.Random(8)
+    for _ in range(300):
+        end = AS_OF - timedelta(minutes=int(10 ** rng.uniform(0, 6.3)))
+        limit = latest_gap_start(end, AS_OF, cap := rng.choice([3, 40, 1000]))
+        for later in (1, 7, 100, 9999):
+            newer, as_of = (int(x.timestamp()) for x in (limit + timedelta(minutes=later), AS_OF))
+            assert _loop(newer, -(10**12), as_of, cap)[-1] >= end.timestamp()
