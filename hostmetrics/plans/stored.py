@@ -5,6 +5,7 @@ The data folder itself never changes.  To run a job on tables of your own, call
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -51,28 +52,35 @@ FROM resource_samples GROUP BY ALL
 """
 
 
-def update_daily_usage(store: Warehouse, commit: str) -> DataFrame:
-    """Bring the stored daily usage up to date and return it.
+def update_daily(
+    store: Warehouse, commit: str, name: str, columns: str, source: str, key: str, summarise: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """Bring a stored table of daily figures up to date and return it.
 
-    Only days of accounts that gained samples since the last run are computed, from all their samples.  Where fewer are
-    left than were counted before, because old samples were removed, the earlier figures stay.
+    ``summarise`` turns rows of the table of samples ``source`` into one row per ``key`` and ``day``, with their number as
+    ``samples``.  Only days of series that gained samples since the last run are computed, from all their samples.  Where
+    fewer are left than were counted before, because old samples were removed, the earlier figures stay.
     """
-    store.define("daily_usage", DAILY_USAGE)
-    store.define("daily_usage_sources", "source string")
-    samples = store.read("resource_samples")
-    known = store.read("daily_usage_sources", without=commit)
+    store.define(name, columns)
+    store.define(f"{name}_sources", "source string")
+    samples = store.read(source)
+    known = store.read(f"{name}_sources", without=commit)
     if not known.isEmpty():
-        new = store.rows("resource_samples").join(known, F.col(COMMIT) == F.col("source"), "left_anti")
-        changed = new.select("account_id", utc_date("ts").alias("day")).distinct()
+        new = store.rows(source).join(known, F.col(COMMIT) == F.col("source"), "left_anti")
+        changed = new.select(key, utc_date("ts").alias("day")).distinct()
         days = [row.day for row in changed.select("day").distinct().collect()]
-        samples = store.read("resource_samples", days=days).withColumn("day", utc_date("ts")).join(changed, ["account_id", "day"], "left_semi")
-    store.put("daily_usage", daily_usage(samples), commit)
-    sources = store.rows("resource_samples").select(F.col(COMMIT).alias("source")).distinct()
-    store.put("daily_usage_sources", sources.unionByName(store.spark.createDataFrame([("archive",)], "source string")), commit)
-    both = store.read("daily_usage")
-    columns = [c for c in both.columns if c not in ("account_id", "day")]
-    fullest = F.max_by(F.struct(*columns), "samples").alias("row")
-    return both.groupBy("account_id", "day").agg(fullest).select("account_id", "day", "row.*")
+        samples = store.read(source, days=days).withColumn("day", utc_date("ts")).join(changed, [key, "day"], "left_semi")
+    store.put(name, summarise(samples), commit)
+    sources = store.rows(source).select(F.col(COMMIT).alias("source")).distinct()
+    store.put(f"{name}_sources", sources.unionByName(store.spark.createDataFrame([("archive",)], "source string")), commit)
+    both = store.read(name)
+    fullest = F.max_by(F.struct(*[c for c in both.columns if c not in (key, "day")]), "samples").alias("row")
+    return both.groupBy(key, "day").agg(fullest).select(key, "day", "row.*")
+
+
+def update_daily_usage(store: Warehouse, commit: str) -> DataFrame:
+    """Bring the stored daily usage up to date and return it."""
+    return update_daily(store, commit, "daily_usage", DAILY_USAGE, "resource_samples", "account_id", daily_usage)
 
 
 def daily_usage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
