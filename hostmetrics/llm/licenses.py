@@ -107,10 +107,26 @@ def matching_runs(pairs: Column, entries: Column, every_pair: Column, low: float
         better = (a["score"] > b["score"]) | ((a["score"] == b["score"]) & (a["name"] > b["name"]))
         return better & (a["name"] != b["name"]) & (a["start"] < b["start"] - b["minus"]) & (b["start"] < a["start"] - a["minus"])
 
+    # Runs are shorter than a stretch, so that only those of the same and of the next stretches can overlap
+    stretch = F.array_max(F.transform(entries, lambda t: F.array_max(t["lengths"])))
+
     def winners(runs: Column) -> Column:
-        left = F.filter(runs, lambda r: ~F.exists(runs, lambda other: beats(other, r)))
-        best = with_value(left, lambda left: F.filter(left, lambda r: ~F.exists(left, lambda o: (o["name"] == r["name"]) & (o["score"] > r["score"]))))
-        return F.array_distinct(F.transform(best, lambda r: F.struct(r["score"].alias("score"), r["name"].alias("name"))))
+        def unbeaten(stretches: Column) -> Column:
+            def of_stretch(own: Column, number: Column) -> Column:
+                around = F.flatten(F.slice(stretches, F.greatest(number, F.lit(1)), F.when(number == 0, 2).otherwise(3)))
+                return with_value(around, lambda around: F.filter(own, lambda r: ~F.exists(around, lambda other: beats(other, r))))
+
+            return F.flatten(F.transform(stretches, of_stretch))
+
+        def best(left: Column) -> Column:
+            def of_name(name: Column) -> Column:
+                return F.struct(F.array_max(F.transform(F.filter(left, lambda r: r["name"] == name), lambda r: r["score"])).alias("score"), name.alias("name"))
+
+            return F.transform(F.array_distinct(F.transform(left, lambda r: r["name"])), of_name)
+
+        numbers = F.sequence(F.lit(0), F.floor(F.size(pairs) / stretch).cast("int"))
+        stretches = F.transform(numbers, lambda n: F.filter(runs, lambda r: F.floor(r["start"] / stretch) == n))
+        return with_value(with_value(stretches, unbeaten), best)
 
     def of_templates(likely: Column, known: Column) -> Column:
         numbered = F.transform(pairs, lambda p, i: F.struct(p.alias("pair"), (i + 1).alias("at")))

@@ -187,3 +187,10 @@ def test_main_text_of_odd_tables(spark):
     pages = spark.createDataFrame([(1, None, None, "x"), (None, "u", "", "x"), (1, "u", "<p>Hi", "x")], "page_id long, url string, html string, text string")
     assert sorted((r.text, r.n_chars) for r in main_text.extract_main_text(pages).collect()) == [("", 0), ("", 0), ("Hi", 2)]
     assert main_text.extract_main_text(pages.limit(0)).count() == 0
+
+
+def test_long_texts_full_of_license_lines(spark):
+    lines = "Licensed under the MIT\nLicense. The river runs on.\nLicensed under the Apache\nLicense, Version 2.0. The mill stands. "
+    docs = spark.createDataFrame([(1, lines * 300), (2, "The mill stands. " * 2000 + lines)], "doc_id long, text string")
+    assert {tuple(r.licenses) for r in licenses.scan_licenses(docs).collect()} == {("Apache-2.0", "MIT")}
+    assert licenses.scan_licenses(docs.limit(0)).count() == 0
