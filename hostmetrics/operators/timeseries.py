@@ -175,6 +175,7 @@ def fill_gaps(
     as_of: datetime,
     ts: str = "ts",
     cap: int = MAX_POINTS_PER_GAP,
+    about: DataFrame | None = None,
 ) -> DataFrame:
     """Insert placeholder rows between consecutive samples of every series.
 
@@ -183,10 +184,18 @@ def fill_gaps(
     ``is_gap`` and the remaining columns; placeholders copy the newer sample
     with ``null_cols`` set to NULL.  Every real sample appears exactly once,
     two samples in one minute included.
+
+    ``about`` adds columns that describe whole series, NULL for a series that
+    it lacks.  It is joined before placeholders are made, as there are fewer
+    rows then, and by a left join, in which Spark can only broadcast
+    ``about``: size estimates of compressed samples are far too low.
     """
     keys = list(keys)
     values = [c for c in df.columns if c not in keys and c != ts]
     linked = with_previous(df, keys, [ts], [ts], prefix="_older_")
+    if about is not None:
+        linked = linked.join(about, keys, "left")
+        values += [c for c in about.columns if c not in keys]
     newer_min = seconds(floor_minute(ts))
     older_min = F.coalesce(seconds(floor_minute("_older_" + ts)), newer_min)
     shaped = with_gap_counts(linked, newer_min, older_min, as_of, cap)
@@ -241,11 +250,12 @@ def fill_range(
     as_of: datetime,
     start: date | None = None,
     end: date | None = None,
+    about: DataFrame | None = None,
 ) -> DataFrame:
     """``fill_gaps`` of whole series, cut to an optional date range, from the samples that the range needs."""
     if start is None and end is None:
-        return fill_gaps(df, keys, null_cols, as_of)
-    filled = fill_gaps(range_with_neighbours(df, keys, start, end, as_of), keys, null_cols, as_of)
+        return fill_gaps(df, keys, null_cols, as_of, about=about)
+    filled = fill_gaps(range_with_neighbours(df, keys, start, end, as_of), keys, null_cols, as_of, about=about)
     return filter_date_range(filled, start, end)
 
 

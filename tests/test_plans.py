@@ -1,8 +1,11 @@
 """Physical-plan checks: batch jobs stay in the JVM and never funnel a fact table into one task."""
 
+from datetime import datetime, timezone
+
 import pytest
 
 from hostmetrics.plans import alarms, feeds, forecasts, history, snapshots, stored, views
+from hostmetrics.sources.tables import SCHEMAS
 
 JOBS = [
     snapshots.current_usage, snapshots.site_status, snapshots.last_n_size_samples,
@@ -38,3 +41,26 @@ def test_results_do_not_depend_on_partitioning(spark, sf001, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert one == many
+
+
+def test_status_history_does_not_broadcast_filled_rows(spark, tmp_path):
+    """The rows are made up: two checks of one site half a day apart, with 719 placeholders between them."""
+    day = datetime(2026, 12, 31, tzinfo=timezone.utc)
+    tables = {
+        "accounts": [(1, "ann", "s1")],
+        "services": [(10, 1, "a.example", "www", None), (11, 2, "b.example", "www", None)],
+        "technologies": [("PHP",)],
+        "service_technologies": [(10, "PHP")],
+        "status_samples": [(service, day.replace(hour=hour), "online", 5, None) for service in (10, 11) for hour in (0, 12)],
+    }
+    for name, rows in tables.items():
+        spark.createDataFrame(rows, SCHEMAS[name]).coalesce(1).write.parquet(f"{tmp_path}/{name}.parquet")
+    result = history.status_history(spark, str(tmp_path))
+    lines = result._jdf.queryExecution().executedPlan().toString().splitlines()
+    depth = [len(line) - len(line.lstrip(" :+-")) for line in lines]
+    filling = next(i for i, line in enumerate(lines) if "Generate explode" in line)
+    above = [lines[i] for i in range(filling) if all(depth[i] < d for d in depth[i + 1 : filling + 1])]
+    assert not [line for line in above if "BroadcastExchange" in line]
+    got = result.collect()
+    assert len(got) == 721 and sum(r.is_gap for r in got) == 719
+    assert {(r.service_id, r.account_id, r.login, r.name, r.technologies) for r in got} == {(10, 1, "ann", "a.example", "PHP")}
