Mark merged rows once in merge_duplicates

Symptom: merge_duplicates read each stored table five times after loading it: twice to count changes, once for the removed rows, twice for the rewrite.
Evidence: On 2,327,625 resource, 1,550,103 size and 463,235 status samples the job read 25,678,534 rows, with 43 joins and 21 windows in its plans.
Fix: The rows of merged ids are found and sorted once per table and stored in the shared work folder; counting, keeping removed rows and rewriting all use them.
Effect: at 1 GB of input CPU 806 -> 710 s, shuffle 3.20 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 2.62 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 2377 -> 2332 s, shuffle 19.21 -> 19.12 GB, spill 0.00 -> 0.00 GB, read 23.30 -> 15.87 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 671 -> 671 MB; with hot keys, at 1 GB of input CPU 755 -> 718 s, shuffle 3.23 -> 3.19 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 2.62 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hostmetrics.sources.warehouse import Warehouse, work_warehouse
+from hostmetrics.sources.warehouse import Warehouse, saved, work_warehouse
 
 #: Merged table: the column whose id may change and, with it, the key that no two rows may share.
 MERGED_TABLES = {
@@ -44,7 +44,7 @@ def mark_moves(rows: DataFrame, ids: DataFrame, id_column: str, key: list[str])
     known = ids.where(F.col("id_column") == id_column).select(F.col("old_id").alias(id_column), "kept_id")
     joined = rows.join(known, id_column, "left")
     first = F.row_number().over(Window.partitionBy("kept_id", *key).orderBy(id_column)) == 1
-    clashing = joined.where("kept_id is not null").withColumn("stays", first)  # only merged ids are sorted
+    clashing = saved(joined.where("kept_id is not null").withColumn("stays", first))  # only merged ids are sorted, and once
     return joined.where("kept_id is null").withColumn("stays", F.lit(True)).unionByName(clashing)
 
 

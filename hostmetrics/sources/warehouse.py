@@ -122,7 +122,7 @@ class Warehouse:
         keys = _names(self.partitions.get(name, f"{COMMIT} string"))
         moved = F.count_if("moved") if "moved" in marked.columns else F.lit(0).cast("long")
         counts = marked.groupBy(*keys).agg(F.count("*").alias("rows_before"), moved.alias("rows_moved"), F.count_if(~F.col("stays")).alias("rows_removed"))
-        counts = _saved(counts)
+        counts = saved(counts)
         touched = counts.where("rows_moved + rows_removed > 0").collect()  # one row per period and commit
         if touched:
             within = F.struct(*keys).isin([F.struct(*[F.lit(row[key]) for key in keys]) for row in touched])
@@ -166,7 +166,8 @@ def _midnight(day: date):
     return F.lit(datetime.combine(day, time(), timezone.utc))
 
 
-def _saved(df: DataFrame) -> DataFrame:
+def saved(df: DataFrame) -> DataFrame:
+    """The same rows, stored in the shared work folder so that no later use computes them again."""
     shared_work_dir(df.sparkSession)
     return df.checkpoint()
 

@@ -101,3 +101,22 @@ def test_duplicates_merge_once(spark, tmp_path):
     assert store.read("accounts_removed").first().account_id == 2
     again = merging.merge_stored_duplicates(store, "two").collect()
     assert {(r.rows_moved, r.rows_removed) for r in again} == {(0, 0)}
+
+
+def test_merging_marks_rows_once_and_keeps_odd_ones(spark, tmp_path):
+    at = [t("2026-01-01"), t("2026-01-02")]
+    folder = write(
+        spark, tmp_path / "d",
+        accounts=[(1, "ann", "s"), (2, "Ann", "s"), (3, None, "s"), (4, "bob", "s")],
+        resource_samples=[(1, at[0]), (2, at[0]), (2, at[1]), (2, at[1]), (4, at[0]), (4, at[0]), (None, at[0]), (None, at[0]), (3, None)],
+    )
+    store = work_warehouse(spark, folder)
+    store.load("resource_samples")
+    ids = spark.createDataFrame([("account_id", 1, 1), ("account_id", 2, 1)], "id_column string, old_id long, kept_id long")
+    marked = merging.mark_moves(store.rows("resource_samples"), ids, "account_id", ["ts"])
+    leaves = marked.where("not stays")._jdf.queryExecution().optimizedPlan().collectLeaves()
+    assert [leaves.apply(i).nodeName() for i in range(leaves.size())] == ["LogicalRDD"]  # not the table again
+    counts = {r.table_name: tuple(r)[1:] for r in merging.merge_stored_duplicates(store, "one").collect()}
+    assert counts["accounts"] == (4, 0, 1) and counts["resource_samples"] == (9, 1, 2)
+    kept = [(r.account_id, r.ts and r.ts.day) for r in store.read("resource_samples").collect()]
+    assert sorted(kept, key=repr) == sorted([(1, 1), (1, 2), (4, 1), (4, 1), (None, 1), (None, 1), (3, None)], key=repr)
